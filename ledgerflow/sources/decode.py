@@ -30,7 +30,7 @@ _PARSED = "_parsed"
 def _parse(topic: DataFrame, schema: T.StructType) -> DataFrame:
     with_corrupt = T.StructType(list(schema.fields) + [T.StructField(schemas.CORRUPT, T.StringType())])
     parsed = F.from_json(F.col("payload"), with_corrupt, {"columnNameOfCorruptRecord": schemas.CORRUPT})
-    return topic.select("seq", "payload", parsed.alias(_PARSED))
+    return topic.select("seq", "published_at", "payload", parsed.alias(_PARSED))
 
 
 def _decoded(topic: DataFrame, schema: T.StructType, fields: dict[str, Column],
@@ -40,9 +40,9 @@ def _decoded(topic: DataFrame, schema: T.StructType, fields: dict[str, Column],
     malformed = F.col(_PARSED).isNull() | F.col(f"{_PARSED}.{schemas.CORRUPT}").isNotNull()
     if extra_malformed is not None:
         malformed = malformed | F.coalesce(extra_malformed, F.lit(False))
-    flagged = parsed.select("seq", "payload", F.col(_PARSED), malformed.alias("malformed"))
+    flagged = parsed.select("seq", "published_at", "payload", F.col(_PARSED), malformed.alias("malformed"))
     return flagged.select(
-        "seq", "payload", "malformed",
+        "seq", "published_at", "payload", "malformed",
         *[F.when(~F.col("malformed"), expr).alias(name) for name, expr in fields.items()],
     )
 

@@ -27,8 +27,12 @@ def topic_path(data_dir: str, topic: str) -> str:
 
 
 def read_topic(spark: SparkSession, path: str) -> DataFrame:
-    """The whole topic as ``(seq, published_at, payload)``; Parquet pushes filters on seq."""
-    return spark.read.schema(TOPIC).parquet(path)
+    """The whole topic as ``(seq, published_at, payload)``; Parquet pushes filters on seq.
+
+    A topic is one Parquet file or a folder of batch sub-folders written by a
+    publisher; both are read the same way.
+    """
+    return spark.read.schema(TOPIC).option("recursiveFileLookup", "true").parquet(path)
 
 
 def read_topic_since(spark: SparkSession, path: str, position: int | None = None) -> DataFrame:
@@ -50,7 +54,14 @@ def stream_topic(spark: SparkSession, path: str, max_files_per_trigger: int | No
     Files must be written in seq order; the stream source lists them by
     modification time. Within one batch the rows carry ``seq`` for ordering.
     """
-    reader = spark.readStream.schema(TOPIC)
+    reader = spark.readStream.schema(TOPIC).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return reader.parquet(stream_source_path(path))
+
+
+def stream_source_path(path: str) -> str:
+    """A stream source needs a folder or a pattern; a single table file becomes a one-file pattern."""
+    if path.endswith(".parquet") and not os.path.isdir(path.removeprefix("file:")):
+        return f"{path[:-1]}[{path[-1]}]"
+    return path
