@@ -30,7 +30,10 @@ _PARSED = "_parsed"
 def _parse(topic: DataFrame, schema: T.StructType) -> DataFrame:
     with_corrupt = T.StructType(list(schema.fields) + [T.StructField(schemas.CORRUPT, T.StringType())])
     parsed = F.from_json(F.col("payload"), with_corrupt, {"columnNameOfCorruptRecord": schemas.CORRUPT})
-    return topic.select("seq", "published_at", "payload", parsed.alias(_PARSED))
+    # The one-element explode is a fence: predicates on decoded fields cannot be
+    # pushed below a generator, so the optimizer never copies the parse into a
+    # Filter and each payload is parsed exactly once.
+    return topic.select("seq", "published_at", "payload", F.explode(F.array(parsed)).alias(_PARSED))
 
 
 def _decoded(topic: DataFrame, schema: T.StructType, fields: dict[str, Column],
