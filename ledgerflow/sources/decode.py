@@ -40,7 +40,10 @@ def _decoded(topic: DataFrame, schema: T.StructType, fields: dict[str, Column],
              extra_malformed: Column | None = None) -> DataFrame:
     """Parse once, then expose ``malformed`` and the decoded fields (null when malformed)."""
     parsed = _parse(topic, schema)
-    malformed = F.col(_PARSED).isNull() | F.col(f"{_PARSED}.{schemas.CORRUPT}").isNotNull()
+    # The parser stops after the first object; text after it still makes the
+    # payload something other than one JSON object.
+    trailing = ~F.col("payload").rlike(r"\}\s*$")
+    malformed = F.col(_PARSED).isNull() | F.col(f"{_PARSED}.{schemas.CORRUPT}").isNotNull() | trailing
     if extra_malformed is not None:
         malformed = malformed | F.coalesce(extra_malformed, F.lit(False))
     flagged = parsed.select("seq", "published_at", "payload", F.col(_PARSED), malformed.alias("malformed"))
