@@ -13,7 +13,7 @@ whole hours, so moves under one hour get no speed and never alert.
 
 from __future__ import annotations
 
-from pyspark import TaskContext
+from pyspark import StorageLevel, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,14 +40,24 @@ def travel_candidates(card: DataFrame) -> DataFrame:
 
 
 def _scan_partitions(card: DataFrame, partitions: int | None) -> DataFrame:
+    """Candidates range-partitioned and sorted by (account, seq), checkpointed in the shared folder.
+
+    The candidates are persisted while the range bounds are sampled and the
+    sorted partitions are persisted while they are checkpointed, so the decode
+    runs once; the checkpoint then fixes the partitions both scan passes read.
+    """
     spark = card.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     checkpoint_root(spark)
     ship_package(spark)
-    ordered = (travel_candidates(card)
-               .repartitionByRange(n, "account", "seq")
-               .sortWithinPartitions("account", "seq"))
-    return ordered.checkpoint(eager=True)
+    candidates = travel_candidates(card).persist(StorageLevel.MEMORY_AND_DISK)
+    ordered = (candidates.repartitionByRange(n, "account", "seq")
+               .sortWithinPartitions("account", "seq")
+               .persist(StorageLevel.MEMORY_AND_DISK))
+    fixed = ordered.checkpoint(eager=True)
+    ordered.unpersist()
+    candidates.unpersist()
+    return fixed
 
 
 def pair_with_anchor(card: DataFrame, partitions: int | None = None) -> DataFrame:

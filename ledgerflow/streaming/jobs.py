@@ -168,8 +168,14 @@ _STORAGE = {
 
 
 def start_store(spark: SparkSession, table: str, topic: str, target: str, rejected_topic: str,
-                checkpoint: str, available_now: bool = True, interval: str = "10 seconds") -> StreamingQuery:
-    """One topic into its table, stamped with the load time; rejections to ``rejected_topic``."""
+                checkpoint: str, available_now: bool = True, interval: str = "10 seconds",
+                on_batch: Callable[[int], None] | None = None) -> StreamingQuery:
+    """One topic into its table, stamped with the load time; rejections to ``rejected_topic``.
+
+    ``on_batch(batch_id)`` runs after a batch is stored (for metrics or alerts); if
+    it raises, the query stops and the batch is run again on restart, replacing
+    its own output.
+    """
     decoder, _, strict_time = _STORAGE[table]
     decoded = decoder(stream_topic(spark, topic))
 
@@ -181,6 +187,8 @@ def start_store(spark: SparkSession, table: str, topic: str, target: str, reject
                                      F.col("_reason").alias("description"), F.col("payload").alias("metadata"))
         publish.append_to_topic(publish.error_messages(error_rows), rejected_topic,
                                 batch_id, STORAGE_WRITER + list(_STORAGE).index(table))
+        if on_batch is not None:
+            on_batch(batch_id)
 
     return _start(decoded, f"store_{table}", checkpoint, _persisted(batch), available_now, interval)
 
