@@ -65,3 +65,17 @@ def stream_source_path(path: str) -> str:
     if path.endswith(".parquet") and not os.path.isdir(path.removeprefix("file:")):
         return f"{path[:-1]}[{path[-1]}]"
     return path
+
+
+def kafka_topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
+                       starting_offsets: str = "earliest") -> DataFrame:
+    """A Kafka topic as a topic stream: offset as seq, broker time as published_at, value as payload.
+
+    Offsets order a topic only within one Kafka partition; the travel check needs
+    each account's messages in one partition, i.e. a topic keyed by account.
+    Requires the Spark Kafka connector on the classpath.
+    """
+    raw = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+           .option("subscribe", topic).option("startingOffsets", starting_offsets).load())
+    return raw.select(F.col("offset").alias("seq"), F.col("timestamp").alias("published_at"),
+                      F.col("value").cast("string").alias("payload"))
