@@ -53,9 +53,16 @@ def running_balance_by_bank(account_entries: DataFrame) -> DataFrame:
 
 
 def merchant_spend(card_entries: DataFrame) -> DataFrame:
-    """Card entries with a month and a merchant: description in NFC without outer spaces."""
-    return (card_entries.where(F.col("timestamp").isNotNull() & F.col("description").isNotNull())
-            .select(*_month_cols(), nfc_trim(F.col("description")).alias("merchant"), "value"))
+    """Card spend per month and merchant: description in NFC without outer white space.
+
+    Spend is first summed per raw description inside the JVM (with map-side
+    partial aggregation), so the Python normalization only sees each distinct
+    description once per month, not every purchase.
+    """
+    by_text = (card_entries.where(F.col("timestamp").isNotNull() & F.col("description").isNotNull())
+               .groupBy(*_month_cols(), F.col("description"))
+               .agg(F.sum("value").cast("long").alias("value")))
+    return by_text.select("year", "month", nfc_trim(F.col("description")).alias("merchant"), "value")
 
 
 def top_merchants_by_month(card_entries: DataFrame, k: int = 10) -> DataFrame:
@@ -90,17 +97,19 @@ def top_income_sources(account_entries: DataFrame, k: int = 5) -> DataFrame:
 def repeated_message_audit(topics: dict[str, DataFrame]) -> DataFrame:
     """Per topic: messages, distinct non-null payloads, and rows repeating an earlier payload.
 
-    Payload copies are counted with a grouped count, whose map-side combine folds
-    even a very frequent payload before the shuffle.
+    Copies are grouped by a 32-byte SHA-256 digest of the payload bytes rather than
+    by the text itself, so the shuffle carries a fixed-size key per message; the
+    map-side combine folds even a very frequent payload before the shuffle.
     """
-    tagged = [df.select(F.lit(name).alias("topic"), "payload") for name, df in topics.items()]
-    per_payload = (reduce(DataFrame.unionByName, tagged).groupBy("topic", "payload")
+    digest = F.when(F.col("payload").isNotNull(), F.unhex(F.sha2(F.col("payload"), 256)))
+    tagged = [df.select(F.lit(name).alias("topic"), digest.alias("digest")) for name, df in topics.items()]
+    per_payload = (reduce(DataFrame.unionByName, tagged).groupBy("topic", "digest")
                    .agg(F.count(F.lit(1)).alias("copies")))
     return per_payload.groupBy("topic").agg(
         F.sum("copies").cast("long").alias("messages"),
-        F.count("payload").alias("distinct_payloads"),
-        (F.coalesce(F.sum(F.when(F.col("payload").isNotNull(), F.col("copies"))), F.lit(0))
-         - F.count("payload")).cast("long").alias("repeats"),
+        F.count("digest").alias("distinct_payloads"),
+        (F.coalesce(F.sum(F.when(F.col("digest").isNotNull(), F.col("copies"))), F.lit(0))
+         - F.count("digest")).cast("long").alias("repeats"),
     )
 
 
