@@ -176,3 +176,145 @@ GROUP BY 1"""
 ALERTS_BY_ACCOUNT = f"""WITH RECURSIVE {_TRAVEL_WALK}
 SELECT account, count(*) AS alerts, min(time) AS first_alert_time, max(time) AS last_alert_time
 FROM speeds WHERE speed_kmh > 600 GROUP BY 1"""
+
+_PLAIN_DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
+
+# First bank's entries: amount may be a JSON number or text; text must be a plain decimal.
+TAGGED_DECODED = f"""
+tagged_parsed AS (
+    SELECT seq, payload, CASE WHEN try(json_type(payload)) = 'OBJECT' THEN try(json(payload)) END AS j
+    FROM tagged_feed
+),
+tagged AS (
+    SELECT seq, payload,
+           j IS NULL OR {_wrong('$.strikethrough', "('BOOLEAN', 'NULL')")} OR {_wrong('$.tags', "('ARRAY', 'NULL')")}
+           OR {_wrong('$.postDate', _JSON_TEXT)} OR {_wrong('$.title', _JSON_TEXT)}
+           OR {_wrong('$.footer', _JSON_TEXT)} OR {_wrong('$.detail', _JSON_TEXT)} AS malformed,
+           CAST(json_extract(j, '$.strikethrough') AS BOOLEAN) AS strikethrough,
+           json_extract_string(j, '$.amount') AS amount_text,
+           CAST(json_extract(j, '$.tags') AS VARCHAR[]) AS tags,
+           json_extract_string(j, '$.postDate') AS postDate,
+           json_extract_string(j, '$.title') AS title,
+           json_extract_string(j, '$.footer') AS footer,
+           json_extract_string(j, '$.detail') AS detail
+    FROM tagged_parsed
+),
+tagged_valid AS (
+    SELECT *, CASE WHEN regexp_full_match(amount_text, '{_PLAIN_DECIMAL}')
+                   THEN CAST(amount_text AS DECIMAL(38, 10)) END AS amount
+    FROM tagged
+)"""
+
+_TAGGED_ROWS = """
+    FROM tagged_valid
+    WHERE NOT malformed AND strikethrough = false AND amount IS NOT NULL AND tags IS NOT NULL AND postDate IS NOT NULL"""
+
+_TAGGED_COLUMNS = """try_strptime(postDate, '%Y-%m-%d') AS timestamp, {value} AS value,
+       CASE WHEN list_contains(tags, 'money-in') THEN 'IN' ELSE 'OUT' END AS way, title AS source,
+       'nubank' AS account, printf('(%s) %s', coalesce(footer, 'null'), coalesce(detail, 'null')) AS description"""
+
+TAGGED_LEDGER = (f"WITH {TAGGED_DECODED} SELECT "
+                 + _TAGGED_COLUMNS.format(value="CAST(floor(amount * 100 + 0.5) AS BIGINT)") + _TAGGED_ROWS)
+
+TAGGED_LEDGER_SINGLE_PRECISION = (
+    f"WITH {TAGGED_DECODED} SELECT "
+    + _TAGGED_COLUMNS.format(
+        value="CAST(floor(CAST(CAST(amount_text AS FLOAT) * CAST(100 AS FLOAT) AS DOUBLE) + 0.5) AS BIGINT)")
+    + _TAGGED_ROWS)
+
+TAGGED_REJECTIONS = f"""WITH {TAGGED_DECODED}
+SELECT seq, CASE WHEN NOT malformed THEN try_strptime(postDate, '%Y-%m-%d') END AS timestamp,
+       CASE WHEN malformed THEN 'scan_tagged_feed' ELSE 'normalize_tagged' END AS step,
+       CASE WHEN malformed THEN 'malformed_json'
+            WHEN strikethrough IS NULL THEN 'missing:strikethrough'
+            WHEN amount_text IS NULL THEN 'missing:amount'
+            WHEN amount IS NULL THEN 'invalid:amount'
+            WHEN tags IS NULL THEN 'missing:tags'
+            ELSE 'missing:postDate' END AS description,
+       payload AS metadata
+FROM tagged_valid
+WHERE malformed OR (strikethrough IS NULL)
+   OR (strikethrough = false AND (amount IS NULL OR tags IS NULL OR postDate IS NULL))"""
+
+# Second bank's statement lines; amounts and dates are local text.
+STATEMENT_DECODED = f"""
+statement_parsed AS (
+    SELECT seq, payload, CASE WHEN try(json_type(payload)) = 'OBJECT' THEN try(json(payload)) END AS j
+    FROM statement_feed
+),
+statement AS (
+    SELECT seq, payload,
+           j IS NULL OR {_wrong('$.saldoDia', "('BOOLEAN', 'NULL')")} OR {_wrong('$.ePositivo', "('BOOLEAN', 'NULL')")}
+           AS malformed,
+           CAST(json_extract(j, '$.saldoDia') AS BOOLEAN) AS saldoDia,
+           json_extract_string(j, '$.labelMes') AS labelMes,
+           json_extract_string(j, '$.descricaoMesAno') AS descricaoMesAno,
+           json_extract_string(j, '$.valorLancamento') AS valor,
+           CAST(json_extract(j, '$.ePositivo') AS BOOLEAN) AS ePositivo,
+           json_extract_string(j, '$.dataLancamento') AS data,
+           json_extract_string(j, '$.descricaoLancamento') AS source,
+           json_extract_string(j, '$.indicadorOperacao') AS indicador,
+           json_extract_string(j, '$.descricaoDetalhadaLancamento') AS detalhe
+    FROM statement_parsed
+),
+statement_valid AS (
+    SELECT *, replace(replace(valor, '.', ''), ',', '.') AS amount_text,
+           (saldoDia OR labelMes IS NOT NULL OR descricaoMesAno IS NOT NULL) AS is_label
+    FROM statement
+)"""
+
+_STATEMENT_ROWS = """
+    FROM statement_valid
+    WHERE NOT malformed AND saldoDia = false AND NOT is_label AND valor IS NOT NULL
+      AND regexp_full_match(amount_text, '""" + _PLAIN_DECIMAL + """') AND ePositivo IS NOT NULL AND data IS NOT NULL"""
+
+_STATEMENT_COLUMNS = """{timestamp} AS timestamp, {value} AS value,
+       CASE WHEN ePositivo THEN 'IN' ELSE 'OUT' END AS way, source, 'itau' AS account,
+       printf('(%s) %s', coalesce(indicador, 'null'), coalesce(detalhe, 'null')) AS description"""
+
+STATEMENT_LEDGER = f"WITH {STATEMENT_DECODED} SELECT " + _STATEMENT_COLUMNS.format(
+    timestamp="try_strptime(data, '%d/%m/%Y')",
+    value="CAST(floor(CAST(amount_text AS DECIMAL(38, 10)) * 100 + 0.5) AS BIGINT)") + _STATEMENT_ROWS
+
+_LENIENT_DATE = """CASE WHEN regexp_full_match(data, '^\\d{1,9}/\\d{1,9}/\\d{1,9}$') THEN
+    CAST(make_date(CAST(split_part(data, '/', 3) AS INTEGER), 1, 1)
+         + to_months(CAST(split_part(data, '/', 2) AS INTEGER) - 1)
+         + to_days(CAST(split_part(data, '/', 1) AS INTEGER) - 1) AS TIMESTAMP) END"""
+
+STATEMENT_LEDGER_SINGLE_PRECISION = f"WITH {STATEMENT_DECODED} SELECT " + _STATEMENT_COLUMNS.format(
+    timestamp=_LENIENT_DATE,
+    value="CAST(floor(CAST(CAST(amount_text AS FLOAT) * CAST(100 AS FLOAT) AS DOUBLE) + 0.5) AS BIGINT)"
+) + _STATEMENT_ROWS
+
+STATEMENT_REJECTIONS = f"""WITH {STATEMENT_DECODED}
+SELECT seq, CASE WHEN NOT malformed THEN try_strptime(data, '%d/%m/%Y') END AS timestamp,
+       CASE WHEN malformed THEN 'scan_statement_feed' ELSE 'normalize_statement' END AS step,
+       CASE WHEN malformed THEN 'malformed_json'
+            WHEN saldoDia IS NULL THEN 'missing:saldoDia'
+            WHEN valor IS NULL THEN 'missing:valorLancamento'
+            WHEN NOT regexp_full_match(amount_text, '{_PLAIN_DECIMAL}') THEN 'invalid:valorLancamento'
+            WHEN ePositivo IS NULL THEN 'missing:ePositivo'
+            ELSE 'missing:dataLancamento' END AS description,
+       payload AS metadata
+FROM statement_valid
+WHERE malformed OR saldoDia IS NULL
+   OR (NOT is_label AND (valor IS NULL OR NOT regexp_full_match(amount_text, '{_PLAIN_DECIMAL}')
+                         OR ePositivo IS NULL OR data IS NULL))"""
+
+CARD_REJECTIONS = f"""WITH {CARD_DECODED},
+checks AS (
+    SELECT seq, payload, malformed, time, amount,
+           CASE WHEN account IS NULL THEN 'missing:account'
+                WHEN subcategory IS NULL THEN 'missing:details.subcategory'
+                WHEN subcategory = 'card_present' AND lat IS NULL THEN 'missing:details.lat'
+                WHEN subcategory = 'card_present' AND lon IS NULL THEN 'missing:details.lon'
+                WHEN subcategory = 'card_present' AND time IS NULL THEN 'missing:time' END AS travel_reason
+    FROM card
+)
+SELECT seq, CAST(NULL AS TIMESTAMP) AS timestamp, 'scan_card_feed' AS step, 'malformed_json' AS description,
+       payload AS metadata FROM checks WHERE malformed
+UNION ALL
+SELECT seq, time, 'normalize_card', 'missing:amount', payload FROM checks WHERE NOT malformed AND amount IS NULL
+UNION ALL
+SELECT seq, time, 'detect_impossible_travel', travel_reason, payload FROM checks
+WHERE NOT malformed AND travel_reason IS NOT NULL"""

@@ -25,11 +25,25 @@ from ledgerflow.functions.columns import (
 )
 
 _PARSED = "_parsed"
+_VALUE = "v"
+_END = "end"
 
 
 def _parse(topic: DataFrame, schema: T.StructType) -> DataFrame:
-    with_corrupt = T.StructType(list(schema.fields) + [T.StructField(schemas.CORRUPT, T.StringType())])
-    parsed = F.from_json(F.col("payload"), with_corrupt, {"columnNameOfCorruptRecord": schemas.CORRUPT})
+    """Parse each payload once, as the value of a wrapping object with a closing sentinel.
+
+    The JSON parser stops after the first complete value, so ``{}}`` or an object
+    followed by other text would pass as one object. Parsed as
+    ``{"v": <payload>, "end": 1}`` instead, text after the object either breaks
+    the wrapper (a corrupt record) or ends it early, leaving ``end`` null.
+    """
+    wrapped = T.StructType([
+        T.StructField(_VALUE, schema),
+        T.StructField(_END, T.IntegerType()),
+        T.StructField(schemas.CORRUPT, T.StringType()),
+    ])
+    text = F.concat(F.lit('{"%s":' % _VALUE), F.col("payload"), F.lit(',"%s":1}' % _END))
+    parsed = F.from_json(text, wrapped, {"columnNameOfCorruptRecord": schemas.CORRUPT})
     # The one-element explode is a fence: predicates on decoded fields cannot be
     # pushed below a generator, so the optimizer never copies the parse into a
     # Filter and each payload is parsed exactly once.
@@ -40,10 +54,8 @@ def _decoded(topic: DataFrame, schema: T.StructType, fields: dict[str, Column],
              extra_malformed: Column | None = None) -> DataFrame:
     """Parse once, then expose ``malformed`` and the decoded fields (null when malformed)."""
     parsed = _parse(topic, schema)
-    # The parser stops after the first object; text after it still makes the
-    # payload something other than one JSON object.
-    trailing = ~F.col("payload").rlike(r"\}\s*$")
-    malformed = F.col(_PARSED).isNull() | F.col(f"{_PARSED}.{schemas.CORRUPT}").isNotNull() | trailing
+    malformed = (F.col(_PARSED).isNull() | F.col(f"{_PARSED}.{schemas.CORRUPT}").isNotNull()
+                 | F.col(f"{_PARSED}.{_VALUE}").isNull() | F.col(f"{_PARSED}.{_END}").isNull())
     if extra_malformed is not None:
         malformed = malformed | F.coalesce(extra_malformed, F.lit(False))
     flagged = parsed.select("seq", "published_at", "payload", F.col(_PARSED), malformed.alias("malformed"))
@@ -54,7 +66,7 @@ def _decoded(topic: DataFrame, schema: T.StructType, fields: dict[str, Column],
 
 
 def _p(name: str) -> Column:
-    return F.col(f"{_PARSED}.{name}")
+    return F.col(f"{_PARSED}.{_VALUE}.{name}")
 
 
 def scan_card_feed(topic: DataFrame) -> DataFrame:

@@ -15,6 +15,13 @@ CASES = [
     (travel.detect_impossible_travel, oracle_sql.IMPOSSIBLE_TRAVEL_ALERTS),
     (travel.travel_threshold_sweep, oracle_sql.ALERTS_BY_SPEED_LIMIT),
     (travel.alerts_per_account, oracle_sql.ALERTS_BY_ACCOUNT),
+    (feeds.normalize_tagged_feed, oracle_sql.TAGGED_LEDGER),
+    (feeds.normalize_tagged_feed_compat, oracle_sql.TAGGED_LEDGER_SINGLE_PRECISION),
+    (feeds.tagged_feed_errors, oracle_sql.TAGGED_REJECTIONS),
+    (feeds.normalize_statement_feed, oracle_sql.STATEMENT_LEDGER),
+    (feeds.normalize_statement_feed_compat, oracle_sql.STATEMENT_LEDGER_SINGLE_PRECISION),
+    (feeds.statement_feed_errors, oracle_sql.STATEMENT_REJECTIONS),
+    (feeds.card_feed_errors, oracle_sql.CARD_REJECTIONS),
 ]
 
 

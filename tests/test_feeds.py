@@ -44,7 +44,8 @@ def test_card_without_details_keeps_ledger_row_and_reports_travel_error(spark):
 
 
 @pytest.mark.parametrize("payload", [
-    None, "", "{bad", "null", "[]", '{"account": "a", "am', "﻿" + json.dumps(CARD),
+    None, "", "{bad", "null", "[]", '{"account": "a", "am', "﻿" + json.dumps(CARD), "{}}",
+    json.dumps(CARD) + " x", json.dumps(CARD) + "]", json.dumps(CARD) + "," + json.dumps(CARD),
     changed(CARD, amount="1250"), changed(CARD, amount=12.5), '{"amount": 1e3}',
     changed(CARD, time="05/01/2024 09:00"),
 ])
