@@ -318,3 +318,211 @@ SELECT seq, time, 'normalize_card', 'missing:amount', payload FROM checks WHERE
 UNION ALL
 SELECT seq, time, 'detect_impossible_travel', travel_reason, payload FROM checks
 WHERE NOT malformed AND travel_reason IS NOT NULL"""
+
+
+def _topic_timestamp(text: str) -> str:
+    """ISO-8601 instant, else the legacy 'MMM d, yyyy[,] h:mm:ss AM|PM' form (U+202F allowed), as UTC."""
+    legacy = f"replace({text}, chr(8239), ' ')"
+    return (f"coalesce(CASE WHEN regexp_full_match({text}, '{ISO_INSTANT}') "
+            f"THEN timezone('UTC', try_cast({text} AS TIMESTAMPTZ)) END, "
+            f"try_strptime({legacy}, '%b %d, %Y, %I:%M:%S %p'), try_strptime({legacy}, '%b %d, %Y %I:%M:%S %p'))")
+
+
+def _processed_topic(topic: str, checks: str, columns: str) -> str:
+    return f"""WITH parsed AS (
+    SELECT seq, payload, CASE WHEN try(json_type(payload)) = 'OBJECT' THEN try(json(payload)) END AS j FROM {topic}
+),
+checked AS (SELECT *, j IS NULL OR {checks} AS malformed FROM parsed)
+SELECT seq, payload, malformed, {columns} FROM checked"""
+
+
+def _when_ok(expr: str, name: str) -> str:
+    return f"CASE WHEN NOT malformed THEN {expr} END AS {name}"
+
+
+CARD_ENTRY_TOPIC_DECODED = _processed_topic(
+    "card_entry_topic",
+    " OR ".join([_wrong("$.timestamp", _JSON_TEXT), _wrong("$.value", _JSON_INTEGER), _wrong("$.label", _JSON_TEXT),
+                 _wrong("$.description", _JSON_TEXT)]),
+    ", ".join([_when_ok(_topic_timestamp("json_extract_string(j, '$.timestamp')"), "timestamp"),
+               _when_ok("CAST(json_extract(j, '$.value') AS BIGINT)", "value"),
+               _when_ok("json_extract_string(j, '$.label')", "label"),
+               _when_ok("json_extract_string(j, '$.description')", "description")]))
+
+ACCOUNT_ENTRY_TOPIC_DECODED = _processed_topic(
+    "account_entry_topic",
+    " OR ".join([_wrong("$.timestamp", _JSON_TEXT), _wrong("$.value", _JSON_INTEGER)]
+                + [_wrong(f"$.{k}", _JSON_TEXT) for k in ("way", "source", "account", "description")]),
+    ", ".join([_when_ok(_topic_timestamp("json_extract_string(j, '$.timestamp')"), "timestamp"),
+               _when_ok("CAST(json_extract(j, '$.value') AS BIGINT)", "value")]
+              + [_when_ok(f"json_extract_string(j, '$.{k}')", k) for k in ("way", "source", "account", "description")]))
+
+FRAUD_TOPIC_DECODED = _processed_topic(
+    "fraud_topic",
+    " OR ".join([_wrong("$.policy", _JSON_TEXT), _wrong("$.source_events", "('ARRAY', 'NULL')")]),
+    ", ".join([_when_ok("json_extract_string(j, '$.policy')", "policy"),
+               _when_ok("CAST(json_extract(j, '$.source_events') AS VARCHAR[])", "source_events")]))
+
+ERROR_TOPIC_DECODED = _processed_topic(
+    "error_topic",
+    " OR ".join([_wrong(f"$.{k}", _JSON_TEXT) for k in ("timestamp", "step", "description", "metadata")]),
+    ", ".join([_when_ok(_topic_timestamp("json_extract_string(j, '$.timestamp')"), "timestamp")]
+              + [_when_ok(f"json_extract_string(j, '$.{k}')", k) for k in ("step", "description", "metadata")]))
+
+STORED_ERRORS_BY_REASON = f"""WITH decoded AS ({ERROR_TOPIC_DECODED})
+SELECT step, description, count(*) AS messages, count(timestamp) AS with_time,
+       min(timestamp) AS first_time, max(timestamp) AS last_time
+FROM decoded WHERE NOT malformed GROUP BY step, description"""
+
+CARD_FEED_DECODED = f"""WITH {CARD_DECODED}
+SELECT c.seq, c.payload, c.malformed, c.account, c.time, c.title, c.amount, c.description,
+       CASE WHEN NOT c.malformed THEN json_extract_string(k.j, '$.details.status') END AS status,
+       c.lat, c.lon, c.subcategory
+FROM card c JOIN card_checked k ON c.seq = k.seq"""
+
+IN_PERSON_PURCHASES = f"""WITH {CARD_DECODED}
+SELECT seq, account, time, lat, lon, title, description FROM card
+WHERE NOT malformed AND subcategory = 'card_present'"""
+
+FEED_CONSERVATION = f"""WITH {CARD_DECODED}, {TAGGED_DECODED}, {STATEMENT_DECODED}
+SELECT 'card_feed' AS feed, count(*) AS received,
+       count(*) FILTER (WHERE NOT malformed AND amount IS NOT NULL) AS normalized, CAST(0 AS BIGINT) AS filtered,
+       count(*) FILTER (WHERE malformed OR amount IS NULL) AS rejected
+FROM card
+UNION ALL
+SELECT 'tagged_feed', count(*),
+       count(*) FILTER (WHERE NOT malformed AND strikethrough = false AND amount IS NOT NULL AND tags IS NOT NULL
+                        AND postDate IS NOT NULL),
+       count(*) FILTER (WHERE NOT malformed AND strikethrough),
+       count(*) FILTER (WHERE malformed OR strikethrough IS NULL
+                        OR (strikethrough = false AND (amount IS NULL OR tags IS NULL OR postDate IS NULL)))
+FROM tagged_valid
+UNION ALL
+SELECT 'statement_feed', count(*),
+       count(*) FILTER (WHERE NOT malformed AND saldoDia = false AND NOT is_label AND valor IS NOT NULL
+                        AND regexp_full_match(amount_text, '{_PLAIN_DECIMAL}') AND ePositivo IS NOT NULL
+                        AND data IS NOT NULL),
+       count(*) FILTER (WHERE NOT malformed AND saldoDia IS NOT NULL AND is_label),
+       count(*) FILTER (WHERE malformed OR saldoDia IS NULL
+                        OR (NOT is_label AND (valor IS NULL OR NOT regexp_full_match(amount_text, '{_PLAIN_DECIMAL}')
+                                              OR ePositivo IS NULL OR data IS NULL)))
+FROM statement_valid"""
+
+TAGGED_FEED_DECODED = f"""WITH {TAGGED_DECODED}
+SELECT seq, payload, malformed,
+       CASE WHEN NOT malformed THEN strikethrough END AS strikethrough,
+       CASE WHEN NOT malformed THEN CAST(amount AS DECIMAL(20, 6)) END AS amount,
+       CASE WHEN NOT malformed THEN tags END AS tags,
+       CASE WHEN NOT malformed THEN postDate END AS postDate,
+       CASE WHEN NOT malformed THEN title END AS title,
+       CASE WHEN NOT malformed THEN footer END AS footer,
+       CASE WHEN NOT malformed THEN detail END AS detail
+FROM tagged_valid"""
+
+NOT_CANCELLED_ENTRIES = f"""WITH {TAGGED_DECODED}
+SELECT seq, strikethrough, CAST(amount AS DECIMAL(20, 6)) AS amount, tags, postDate, title, footer, detail
+FROM tagged_valid WHERE NOT malformed AND strikethrough = false"""
+
+STATEMENT_FEED_DECODED = f"""WITH {STATEMENT_DECODED}
+SELECT seq, payload, malformed,
+       CASE WHEN NOT malformed THEN saldoDia END AS saldoDia,
+       CASE WHEN NOT malformed THEN labelMes END AS labelMes,
+       CASE WHEN NOT malformed THEN descricaoMesAno END AS descricaoMesAno,
+       CASE WHEN NOT malformed THEN valor END AS valorLancamento,
+       CASE WHEN NOT malformed THEN ePositivo END AS ePositivo,
+       CASE WHEN NOT malformed THEN data END AS dataLancamento,
+       CASE WHEN NOT malformed THEN source END AS descricaoLancamento,
+       CASE WHEN NOT malformed THEN indicador END AS indicadorOperacao,
+       CASE WHEN NOT malformed THEN detalhe END AS descricaoDetalhadaLancamento
+FROM statement_valid"""
+
+STATEMENT_TRANSACTIONS = f"""WITH {STATEMENT_DECODED}
+SELECT seq, valor AS valorLancamento, ePositivo, data AS dataLancamento, source AS descricaoLancamento,
+       indicador AS indicadorOperacao, detalhe AS descricaoDetalhadaLancamento
+FROM statement_valid WHERE NOT malformed AND saldoDia = false AND labelMes IS NULL AND descricaoMesAno IS NULL"""
+
+_MERGED = f"""{TAGGED_DECODED}, {STATEMENT_DECODED},
+merged AS (
+    SELECT {_TAGGED_COLUMNS.format(value="CAST(floor(amount * 100 + 0.5) AS BIGINT)")} {_TAGGED_ROWS}
+    UNION ALL
+    SELECT {_STATEMENT_COLUMNS.format(timestamp="try_strptime(data, '%d/%m/%Y')",
+                                      value="CAST(floor(CAST(amount_text AS DECIMAL(38, 10)) * 100 + 0.5) AS BIGINT)")}
+    {_STATEMENT_ROWS}
+)"""
+
+MERGED_ACCOUNT_LEDGER = f"WITH {_MERGED} SELECT * FROM merged"
+
+ACCOUNT_FLOW_BY_BANK_AND_MONTH = f"""WITH {_MERGED}
+SELECT account, CAST(year(timestamp) AS INTEGER) AS year, CAST(month(timestamp) AS INTEGER) AS month, way,
+       CAST(sum(value) AS BIGINT) AS total, count(*) AS entries
+FROM merged WHERE timestamp IS NOT NULL GROUP BY 1, 2, 3, 4"""
+
+DAILY_BALANCE_BY_BANK = f"""WITH {_MERGED},
+daily AS (
+    SELECT account, CAST(timestamp AS DATE) AS post_date,
+           CAST(sum(CASE WHEN way = 'IN' THEN value ELSE -value END) AS BIGINT) AS net
+    FROM merged WHERE timestamp IS NOT NULL GROUP BY 1, 2
+)
+SELECT account, post_date, net,
+       CAST(sum(net) OVER (PARTITION BY account ORDER BY post_date) AS BIGINT) AS balance
+FROM daily"""
+
+TOP_INCOME_SOURCES = f"""WITH {_MERGED},
+totals AS (
+    SELECT account, source, CAST(sum(value) AS BIGINT) AS total, count(*) AS entries
+    FROM merged WHERE way = 'IN' GROUP BY 1, 2
+),
+ranked AS (
+    SELECT *, CAST(row_number() OVER (PARTITION BY account ORDER BY total DESC, source ASC NULLS LAST) AS INTEGER)
+              AS rank
+    FROM totals
+)
+SELECT account, rank, source, total, entries FROM ranked WHERE rank <= 5"""
+
+LARGEST_PURCHASES_BY_MONTH = f"""WITH {CARD_DECODED},
+ranked AS (
+    SELECT CAST(year(time) AS INTEGER) AS year, CAST(month(time) AS INTEGER) AS month,
+           CAST(row_number() OVER (PARTITION BY year(time), month(time) ORDER BY amount DESC, seq ASC) AS INTEGER)
+           AS rank, seq, account, amount AS value, title AS label, description
+    FROM card WHERE NOT malformed AND amount IS NOT NULL AND time IS NOT NULL
+)
+SELECT * FROM ranked WHERE rank <= 5"""
+
+LATE_CARD_ARRIVALS = f"""WITH {CARD_DECODED},
+ordered AS (
+    SELECT account, epoch_us(time) AS t_us,
+           max(epoch_us(time)) OVER (PARTITION BY account ORDER BY seq
+                                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+    FROM card WHERE NOT malformed AND account IS NOT NULL AND time IS NOT NULL
+)
+SELECT account, count(*) AS late_messages, CAST(max(trunc((prior_max - t_us) / 1000000.0)) AS BIGINT) AS max_lateness_s
+FROM ordered WHERE t_us < prior_max GROUP BY account"""
+
+LEG_MEASURES = f"""WITH RECURSIVE {_TRAVEL_WALK}
+SELECT seq, account, anchor_seq, distance_m, elapsed_s, speed_kmh FROM speeds"""
+
+LEG_MEASURES_WHOLE_UNITS = f"""WITH RECURSIVE {_TRAVEL_WALK}
+SELECT seq, account, anchor_seq, distance_m, elapsed_s,
+       CASE WHEN trunc(elapsed_s / 3600) <> 0
+            THEN CAST(trunc(floor(distance_m / 1000) / trunc(elapsed_s / 3600)) AS BIGINT) END AS speed_kmh
+FROM speeds"""
+
+WHOLE_UNIT_ALERTS = f"""WITH RECURSIVE {_TRAVEL_WALK},
+whole AS (
+    SELECT *, CASE WHEN trunc(elapsed_s / 3600) <> 0
+                   THEN trunc(floor(distance_m / 1000) / trunc(elapsed_s / 3600)) END AS whole_speed
+    FROM speeds
+)
+SELECT 'speed_geolocation' AS policy,
+       [printf('(%s) %s', coalesce(title, 'null'), coalesce(description, 'null')),
+        printf('(%s) %s', coalesce(anchor_title, 'null'), coalesce(anchor_description, 'null'))] AS source_events
+FROM whole WHERE whole_speed > 600"""
+
+ALERT_DETAILS = f"""WITH RECURSIVE {_TRAVEL_WALK}
+SELECT seq, account, time, anchor_seq, anchor_time, speed_kmh, 'speed_geolocation' AS policy,
+       [printf('(%s) %s', coalesce(title, 'null'), coalesce(description, 'null')),
+        printf('(%s) %s', coalesce(anchor_title, 'null'), coalesce(anchor_description, 'null'))] AS source_events
+FROM speeds WHERE speed_kmh > 600"""
+
+SPEED_HISTOGRAM = f"""WITH RECURSIVE {_TRAVEL_WALK}
+SELECT CAST(floor(speed_kmh / 100) * 100 AS BIGINT) AS bucket_kmh, count(*) AS legs FROM speeds GROUP BY 1"""

@@ -22,6 +22,29 @@ CASES = [
     (feeds.normalize_statement_feed_compat, oracle_sql.STATEMENT_LEDGER_SINGLE_PRECISION),
     (feeds.statement_feed_errors, oracle_sql.STATEMENT_REJECTIONS),
     (feeds.card_feed_errors, oracle_sql.CARD_REJECTIONS),
+    (feeds.scan_card_entry_topic, oracle_sql.CARD_ENTRY_TOPIC_DECODED),
+    (feeds.scan_account_entry_topic, oracle_sql.ACCOUNT_ENTRY_TOPIC_DECODED),
+    (feeds.scan_fraud_topic, oracle_sql.FRAUD_TOPIC_DECODED),
+    (feeds.scan_error_topic, oracle_sql.ERROR_TOPIC_DECODED),
+    (ledgers.error_summary, oracle_sql.STORED_ERRORS_BY_REASON),
+    (feeds.scan_card_feed, oracle_sql.CARD_FEED_DECODED),
+    (feeds.keep_card_present, oracle_sql.IN_PERSON_PURCHASES),
+    (feeds.feed_conservation_report, oracle_sql.FEED_CONSERVATION),
+    (feeds.scan_tagged_feed, oracle_sql.TAGGED_FEED_DECODED),
+    (feeds.drop_cancelled_entries, oracle_sql.NOT_CANCELLED_ENTRIES),
+    (feeds.scan_statement_feed, oracle_sql.STATEMENT_FEED_DECODED),
+    (feeds.drop_statement_labels, oracle_sql.STATEMENT_TRANSACTIONS),
+    (feeds.merge_account_ledgers, oracle_sql.MERGED_ACCOUNT_LEDGER),
+    (ledgers.account_flow_by_month, oracle_sql.ACCOUNT_FLOW_BY_BANK_AND_MONTH),
+    (ledgers.running_balance_by_bank, oracle_sql.DAILY_BALANCE_BY_BANK),
+    (ledgers.top_income_sources, oracle_sql.TOP_INCOME_SOURCES),
+    (ledgers.largest_card_purchases, oracle_sql.LARGEST_PURCHASES_BY_MONTH),
+    (ledgers.late_card_events, oracle_sql.LATE_CARD_ARRIVALS),
+    (travel.measure_travel, oracle_sql.LEG_MEASURES),
+    (travel.measure_travel_compat, oracle_sql.LEG_MEASURES_WHOLE_UNITS),
+    (travel.detect_impossible_travel_compat, oracle_sql.WHOLE_UNIT_ALERTS),
+    (travel.impossible_travel_details, oracle_sql.ALERT_DETAILS),
+    (travel.travel_speed_histogram, oracle_sql.SPEED_HISTOGRAM),
 ]
 
 
