@@ -38,6 +38,18 @@ ONE_SECOND_US = 1_000_000
 ROW_FIELDS = ["account", "seq", "t_us", "lat", "lon", "title", "description"]
 ANCHOR_FIELDS = ["seq", "t_us", "lat", "lon", "title", "description"]
 
+SUMMARY_SCHEMA = (
+    "pid int, kind string, idx int, first_account string, last_account string, "
+    "seq long, t_us long, lat double, lon double, title string, description string, "
+    "exit_seq long, exit_t_us long, exit_lat double, exit_lon double, exit_title string, exit_description string"
+)
+
+LEG_SCHEMA = (
+    "account string, seq long, t_us long, lat double, lon double, title string, description string, "
+    "anchor_seq long, anchor_t_us long, anchor_lat double, anchor_lon double, anchor_title string, "
+    "anchor_description string"
+)
+
 
 def skips(anchor: tuple, row: tuple) -> bool:
     """True when ``row`` is skipped against ``anchor`` (rows as ANCHOR_FIELDS tuples)."""
@@ -57,109 +69,94 @@ def run(rows: Iterable[tuple], anchor: tuple | None = None) -> tuple[list[tuple]
     """Apply the rule to one account's rows in seq order; returns (legs, final anchor)."""
     legs = []
     for row in rows:
-        if anchor is None:
-            anchor = row
-            continue
-        if (row[2] == anchor[2] and row[3] == anchor[3]) or abs(row[1] - anchor[1]) < ONE_SECOND_US:
-            continue
-        legs.append((row, anchor))
-        anchor = row
+        leg, anchor = step(anchor, row)
+        if leg is not None:
+            legs.append(leg)
     return legs, anchor
 
 
-def _segments(pdf: pd.DataFrame) -> Iterator[tuple[str, list[tuple]]]:
-    """Consecutive runs of one account in a partition sorted by (account, seq)."""
-    if pdf.empty:
-        return
-    accounts = pdf["account"].tolist()
-    rows = list(zip(pdf["seq"].tolist(), pdf["t_us"].tolist(), pdf["lat"].tolist(), pdf["lon"].tolist(),
-                    pdf["title"].tolist(), pdf["description"].tolist()))
-    start = 0
-    for i in range(1, len(accounts) + 1):
-        if i == len(accounts) or accounts[i] != accounts[start]:
-            yield accounts[start], rows[start:i]
-            start = i
-
-
-def _head_length(rows: list[tuple]) -> int:
-    """Length of the shortest prefix in which every possible incoming anchor accepts a row.
-
-    An anchor at coordinates v skips every row of a prefix only if the rows at
-    other coordinates all lie less than one second from the anchor's time, i.e.
-    span less than two seconds. The prefix closes once no v allows that. Returns
-    len(rows) when no prefix closes (the partition may pass the anchor on).
-    """
-    limit = 2 * ONE_SECOND_US - 1
-    span: dict[tuple, list[int]] = {}
-    for k, row in enumerate(rows):
-        place, t = (row[2], row[3]), row[1]
-        lo_hi = span.get(place)
-        span[place] = [t, t] if lo_hi is None else [min(lo_hi[0], t), max(lo_hi[1], t)]
-        los = sorted(v[0] for v in span.values())
-        his = sorted((v[1] for v in span.values()), reverse=True)
-        if his[0] - los[0] < limit:
-            continue  # an anchor at an unseen place within a second of every row skips them all
-        closed = True
-        for lo, hi in span.values():
-            if len(span) == 1:
-                closed = False
-                break
-            # span of the rows at all other places: drop this place's own extreme if it is the extreme
-            other_lo = los[1] if lo == los[0] else los[0]
-            other_hi = his[1] if hi == his[0] else his[0]
-            if other_hi - other_lo < limit:
-                closed = False
-                break
-        if closed:
-            return k + 1
-    return len(rows)
-
-
-def _exit_from(rows: list[tuple], start: int, spec_anchor_idx: list[int], spec_exit: tuple) -> tuple:
-    """Final anchor when the run accepts ``rows[start]`` first; stops early once it meets the speculative run."""
-    anchor_idx = start
-    for i in range(start + 1, len(rows)):
-        if anchor_idx == spec_anchor_idx[i - 1]:
-            return spec_exit
-        if not skips(rows[anchor_idx], rows[i]):
-            anchor_idx = i
-    return rows[anchor_idx]
+def _rows(pdf: pd.DataFrame) -> Iterator[tuple[str, tuple]]:
+    """(account, ANCHOR_FIELDS tuple) for each row of one Arrow batch, in order."""
+    return zip(pdf["account"].tolist(), zip(pdf["seq"].tolist(), pdf["t_us"].tolist(), pdf["lat"].tolist(),
+                                            pdf["lon"].tolist(), pdf["title"].tolist(), pdf["description"].tolist()))
 
 
-SUMMARY_SCHEMA = (
-    "pid int, kind string, idx int, first_account string, last_account string, "
-    "seq long, t_us long, lat double, lon double, title string, description string, "
-    "exit_seq long, exit_t_us long, exit_lat double, exit_lon double, exit_title string, exit_description string"
-)
+class HeadTracker:
+    """How a partition's first account transforms an incoming anchor, in one pass.
 
+    ``rows`` grows until it is a closing prefix: one in which any incoming anchor
+    accepts some row. An anchor at place v skips every row of a prefix only if
+    the rows at other places all lie under one second from it, i.e. span less
+    than two seconds. For each head row h a run is kept as if the true scan
+    accepted h first. Runs are bucketed by the place of their anchor: a row at
+    that place skips the whole bucket at once, and runs that accept the same row
+    merge into one. A run whose anchor becomes the speculative run's anchor is
+    synchronized: from there on it ends where the speculative run ends. Work is
+    linear in the rows, and memory is the head plus the open runs.
+    """
 
-def summarize_partition(batches: Iterator[pd.DataFrame], pid: int) -> Iterator[pd.DataFrame]:
-    """Pass 1: the boundary summary of one sorted partition."""
-    parts = list(batches)
-    pdf = pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(columns=ROW_FIELDS)
-    segments = list(_segments(pdf)) if len(pdf) else []
-    out = []
-    if segments:
-        first_account, last_account = segments[0][0], segments[-1][0]
-        out.append(dict(pid=pid, kind="meta", idx=len(segments), first_account=first_account,
-                        last_account=last_account))
-        last_rows = segments[-1][1]
-        _, spec_exit = run(last_rows)
-        if len(segments) > 1:
-            out.append(dict(pid=pid, kind="exit", idx=0, **_anchor_dict("exit_", spec_exit)))
+    LIMIT = 2 * ONE_SECOND_US - 1
+
+    def __init__(self) -> None:
+        self.rows: list[tuple] = []
+        self.closed = False
+        self.spans: dict[tuple, list[int]] = {}
+        self.pending: dict[tuple, dict[int, list]] = {}
+        self.synced: list[int] = []
+
+    def _closes(self) -> bool:
+        if len(self.spans) == 1:
+            return False
+        los = sorted(v[0] for v in self.spans.values())
+        his = sorted((v[1] for v in self.spans.values()), reverse=True)
+        if his[0] - los[0] < self.LIMIT:
+            return False
+        for lo, hi in self.spans.values():
+            other_lo = los[1] if lo == los[0] else los[0]
+            other_hi = his[1] if hi == his[0] else his[0]
+            if other_hi - other_lo < self.LIMIT:
+                return False
+        return True
+
+    def _add_run(self, row: tuple, heads: list[int]) -> None:
+        bucket = self.pending.setdefault((row[2], row[3]), {})
+        if row[0] in bucket:
+            bucket[row[0]][1].extend(heads)
         else:
-            # The only account here may continue from the previous partition.
-            spec_anchor_idx, anchor_idx = [], 0
-            for i in range(len(last_rows)):
-                if i > 0 and not skips(last_rows[anchor_idx], last_rows[i]):
-                    anchor_idx = i
-                spec_anchor_idx.append(anchor_idx)
-            for h in range(_head_length(last_rows)):
-                exit_anchor = spec_exit if h == 0 else _exit_from(last_rows, h, spec_anchor_idx, spec_exit)
-                out.append(dict(pid=pid, kind="head", idx=h, **_anchor_dict("", last_rows[h]),
-                                **_anchor_dict("exit_", exit_anchor)))
-    if out:
-        yield frame(out, SUMMARY_SCHEMA)
+            bucket[row[0]] = [row, list(heads)]
+
+    def advance(self, row: tuple, spec_anchor: tuple) -> None:
+        """Feed the next row; ``spec_anchor`` is the speculative run's anchor after it."""
+        place = (row[2], row[3])
+        accepted: list[int] = []
+        for other in [p for p in self.pending if p != place]:
+            bucket = self.pending[other]
+            for anchor_seq in list(bucket):
+                anchor, heads = bucket[anchor_seq]
+                if abs(row[1] - anchor[1]) >= ONE_SECOND_US:
+                    accepted.extend(heads)
+                    del bucket[anchor_seq]
+            if not bucket:
+                del self.pending[other]
+        if accepted:
+            self._add_run(row, accepted)
+        if not self.closed:
+            self.rows.append(row)
+            lo_hi = self.spans.get(place)
+            self.spans[place] = [row[1], row[1]] if lo_hi is None else [min(lo_hi[0], row[1]), max(lo_hi[1], row[1])]
+            self._add_run(row, [len(self.rows) - 1])
+            self.closed = self._closes()
+        spec_bucket = self.pending.get((spec_anchor[2], spec_anchor[3]))
+        if spec_bucket and spec_anchor[0] in spec_bucket:
+            self.synced.extend(spec_bucket.pop(spec_anchor[0])[1])
+
+    def heads(self, spec_exit: tuple) -> list[tuple[int, tuple, tuple]]:
+        """(index, head row, final anchor when the true scan accepts that row first)."""
+        exits = {h: spec_exit for h in self.synced}
+        for bucket in self.pending.values():
+            for anchor, heads in bucket.values():
+                exits.update({h: anchor for h in heads})
+        return [(h, self.rows[h], exits[h]) for h in range(len(self.rows))]
 
 
 _PANDAS_TYPES = {"long": "Int64", "int": "Int32", "double": "float64", "string": "object", "boolean": "boolean"}
@@ -180,6 +177,35 @@ def _anchor_tuple(record: dict, prefix: str) -> tuple:
     return tuple(record[prefix + name] for name in ANCHOR_FIELDS)
 
 
+def summarize_partition(batches: Iterator[pd.DataFrame], pid: int) -> Iterator[pd.DataFrame]:
+    """Pass 1: the boundary summary of one sorted partition, streamed batch by batch."""
+    first_account = account = anchor = None
+    segments = 0
+    head: HeadTracker | None = HeadTracker()
+    for pdf in batches:
+        for row_account, row in _rows(pdf):
+            if row_account != account:
+                segments += 1
+                account, anchor = row_account, None
+                if segments == 1:
+                    first_account = row_account
+                else:
+                    head = None
+            if anchor is None or not skips(anchor, row):
+                anchor = row
+            if head is not None:
+                head.advance(row, anchor)
+    if not segments:
+        return
+    out = [dict(pid=pid, kind="meta", idx=segments, first_account=first_account, last_account=account)]
+    if head is None:
+        out.append(dict(pid=pid, kind="exit", idx=0, **_anchor_dict("exit_", anchor)))
+    else:
+        for h, row, exit_anchor in head.heads(anchor):
+            out.append(dict(pid=pid, kind="head", idx=h, **_anchor_dict("", row), **_anchor_dict("exit_", exit_anchor)))
+    yield frame(out, SUMMARY_SCHEMA)
+
+
 def resolve_incoming(summary_rows: list[dict]) -> dict[int, tuple]:
     """Chain the partition summaries in partition order; returns pid -> incoming anchor.
 
@@ -221,21 +247,19 @@ def resolve_incoming(summary_rows: list[dict]) -> dict[int, tuple]:
     return incoming
 
 
-LEG_SCHEMA = (
-    "account string, seq long, t_us long, lat double, lon double, title string, description string, "
-    "anchor_seq long, anchor_t_us long, anchor_lat double, anchor_lon double, anchor_title string, "
-    "anchor_description string"
-)
-
-
 def legs_of_partition(batches: Iterator[pd.DataFrame], incoming: tuple | None) -> Iterator[pd.DataFrame]:
-    """Pass 2: the exact legs of one sorted partition, given its incoming anchor."""
-    parts = list(batches)
-    pdf = pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(columns=ROW_FIELDS)
-    out = []
-    for n, (account, rows) in enumerate(_segments(pdf) if len(pdf) else []):
-        legs, _ = run(rows, incoming if n == 0 else None)
-        for row, anchor in legs:
-            out.append((account,) + row + anchor)
-    if out:
-        yield frame(out, LEG_SCHEMA)
+    """Pass 2: the exact legs of one sorted partition, given its incoming anchor; streamed."""
+    account = anchor = None
+    first = True
+    for pdf in batches:
+        out = []
+        for row_account, row in _rows(pdf):
+            if row_account != account:
+                account = row_account
+                anchor = incoming if first else None
+                first = False
+            leg, anchor = step(anchor, row)
+            if leg is not None:
+                out.append((account,) + leg[0] + leg[1])
+        if out:
+            yield frame(out, LEG_SCHEMA)

@@ -47,7 +47,9 @@ def _scan_partitions(card: DataFrame, partitions: int | None) -> DataFrame:
     runs once; the checkpoint then fixes the partitions both scan passes read.
     """
     spark = card.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # As many ranges as the input has splits (which grows with the data), and at
+    # least the configured shuffle parallelism.
+    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), card.rdd.getNumPartitions())
     checkpoint_root(spark)
     ship_package(spark)
     candidates = travel_candidates(card).persist(StorageLevel.MEMORY_AND_DISK)

@@ -112,3 +112,31 @@ def test_scan_on_feed_matches_sequential_model(spark, sf001):
     expected = sequential_legs(rows)
     legs = travel.pair_with_anchor(card, partitions=37).select("account", "seq", "anchor_seq").collect()
     assert {(r.account, r.seq, r.anchor_seq) for r in legs} == expected
+
+
+def _transfer(heads, incoming):
+    for _, row, exit_if_entered in heads:
+        if not anchor_scan.skips(incoming, row):
+            return exit_if_entered
+    return incoming
+
+
+row_strategy = st.tuples(st.integers(0, 8), st.sampled_from([0, 1, 2]))
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(row_strategy, min_size=1, max_size=40), st.integers(0, 8), st.sampled_from([0, 1, 2, 3]))
+def test_head_summary_transfers_any_incoming_anchor(events, in_half, in_place):
+    # Half-second clock and few places, so skips by place and by time both occur.
+    rows = [(i, half * 500_000, float(place), float(place), "t", "d") for i, (half, place) in enumerate(events)]
+    tracker, anchor = anchor_scan.HeadTracker(), None
+    for row in rows:
+        if anchor is None or not anchor_scan.skips(anchor, row):
+            anchor = row
+        tracker.advance(row, anchor)
+    heads = tracker.heads(anchor)
+    incoming = (-1, in_half * 500_000, float(in_place), float(in_place), "t", "d")
+    _, expected = anchor_scan.run(rows, incoming)
+    assert _transfer(heads, incoming) == expected
+    _, fresh = anchor_scan.run(rows)
+    assert heads[0][2] == fresh
