@@ -81,9 +81,10 @@ def _persisted(batch: Callable[[DataFrame, int], None]) -> Callable[[DataFrame,
 # -- processing: raw feeds to processed topics ----------------------------
 
 def start_card_ledger(spark: SparkSession, card_feed: str, topics: Topics, checkpoint: str,
-                      available_now: bool = True, interval: str = "10 seconds") -> StreamingQuery:
+                      available_now: bool = True, interval: str = "10 seconds",
+                      max_files: int | None = None) -> StreamingQuery:
     """Card feed to card ledger messages; every card rejection (both branches) to the error topic."""
-    card = decode.scan_card_feed(stream_topic(spark, card_feed))
+    card = decode.scan_card_feed(stream_topic(spark, card_feed, max_files))
 
     def batch(df: DataFrame, batch_id: int) -> None:
         publish.append_to_topic(publish.card_entry_messages(normalize.normalize_card(df)),
@@ -95,11 +96,11 @@ def start_card_ledger(spark: SparkSession, card_feed: str, topics: Topics, check
 
 
 def start_account_ledger(spark: SparkSession, tagged_feed: str, statement_feed: str, topics: Topics,
-                         checkpoint: str, available_now: bool = True,
-                         interval: str = "10 seconds") -> StreamingQuery:
+                         checkpoint: str, available_now: bool = True, interval: str = "10 seconds",
+                         max_files: int | None = None) -> StreamingQuery:
     """Both banks' feeds to one account ledger topic; rejections to the error topic."""
-    tagged = decode.scan_tagged_feed(stream_topic(spark, tagged_feed))
-    statement = decode.scan_statement_feed(stream_topic(spark, statement_feed))
+    tagged = decode.scan_tagged_feed(stream_topic(spark, tagged_feed, max_files))
+    statement = decode.scan_statement_feed(stream_topic(spark, statement_feed, max_files))
     ledger = normalize.merge_account_entries(normalize.normalize_tagged(tagged),
                                              normalize.normalize_statement(statement))
     entries = ledger.select(F.lit("entry").alias("kind"), F.struct(*ledger.columns).alias("entry"),
@@ -122,9 +123,9 @@ def start_account_ledger(spark: SparkSession, tagged_feed: str, statement_feed:
 
 def start_travel(spark: SparkSession, card_feed: str, topics: Topics, checkpoint: str,
                  max_kmh: float = travel.MAX_KMH, compat: bool = False, available_now: bool = True,
-                 interval: str = "10 seconds") -> StreamingQuery:
+                 interval: str = "10 seconds", max_files: int | None = None) -> StreamingQuery:
     """In-person purchases to impossible-travel alerts, anchors kept in streaming state."""
-    card = decode.scan_card_feed(stream_topic(spark, card_feed))
+    card = decode.scan_card_feed(stream_topic(spark, card_feed, max_files))
     alerts = travel.alerts(travel.measure_travel(stream_legs(card), compat=compat), max_kmh)
 
     def batch(df: DataFrame, batch_id: int) -> None:
@@ -136,12 +137,18 @@ def start_travel(spark: SparkSession, card_feed: str, topics: Topics, checkpoint
 
 def run_processing(spark: SparkSession, card_feed: str, tagged_feed: str, statement_feed: str,
                    topics: Topics, checkpoint: str, available_now: bool = True,
-                   interval: str = "10 seconds") -> list[StreamingQuery]:
-    """The processing job: three raw feeds to the card, account, fraud and error topics."""
+                   interval: str = "10 seconds", max_files: int | None = None) -> list[StreamingQuery]:
+    """The processing job: three raw feeds to the card, account, fraud and error topics.
+
+    ``max_files`` bounds the files read per micro-batch, and with it the rows of
+    one account that the travel state function holds at once.
+    """
     return [
-        start_card_ledger(spark, card_feed, topics, checkpoint, available_now, interval),
-        start_account_ledger(spark, tagged_feed, statement_feed, topics, checkpoint, available_now, interval),
-        start_travel(spark, card_feed, topics, checkpoint, available_now=available_now, interval=interval),
+        start_card_ledger(spark, card_feed, topics, checkpoint, available_now, interval, max_files),
+        start_account_ledger(spark, tagged_feed, statement_feed, topics, checkpoint, available_now, interval,
+                             max_files),
+        start_travel(spark, card_feed, topics, checkpoint, available_now=available_now, interval=interval,
+                     max_files=max_files),
     ]
 
 
@@ -169,7 +176,7 @@ _STORAGE = {
 
 def start_store(spark: SparkSession, table: str, topic: str, target: str, rejected_topic: str,
                 checkpoint: str, available_now: bool = True, interval: str = "10 seconds",
-                on_batch: Callable[[int], None] | None = None) -> StreamingQuery:
+                on_batch: Callable[[int], None] | None = None, max_files: int | None = None) -> StreamingQuery:
     """One topic into its table, stamped with the load time; rejections to ``rejected_topic``.
 
     ``on_batch(batch_id)`` runs after a batch is stored (for metrics or alerts); if
@@ -177,7 +184,7 @@ def start_store(spark: SparkSession, table: str, topic: str, target: str, reject
     its own output.
     """
     decoder, _, strict_time = _STORAGE[table]
-    decoded = decoder(stream_topic(spark, topic))
+    decoded = decoder(stream_topic(spark, topic, max_files))
 
     def batch(df: DataFrame, batch_id: int) -> None:
         rows, rejected = _stored(df, strict_time)
@@ -194,19 +201,21 @@ def start_store(spark: SparkSession, table: str, topic: str, target: str, reject
 
 
 def run_storage(spark: SparkSession, topics: Topics, target: str, rejected_topic: str, checkpoint: str,
-                available_now: bool = True, interval: str = "10 seconds") -> list[StreamingQuery]:
+                available_now: bool = True, interval: str = "10 seconds",
+                max_files: int | None = None) -> list[StreamingQuery]:
     """The storage job: the four processed topics into the four tables."""
     return [start_store(spark, table, getattr(topics, attr), target, rejected_topic, checkpoint,
-                        available_now, interval)
+                        available_now, interval, max_files=max_files)
             for table, (_, attr, _) in _STORAGE.items()]
 
 
 # -- invoices -------------------------------------------------------------
 
 def start_monthly_invoices(spark: SparkSession, card_feed: str, target: str, checkpoint: str,
-                           available_now: bool = True, interval: str = "10 seconds") -> StreamingQuery:
+                           available_now: bool = True, interval: str = "10 seconds",
+                           max_files: int | None = None) -> StreamingQuery:
     """Running monthly card totals; each batch rewrites the current totals (late rows included)."""
-    card = decode.scan_card_feed(stream_topic(spark, card_feed))
+    card = decode.scan_card_feed(stream_topic(spark, card_feed, max_files))
     totals = invoices.monthly_invoices(normalize.normalize_card(card))
     path = os.path.join(target, "monthly_invoices")
 

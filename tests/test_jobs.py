@@ -124,3 +124,21 @@ def test_normalize_statement_drops_labels(spark, sf001):
     statement = feeds.statement_feed(spark, sf001)
     kept = normalize.drop_statement_labels(statement)
     assert kept.where("saldoDia OR labelMes IS NOT NULL OR descricaoMesAno IS NOT NULL").count() == 0
+
+
+def test_stream_alerts_with_one_file_per_batch(spark, sf001):
+    # Seven seq-ordered arrival files read one per micro-batch in a single run.
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing = os.path.join(work, "landing")
+    source = read_topic(spark, topic_path(sf001, "card_feed"))
+    lo, hi = source.agg(F.min("seq"), F.max("seq")).first()
+    step = (hi - lo) // 7 + 1
+    for i in range(7):
+        chunk = source.where((F.col("seq") >= lo + i * step) & (F.col("seq") < lo + (i + 1) * step))
+        chunk.coalesce(1).write.parquet(os.path.join(landing, f"chunk={i}"))
+    topics = jobs.Topics(os.path.join(work, "topics"))
+    query = jobs.start_travel(spark, landing, topics, os.path.join(work, "checkpoints"), max_files=1)
+    jobs.await_all([query])
+    assert len(query.recentProgress) >= 7
+    streamed = decode.scan_fraud_topic(read_topic(spark, topics.frauds)).select("policy", "source_events")
+    assert rows(streamed) == rows(travel.detect_impossible_travel(feeds.card_feed(spark, sf001)))
