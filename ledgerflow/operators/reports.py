@@ -181,3 +181,36 @@ def error_summary(errors: DataFrame) -> DataFrame:
         F.min("timestamp").alias("first_time"),
         F.max("timestamp").alias("last_time"),
     )
+
+
+def statement_balance_check(statement: DataFrame, account_entries: DataFrame, bank: str = "itau") -> DataFrame:
+    """The second bank's reported daily balances against its ledger's running balance.
+
+    Balance lines (``saldoDia``) report the account balance of a day. The ledger
+    knows flows, not the opening balance, so each report gives
+    ``difference = reported - ledger balance as of that day``; between two reports
+    the difference should not move, and ``drift`` (its change since the previous
+    report) shows entries missing from or added to the ledger in between.
+    Repeated reports of one day keep the latest by seq. Both sides are reduced
+    to one row per day before they meet, so the work after the scans is bounded
+    by the calendar.
+    """
+    from ledgerflow.functions.columns import brazilian_amount_text, cents_exact, date_day_month_year
+
+    reported = (statement.where(~F.col("malformed") & (F.col("saldoDia") == F.lit(True)))
+                .select(F.to_date(date_day_month_year(F.col("dataLancamento"))).alias("day"), "seq",
+                        cents_exact(brazilian_amount_text(F.col("valorLancamento")).try_cast("decimal(38,18)"))
+                        .alias("reported_balance"))
+                .where(F.col("day").isNotNull() & F.col("reported_balance").isNotNull())
+                .groupBy("day").agg(F.max_by("reported_balance", "seq").alias("reported_balance")))
+    daily = (running_balance_by_bank(account_entries.where(F.col("account") == F.lit(bank)))
+             .select(F.col("post_date").alias("day"), F.col("balance").alias("ledger_day_balance")))
+    days = reported.join(daily, "day", "full_outer")
+    as_of = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    filled = days.withColumn("ledger_balance",
+                             F.coalesce(F.last("ledger_day_balance", ignorenulls=True).over(as_of), F.lit(0)))
+    checks = (filled.where(F.col("reported_balance").isNotNull())
+              .select(F.col("day").alias("balance_date"), "reported_balance", F.col("ledger_balance").cast("long"),
+                      (F.col("reported_balance") - F.col("ledger_balance")).cast("long").alias("difference")))
+    previous = Window.orderBy("balance_date")
+    return checks.withColumn("drift", (F.col("difference") - F.lag("difference").over(previous)).cast("long"))

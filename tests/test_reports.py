@@ -169,3 +169,29 @@ def test_read_topic_since(spark, sf001):
     position = everything[len(everything) // 2].seq
     after = feeds.read_card_feed_since(spark, sf001, position).collect()
     assert [tuple(r) for r in after] == [tuple(r) for r in everything if r.seq > position]
+
+
+def test_statement_balance_check_brute_force(spark, sf001):
+    from ledgerflow.operators.normalize import statement_amount_text
+
+    statement = feeds.statement_feed(spark, sf001)
+    lines = statement.where("NOT malformed AND saldoDia").select(
+        "seq", "dataLancamento", statement_amount_text().alias("amount")).collect()
+    reported = {}
+    for r in sorted(lines, key=lambda r: r.seq):
+        try:
+            day = dt.datetime.strptime(r.dataLancamento, "%d/%m/%Y").date()
+        except (TypeError, ValueError):
+            continue
+        reported[day] = math.floor(float(r.amount) * 100 + 0.5)
+    net = defaultdict(int)
+    for r in feeds.merge_account_ledgers(spark, sf001).where("account = 'itau' AND timestamp IS NOT NULL").collect():
+        net[r.timestamp.date()] += r.value if r.way == "IN" else -r.value
+    expected, previous = [], None
+    for day in sorted(reported):
+        ledger = sum(v for d, v in net.items() if d <= day)
+        difference = reported[day] - ledger
+        expected.append((day, reported[day], ledger, difference, None if previous is None else difference - previous))
+        previous = difference
+    got = [tuple(r) for r in ledgers.statement_balance_check(spark, sf001).orderBy("balance_date").collect()]
+    assert got == expected
