@@ -84,39 +84,49 @@ def _rows(pdf: pd.DataFrame) -> Iterator[tuple[str, tuple]]:
 class HeadTracker:
     """How a partition's first account transforms an incoming anchor, in one pass.
 
-    ``rows`` grows until it is a closing prefix: one in which any incoming anchor
-    accepts some row. An anchor at place v skips every row of a prefix only if
-    the rows at other places all lie under one second from it, i.e. span less
-    than two seconds. For each head row h a run is kept as if the true scan
-    accepted h first. Runs are bucketed by the place of their anchor: a row at
-    that place skips the whole bucket at once, and runs that accept the same row
-    merge into one. A run whose anchor becomes the speculative run's anchor is
-    synchronized: from there on it ends where the speculative run ends. Work is
-    linear in the rows, and memory is the head plus the open runs.
+    The head keeps the rows that some incoming anchor could accept first. An
+    anchor at place v skips a row at v, and a row elsewhere under one second from
+    its time; it has surely accepted a stored row once the stored rows at other
+    places span two seconds or more. Anchors for which that has not happened yet
+    are "open": at a seen place v, or at any unseen place while all stored rows
+    span under two seconds. A new row is stored only if an open anchor at
+    another place exists, since an anchor at the row's own place skips it; so a
+    partition that stays at one place keeps a short head.
+
+    For each stored row h a run is kept as if the true scan accepted h first.
+    Runs are bucketed by the place of their anchor: a row at that place skips
+    the whole bucket at once, and runs that accept the same row merge into one.
+    A run whose anchor becomes the speculative run's anchor is synchronized:
+    from there on it ends where the speculative run ends. Work is linear in the
+    rows; memory is the head plus the open runs.
     """
 
     LIMIT = 2 * ONE_SECOND_US - 1
 
     def __init__(self) -> None:
         self.rows: list[tuple] = []
-        self.closed = False
         self.spans: dict[tuple, list[int]] = {}
+        self.open_places: set[tuple] = set()
+        self.unseen_open = True
         self.pending: dict[tuple, dict[int, list]] = {}
         self.synced: list[int] = []
 
-    def _closes(self) -> bool:
-        if len(self.spans) == 1:
-            return False
+    def _refresh_open(self) -> None:
         los = sorted(v[0] for v in self.spans.values())
         his = sorted((v[1] for v in self.spans.values()), reverse=True)
-        if his[0] - los[0] < self.LIMIT:
-            return False
-        for lo, hi in self.spans.values():
+        self.unseen_open = his[0] - los[0] < self.LIMIT
+        self.open_places = set()
+        for place, (lo, hi) in self.spans.items():
+            if len(self.spans) == 1:
+                self.open_places.add(place)
+                continue
             other_lo = los[1] if lo == los[0] else los[0]
             other_hi = his[1] if hi == his[0] else his[0]
             if other_hi - other_lo < self.LIMIT:
-                return False
-        return True
+                self.open_places.add(place)
+
+    def _needed(self, place: tuple) -> bool:
+        return self.unseen_open or any(p != place for p in self.open_places)
 
     def _add_run(self, row: tuple, heads: list[int]) -> None:
         bucket = self.pending.setdefault((row[2], row[3]), {})
@@ -140,12 +150,12 @@ class HeadTracker:
                 del self.pending[other]
         if accepted:
             self._add_run(row, accepted)
-        if not self.closed:
+        if self._needed(place):
             self.rows.append(row)
             lo_hi = self.spans.get(place)
             self.spans[place] = [row[1], row[1]] if lo_hi is None else [min(lo_hi[0], row[1]), max(lo_hi[1], row[1])]
             self._add_run(row, [len(self.rows) - 1])
-            self.closed = self._closes()
+            self._refresh_open()
         spec_bucket = self.pending.get((spec_anchor[2], spec_anchor[3]))
         if spec_bucket and spec_anchor[0] in spec_bucket:
             self.synced.extend(spec_bucket.pop(spec_anchor[0])[1])
