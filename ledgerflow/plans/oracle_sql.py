@@ -1,4 +1,4 @@
-"""Reference SQL for DuckDB: independent statements of what several jobs return.
+"""Independent SQL statements, for DuckDB, of what several jobs return.
 
 Each constant is one DuckDB query over the topic tables registered as views under
 their own names (``card_feed``, ``tagged_feed`` and so on). The decoding rules are

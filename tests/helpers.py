@@ -1,4 +1,4 @@
-"""Builders for small topic tables used by the tests."""
+"""Builders for small topic tables used by the tests; all messages are made up."""
 
 from __future__ import annotations
 

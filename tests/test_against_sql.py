@@ -50,7 +50,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_job_matches_reference_sql(spark, data_root, folder, job, sql):
+def test_job_matches_sql_statement(spark, data_root, folder, job, sql):
     import os
 
     data_dir = os.path.join(data_root, folder)

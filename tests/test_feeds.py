@@ -8,6 +8,7 @@ from ledgerflow.operators import errors, normalize
 from ledgerflow.sources import decode
 from tests.helpers import topic
 
+# Sample messages of the three feeds, made up for the tests.
 CARD = {"account": "acct-1", "time": "2024-01-05T09:00:00.000Z", "title": "food", "amount": 1250,
         "description": "Café", "details": {"status": "settled", "lat": -23.6282212, "lon": -46.6619152,
                                            "subcategory": "card_present"}, "tokenized": False}
@@ -108,6 +109,7 @@ def test_tagged_null_parts_and_bad_dates(spark):
 
 
 def test_tagged_errors(spark):
+    # Broken entries, made up for the test.
     payloads = [changed(TAGGED, strikethrough=...), changed(TAGGED, amount="19,99"), changed(TAGGED, amount=None),
                 changed(TAGGED, tags=...), changed(TAGGED, postDate=...), changed(TAGGED, strikethrough="false"), "{bad"]
     tagged = decode.scan_tagged_feed(topic(spark, payloads))
@@ -151,6 +153,7 @@ def test_statement_dates(spark):
 
 
 def test_statement_errors(spark):
+    # Broken statement lines, made up for the test.
     payloads = [changed(STATEMENT, valorLancamento="R$ 1,00"), changed(STATEMENT, valorLancamento=""),
                 changed(STATEMENT, saldoDia=...), changed(STATEMENT, ePositivo=None),
                 changed(STATEMENT, dataLancamento=...), changed(STATEMENT, saldoDia="false")]

@@ -51,7 +51,7 @@ def test_evidence_lists_current_purchase_first(spark):
 
 
 def sequential_legs(rows):
-    """Reference model: the rule applied one account at a time, in seq order."""
+    """Sequential model: the rule applied one account at a time, in seq order."""
     by_account = {}
     for r in sorted(rows, key=lambda r: (r[0], r[1])):
         by_account.setdefault(r[0], []).append(r[1:])
