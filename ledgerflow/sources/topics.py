@@ -26,13 +26,21 @@ def topic_path(data_dir: str, topic: str) -> str:
     return os.path.join(data_dir, f"{topic}.parquet")
 
 
-def read_topic(spark: SparkSession, path: str) -> DataFrame:
+def read_topic(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
     """The whole topic as ``(seq, published_at, payload)``; Parquet pushes filters on seq.
 
     A topic is one Parquet file or a folder of batch sub-folders written by a
-    publisher; both are read the same way.
+    publisher; both are read the same way. Decoding JSON is the expensive step
+    after the scan, so with ``spread`` an input that has fewer splits than the
+    cluster has cores (a few files with large row groups) is spread over all of
+    them first; an input with enough splits is read as it is.
     """
-    return spark.read.schema(TOPIC).option("recursiveFileLookup", "true").parquet(path)
+    topic = spark.read.schema(TOPIC).option("recursiveFileLookup", "true").parquet(path)
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if topic.rdd.getNumPartitions() < cores:
+            topic = topic.repartition(cores)
+    return topic
 
 
 def read_topic_since(spark: SparkSession, path: str, position: int | None = None) -> DataFrame:
