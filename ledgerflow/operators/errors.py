@@ -111,6 +111,21 @@ def statement_feed_errors(statement: DataFrame) -> DataFrame:
     return _explode_errors(statement, errors)
 
 
-def route_errors(decoded: DataFrame, valid: Column, errors: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split a decoded feed into the rows a normalizer may use and its error rows."""
-    return decoded.where(valid), errors
+def route_errors(decoded: DataFrame, feed: str, compat: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Split a decoded raw feed into its ledger rows and its error rows.
+
+    ``feed`` is ``card_feed``, ``tagged_feed`` or ``statement_feed``. The two
+    outputs are complementary filters of the same decoded rows: every message is
+    normalized, filtered on purpose (cancelled entries, balance lines, month
+    headers) or rejected. For the card feed both the ledger and the travel
+    check's rejections are returned.
+    """
+    from ledgerflow.operators import normalize
+
+    if feed == "card_feed":
+        return normalize.normalize_card(decoded), card_feed_errors(decoded)
+    if feed == "tagged_feed":
+        return normalize.normalize_tagged(decoded, compat=compat), tagged_feed_errors(decoded)
+    if feed == "statement_feed":
+        return normalize.normalize_statement(decoded, compat=compat), statement_feed_errors(decoded)
+    raise ValueError(f"unknown feed {feed!r}")

@@ -179,3 +179,13 @@ def test_conservation_matches_error_queries(spark, sf001):
     assert report["statement_feed"].rejected == feeds.statement_feed_errors(spark, sf001).count()
     card_errors = feeds.card_feed_errors(spark, sf001).where("step != 'detect_impossible_travel'").count()
     assert report["card_feed"].rejected == card_errors
+
+
+def test_route_errors_splits_each_feed(spark, sf001):
+    from ledgerflow.plans import feeds
+
+    for name, scanned in (("card_feed", feeds.card_feed(spark, sf001)), ("tagged_feed", feeds.tagged_feed(spark, sf001)),
+                          ("statement_feed", feeds.statement_feed(spark, sf001))):
+        ledger, rejected = errors.route_errors(scanned, name)
+        assert ledger.count() == getattr(feeds, f"normalize_{name}")(spark, sf001).count()
+        assert rejected.count() == getattr(feeds, f"{name}_errors")(spark, sf001).count()
