@@ -19,7 +19,7 @@ ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}
 # Legacy writer form: English month abbreviation, day, year, optional second comma,
 # 12-hour clock with AM/PM.
 LEGACY_TIMESTAMP_FORMAT = "MMM d, yyyy[,] h:mm:ss a"
-NARROW_NO_BREAK_SPACE = " "
+NARROW_NO_BREAK_SPACE = "\u202f"
 
 # A plain decimal number: optional sign, digits, optional fraction. Numbers that
 # were sent as JSON numbers come back in Java's shortest form, which uses an

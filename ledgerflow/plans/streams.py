@@ -114,7 +114,7 @@ def _store_one(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     ensure_utc(spark)
     work = work_dir(spark, f"store_{table}")
     target = os.path.join(work, "tables")
-    topic = getattr(jobs.Topics(data_dir, ".parquet"), jobs._STORAGE[table][1])
+    topic = getattr(jobs.Topics(data_dir, ".parquet"), jobs.STORAGE[table][1])
     query = jobs.start_store(spark, table, topic, target, os.path.join(work, "rejected"),
                              os.path.join(work, "checkpoints"))
     jobs.await_all([query])

@@ -165,8 +165,8 @@ def _stored(decoded: DataFrame, bad_timestamp_is_error: bool) -> tuple[DataFrame
     return marked.where(F.col("_reason").isNull()), marked.where(F.col("_reason").isNotNull())
 
 
-_STORAGE = {
-    # table: (decoder, source topic attribute, unreadable timestamp rejects the row)
+STORAGE = {
+    # table: (decoder, attribute of Topics naming its source, unreadable timestamp rejects the row)
     "card_entries": (decode.scan_card_entry_topic, "card_entries", True),
     "account_entries": (decode.scan_account_entry_topic, "account_entries", True),
     "frauds": (decode.scan_fraud_topic, "frauds", False),
@@ -183,7 +183,7 @@ def start_store(spark: SparkSession, table: str, topic: str, target: str, reject
     it raises, the query stops and the batch is run again on restart, replacing
     its own output.
     """
-    decoder, _, strict_time = _STORAGE[table]
+    decoder, _, strict_time = STORAGE[table]
     decoded = decoder(stream_topic(spark, topic, max_files))
 
     def batch(df: DataFrame, batch_id: int) -> None:
@@ -193,7 +193,7 @@ def start_store(spark: SparkSession, table: str, topic: str, target: str, reject
                                      F.lit(f"store_{table}").alias("step"),
                                      F.col("_reason").alias("description"), F.col("payload").alias("metadata"))
         publish.append_to_topic(publish.error_messages(error_rows), rejected_topic,
-                                batch_id, STORAGE_WRITER + list(_STORAGE).index(table))
+                                batch_id, STORAGE_WRITER + list(STORAGE).index(table))
         if on_batch is not None:
             on_batch(batch_id)
 
@@ -206,7 +206,7 @@ def run_storage(spark: SparkSession, topics: Topics, target: str, rejected_topic
     """The storage job: the four processed topics into the four tables."""
     return [start_store(spark, table, getattr(topics, attr), target, rejected_topic, checkpoint,
                         available_now, interval, max_files=max_files)
-            for table, (_, attr, _) in _STORAGE.items()]
+            for table, (_, attr, _) in STORAGE.items()]
 
 
 # -- invoices -------------------------------------------------------------
