@@ -42,22 +42,20 @@ def travel_candidates(card: DataFrame) -> DataFrame:
 def _scan_partitions(card: DataFrame, partitions: int | None) -> DataFrame:
     """Candidates range-partitioned and sorted by (account, seq), checkpointed in the shared folder.
 
-    The candidates are persisted while the range bounds are sampled and the
-    sorted partitions are persisted while they are checkpointed, so the decode
-    runs once; the checkpoint then fixes the partitions both scan passes read.
+    Without an explicit ``partitions`` the number of ranges is left to adaptive
+    execution, which merges only adjacent ranges into partitions of the advisory
+    size, so the global order survives. The candidates are persisted while the
+    range bounds are sampled and shuffled, so the decode runs once (writing the
+    checkpoint re-reads the shuffle output, not the input); the checkpoint then
+    fixes the partitions both scan passes read.
     """
     spark = card.sparkSession
-    # As many ranges as the input has splits (which grows with the data), and at
-    # least the configured shuffle parallelism.
-    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), card.rdd.getNumPartitions())
     checkpoint_root(spark)
     ship_package(spark)
     candidates = travel_candidates(card).persist(StorageLevel.MEMORY_AND_DISK)
-    ordered = (candidates.repartitionByRange(n, "account", "seq")
-               .sortWithinPartitions("account", "seq")
-               .persist(StorageLevel.MEMORY_AND_DISK))
-    fixed = ordered.checkpoint(eager=True)
-    ordered.unpersist()
+    ranged = (candidates.repartitionByRange(partitions, "account", "seq") if partitions
+              else candidates.repartitionByRange("account", "seq"))
+    fixed = ranged.sortWithinPartitions("account", "seq").checkpoint(eager=True)
     candidates.unpersist()
     return fixed
 

@@ -57,16 +57,18 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
-_SHIPPED_KEY = "ledgerflow.python.shipped"
+_SHIPPED_APPS: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
     """Make ``ledgerflow`` importable in Python workers that run its pandas functions.
 
     Where the package is installed on every executor this is not needed; otherwise
-    the package folder is zipped once per session and added with ``addPyFile``.
+    the package folder is zipped once per Spark application and added with
+    ``addPyFile``.
     """
-    if spark.conf.get(_SHIPPED_KEY, "false") == "true":
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED_APPS:
         return
     import zipfile
 
@@ -78,8 +80,8 @@ def ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(archive, "w") as zf:
         for folder, _, files in os.walk(package_dir):
             for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
+                if name.endswith(".py"):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     spark.sparkContext.addPyFile(archive)
-    spark.conf.set(_SHIPPED_KEY, "true")
+    _SHIPPED_APPS.add(app)
