@@ -68,7 +68,12 @@ def _start(df: DataFrame, name: str, checkpoint: str, batch: Callable[[DataFrame
 
 
 def _persisted(batch: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
-    """Run a batch function over a persisted micro-batch that feeds several outputs."""
+    """Run a batch function over a persisted micro-batch that is read more than once.
+
+    Publishing numbers the rows (one small job) before writing them; without the
+    cache each read would run the micro-batch's plan, stateful steps included,
+    again.
+    """
     def run(df: DataFrame, batch_id: int) -> None:
         df.persist()
         try:
@@ -131,8 +136,8 @@ def start_travel(spark: SparkSession, card_feed: str, topics: Topics, checkpoint
     def batch(df: DataFrame, batch_id: int) -> None:
         publish.append_to_topic(publish.fraud_messages(df), topics.frauds, batch_id, TRAVEL_WRITER)
 
-    return _start(alerts.select("policy", "source_events"), "travel", checkpoint, batch, available_now,
-                  interval)
+    return _start(alerts.select("policy", "source_events"), "travel", checkpoint, _persisted(batch),
+                  available_now, interval)
 
 
 def run_processing(spark: SparkSession, card_feed: str, tagged_feed: str, statement_feed: str,
