@@ -146,19 +146,28 @@ def prior_max_by_key(df: DataFrame, key: str, order: str, value: str, chunk: int
     """Adds ``prior_max``: the largest ``value`` among earlier rows (by ``order``) of the same key.
 
     A chunked prefix scan: rows are cut into chunks of ``chunk`` consecutive
-    ``order`` values; the per-chunk maxima (one row per key and chunk) are scanned
-    per key, and each chunk is scanned on its own. No window holds more than
-    ``chunk`` data rows, however many rows one key has.
+    ``order`` values and partitioned by ``(key, chunk)``, so no window holds more
+    than ``chunk`` rows however many rows one key has. One window pass gives each
+    row the maximum of the earlier rows in its chunk and its chunk's maximum; the
+    pass is checkpointed (a narrow table), so the input is read and decoded once
+    although two branches use it. The chunk maxima (one row per key and chunk)
+    are scanned per key and joined back.
     """
+    from ledgerflow.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
     chunked = df.withColumn("_chunk", F.floor(F.col(order) / chunk))
-    chunk_max = chunked.groupBy(key, "_chunk").agg(F.max(value).alias("_chunk_max"))
+    in_chunk = Window.partitionBy(key, "_chunk")
+    scanned = chunked.withColumns({
+        "_within": F.max(value).over(in_chunk.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)),
+        "_chunk_max": F.max(value).over(in_chunk),
+    }).checkpoint(eager=True)
+    chunk_max = scanned.groupBy(key, "_chunk").agg(F.max("_chunk_max").alias("_chunk_max"))
     earlier_chunks = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     carried = chunk_max.select(key, "_chunk", F.max("_chunk_max").over(earlier_chunks).alias("_carry"))
-    within = Window.partitionBy(key, "_chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    scanned = chunked.withColumn("_within", F.max(value).over(within))
     return (scanned.join(carried, [key, "_chunk"], "left")
             .withColumn("prior_max", F.greatest("_carry", "_within"))
-            .drop("_chunk", "_carry", "_within"))
+            .drop("_chunk", "_carry", "_within", "_chunk_max"))
 
 
 def late_card_events(card: DataFrame) -> DataFrame:
