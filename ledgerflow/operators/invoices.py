@@ -74,16 +74,20 @@ def invoice_messages(posted: DataFrame) -> DataFrame:
     )
 
 
-def reconcile(monthly: DataFrame, lookups: DataFrame) -> DataFrame:
-    """Per month with spend or a posting date: card total, postings, posted total, unposted."""
-    posted = (lookups.groupBy(F.year("post_date").alias("year"), F.month("post_date").alias("month"))
-              .agg(F.count(F.lit(1)).alias("posting_dates"), F.sum("total").alias("posted_total")))
-    joined = monthly.join(posted, ["year", "month"], "full_outer")
+def reconcile(monthly: DataFrame, dates: DataFrame) -> DataFrame:
+    """Per month with spend or a posting date: card total, postings, posted total, unposted.
+
+    Every posting date carries the whole total of its own month, so a month's
+    posted total is its card total times the posting dates that fall in it; the
+    card totals are read once and meet the calendar's postings per month.
+    """
+    postings = (dates.groupBy(F.year("post_date").alias("year"), F.month("post_date").alias("month"))
+                .agg(F.count(F.lit(1)).alias("posting_dates")))
+    joined = monthly.join(postings, ["year", "month"], "full_outer")
     card_total = F.coalesce(F.col("total"), F.lit(0)).cast("long")
-    posted_total = F.coalesce(F.col("posted_total"), F.lit(0)).cast("long")
+    posting_count = F.coalesce(F.col("posting_dates"), F.lit(0)).cast("long")
     return joined.select(
-        "year", "month", card_total.alias("card_total"),
-        F.coalesce(F.col("posting_dates"), F.lit(0)).cast("long").alias("posting_dates"),
-        posted_total.alias("posted_total"), (card_total - posted_total).alias("unposted"),
+        "year", "month", card_total.alias("card_total"), posting_count.alias("posting_dates"),
+        (card_total * posting_count).alias("posted_total"),
+        (card_total - card_total * posting_count).alias("unposted"),
     )
-

@@ -34,8 +34,7 @@ def post_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def invoice_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    monthly = monthly_invoices(spark, data_dir)
-    return invoices.reconcile(monthly, invoices.lookup_invoices(invoices.posting_dates(spark), monthly))
+    return invoices.reconcile(monthly_invoices(spark, data_dir), invoices.posting_dates(spark))
 
 
 def monthly_invoice_posting_job(spark: SparkSession, data_dir: str) -> DataFrame:
