@@ -74,16 +74,21 @@ def card_ledger_errors(card: DataFrame) -> DataFrame:
     return card_feed_errors(card).where(F.col("step") != F.lit("detect_impossible_travel"))
 
 
-def tagged_feed_errors(tagged: DataFrame) -> DataFrame:
-    """First-bank messages that cannot be normalized, with the first failing field."""
-    reason = _first_failure([
+def tagged_rejection_reason() -> Column:
+    """Why a decoded first-bank message is rejected, or null (valid or cancelled)."""
+    return F.when(F.col("malformed"), F.lit(MALFORMED)).otherwise(_first_failure([
         (F.col("strikethrough").isNull(), "missing:strikethrough"),
         (F.col("strikethrough"), None),
         (F.col("amount_text").isNull(), "missing:amount"),
         (F.col("amount_invalid"), "invalid:amount"),
         (F.col("tags").isNull(), "missing:tags"),
         (F.col("postDate").isNull(), "missing:postDate"),
-    ])
+    ]))
+
+
+def tagged_feed_errors(tagged: DataFrame) -> DataFrame:
+    """First-bank messages that cannot be normalized, with the first failing field."""
+    reason = tagged_rejection_reason()
     errors = [
         F.when(F.col("malformed"), _error("scan_tagged_feed", F.lit(MALFORMED), F.lit(None))),
         F.when(~F.col("malformed") & reason.isNotNull(),
@@ -92,17 +97,22 @@ def tagged_feed_errors(tagged: DataFrame) -> DataFrame:
     return _explode_errors(tagged, errors)
 
 
-def statement_feed_errors(statement: DataFrame) -> DataFrame:
-    """Second-bank messages that cannot be normalized, with the first failing field."""
+def statement_rejection_reason() -> Column:
+    """Why a decoded second-bank line is rejected, or null (valid, balance line or header)."""
     label = (F.col("saldoDia") == F.lit(True)) | F.col("labelMes").isNotNull() | F.col("descricaoMesAno").isNotNull()
-    reason = _first_failure([
+    return F.when(F.col("malformed"), F.lit(MALFORMED)).otherwise(_first_failure([
         (F.col("saldoDia").isNull(), "missing:saldoDia"),
         (label, None),
         (F.col("valorLancamento").isNull(), "missing:valorLancamento"),
         (~statement_amount_valid(), "invalid:valorLancamento"),
         (F.col("ePositivo").isNull(), "missing:ePositivo"),
         (F.col("dataLancamento").isNull(), "missing:dataLancamento"),
-    ])
+    ]))
+
+
+def statement_feed_errors(statement: DataFrame) -> DataFrame:
+    """Second-bank messages that cannot be normalized, with the first failing field."""
+    reason = statement_rejection_reason()
     errors = [
         F.when(F.col("malformed"), _error("scan_statement_feed", F.lit(MALFORMED), F.lit(None))),
         F.when(~F.col("malformed") & reason.isNotNull(),

@@ -148,28 +148,32 @@ def raw_feed_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_conservation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per raw feed: received = normalized + filtered + rejected, in one pass per feed."""
+    """Per raw feed: received, normalized, filtered on purpose and rejected, each counted on its own.
+
+    Each count comes from its own rule (the normalizer's validity, the filters,
+    the error router's reasons), so ``received = normalized + filtered + rejected``
+    is a check, not a definition. One pass per feed.
+    """
     card = card_feed(spark, data_dir)
     card_counts = card.agg(
         F.count(F.lit(1)).alias("received"),
         F.count(F.when(normalize.card_ledger_valid(), True)).alias("normalized"),
         F.lit(0).cast("long").alias("filtered"),
-        F.count(F.when(~normalize.card_ledger_valid(), True)).alias("rejected"),
+        F.count(F.when(F.col("malformed") | F.col("amount").isNull(), True)).alias("rejected"),
     ).select(F.lit("card_feed").alias("feed"), "*")
     tagged = tagged_feed(spark, data_dir)
-    tagged_filtered = ~F.col("malformed") & (F.col("strikethrough") == F.lit(True))
     tagged_counts = tagged.agg(
         F.count(F.lit(1)).alias("received"),
         F.count(F.when(normalize.tagged_ledger_valid(), True)).alias("normalized"),
-        F.count(F.when(tagged_filtered, True)).alias("filtered"),
-    ).select(F.lit("tagged_feed").alias("feed"), "received", "normalized", "filtered",
-             (F.col("received") - F.col("normalized") - F.col("filtered")).alias("rejected"))
+        F.count(F.when(~F.col("malformed") & (F.col("strikethrough") == F.lit(True)), True)).alias("filtered"),
+        F.count(errors.tagged_rejection_reason()).alias("rejected"),
+    ).select(F.lit("tagged_feed").alias("feed"), "*")
     statement = statement_feed(spark, data_dir)
     statement_filtered = ~F.col("malformed") & F.col("saldoDia").isNotNull() & normalize.is_statement_label()
     statement_counts = statement.agg(
         F.count(F.lit(1)).alias("received"),
         F.count(F.when(normalize.statement_ledger_valid(), True)).alias("normalized"),
         F.count(F.when(statement_filtered, True)).alias("filtered"),
-    ).select(F.lit("statement_feed").alias("feed"), "received", "normalized", "filtered",
-             (F.col("received") - F.col("normalized") - F.col("filtered")).alias("rejected"))
+        F.count(errors.statement_rejection_reason()).alias("rejected"),
+    ).select(F.lit("statement_feed").alias("feed"), "*")
     return card_counts.unionByName(tagged_counts).unionByName(statement_counts)
