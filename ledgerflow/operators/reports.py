@@ -223,3 +223,24 @@ def statement_balance_check(statement: DataFrame, account_entries: DataFrame, ba
                       (F.col("reported_balance") - F.col("ledger_balance")).cast("long").alias("difference")))
     previous = Window.orderBy("balance_date")
     return checks.withColumn("drift", (F.col("difference") - F.lag("difference").over(previous)).cast("long"))
+
+
+def repeated_card_messages(card: DataFrame) -> DataFrame:
+    """Per account: card messages delivered more than once and the longest delay between copies.
+
+    Copies are grouped by a SHA-256 digest of the payload bytes (map-side
+    combined, so a very frequent payload folds before the shuffle). A group with
+    n copies counts n - 1 repeats; its delay is the time from the first to the
+    last publication. Malformed messages and messages without an account are not
+    attributed to an account and are left out.
+    """
+    digest = F.unhex(F.sha2(F.col("payload"), 256))
+    copies = (card.where(~F.col("malformed") & F.col("account").isNotNull())
+              .groupBy(F.col("account"), digest.alias("digest"))
+              .agg(F.count(F.lit(1)).alias("copies"),
+                   (F.unix_micros(F.max("published_at")) - F.unix_micros(F.min("published_at"))).alias("spread_us"))
+              .where(F.col("copies") > 1))
+    return copies.groupBy("account").agg(
+        (F.sum("copies") - F.count(F.lit(1))).cast("long").alias("repeats"),
+        F.max(F.floor(F.col("spread_us") / 1_000_000)).cast("long").alias("max_delay_s"),
+    )

@@ -160,3 +160,11 @@ def speed_quantiles(measured: DataFrame, quantiles=SPEED_QUANTILES, accuracy: in
     pairs = F.array(*[F.struct(F.lit(float(q)).alias("q"), F.col("v")[i].alias("speed_kmh"))
                       for i, q in enumerate(quantiles)])
     return approx.select(F.inline(pairs))
+
+
+def alerts_by_month(measured: DataFrame, max_kmh: float = MAX_KMH) -> DataFrame:
+    """Alerts, alerting accounts and the fastest implied speed per UTC month of the alerting purchase."""
+    return (alerts(measured, max_kmh)
+            .groupBy(F.year("time").alias("year"), F.month("time").alias("month"))
+            .agg(F.count(F.lit(1)).alias("alerts"), F.count_distinct("account").alias("accounts"),
+                 F.max("speed_kmh").alias("max_speed_kmh")))

@@ -93,6 +93,10 @@ def statement_balance_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.statement_balance_check(feeds.statement_feed(spark, data_dir), account_entries(spark, data_dir))
 
 
+def repeated_card_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.repeated_card_messages(feeds.card_feed(spark, data_dir))
+
+
 def error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     errors = feeds.error_topic(spark, data_dir)
     return reports.error_summary(errors.where(~errors.malformed))

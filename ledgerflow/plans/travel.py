@@ -52,3 +52,7 @@ def alerts_per_account(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_travel_speed_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return travel.speed_quantiles(travel.measure_travel(legs(spark, data_dir)))
+
+
+def travel_alerts_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return travel.alerts_by_month(travel.measure_travel(legs(spark, data_dir)))

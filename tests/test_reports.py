@@ -195,3 +195,30 @@ def test_statement_balance_check_brute_force(spark, sf001):
         previous = difference
     got = [tuple(r) for r in ledgers.statement_balance_check(spark, sf001).orderBy("balance_date").collect()]
     assert got == expected
+
+
+def test_travel_alerts_by_month(spark, sf001):
+    rows = travel.impossible_travel_details(spark, sf001).collect()
+    agg = defaultdict(list)
+    for r in rows:
+        agg[(r.time.year, r.time.month)].append(r)
+    expected = {(y, m, len(v), len({r.account for r in v}), round(max(r.speed_kmh for r in v), 6))
+                for (y, m), v in agg.items()}
+    got = {(r.year, r.month, r.alerts, r.accounts, round(r.max_speed_kmh, 6))
+           for r in travel.travel_alerts_by_month(spark, sf001).collect()}
+    assert got == expected
+
+
+def test_repeated_card_messages(spark, sf001):
+    card = feeds.card_feed(spark, sf001).where("NOT malformed AND account IS NOT NULL").collect()
+    groups = defaultdict(list)
+    for r in card:
+        groups[(r.account, r.payload)].append(r.published_at)
+    per_account = defaultdict(lambda: [0, 0])
+    for (account, _), times in groups.items():
+        if len(times) > 1:
+            per_account[account][0] += len(times) - 1
+            spread = (max(times) - min(times)) / dt.timedelta(seconds=1)
+            per_account[account][1] = max(per_account[account][1], math.floor(spread))
+    expected = {(a, v[0], v[1]) for a, v in per_account.items()}
+    assert {tuple(r) for r in ledgers.repeated_card_messages(spark, sf001).collect()} == expected
