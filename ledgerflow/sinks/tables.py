@@ -73,3 +73,19 @@ def register_tables(spark: SparkSession, target: str) -> dict[str, DataFrame]:
         df.createOrReplaceTempView(table)
         views[table] = df
     return views
+
+
+def store_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None,
+               batch_size: int = 1000, at: dt.datetime | None = None) -> None:
+    """Append rows to a table in a SQL database through JDBC, stamped with ``created_at``.
+
+    Rows are sent in batches of ``batch_size`` per task. JDBC appends are
+    at-least-once: a retried task can insert its rows again, so the Parquet
+    tables above are the exactly-once store. ``frauds.source_events`` needs a
+    database with array columns. Needs the database's JDBC driver on the
+    classpath.
+    """
+    columns = [f.name for f in TABLES[table].fields if f.name != "created_at"]
+    rows = stamp_created_at(df.select(*columns), at)
+    options = {"batchsize": str(batch_size), **(properties or {})}
+    rows.write.mode("append").jdbc(url, table, properties=options)
