@@ -526,3 +526,17 @@ FROM speeds WHERE speed_kmh > 600"""
 
 SPEED_HISTOGRAM = f"""WITH RECURSIVE {_TRAVEL_WALK}
 SELECT CAST(floor(speed_kmh / 100) * 100 AS BIGINT) AS bucket_kmh, count(*) AS legs FROM speeds GROUP BY 1"""
+
+ALERTS_BY_MONTH = f"""WITH RECURSIVE {_TRAVEL_WALK}
+SELECT CAST(year(time) AS INTEGER) AS year, CAST(month(time) AS INTEGER) AS month, count(*) AS alerts,
+       count(DISTINCT account) AS accounts, max(speed_kmh) AS max_speed_kmh
+FROM speeds WHERE speed_kmh > 600 GROUP BY 1, 2"""
+
+REPEATED_CARD_MESSAGES_BY_ACCOUNT = f"""WITH {CARD_DECODED},
+copies AS (
+    SELECT account, payload, count(*) AS n,
+           epoch_us(max(timezone('UTC', published_at))) - epoch_us(min(timezone('UTC', published_at))) AS spread_us
+    FROM card WHERE NOT malformed AND account IS NOT NULL GROUP BY account, payload HAVING count(*) > 1
+)
+SELECT account, CAST(sum(n - 1) AS BIGINT) AS repeats, CAST(max(floor(spread_us / 1000000)) AS BIGINT) AS max_delay_s
+FROM copies GROUP BY account"""

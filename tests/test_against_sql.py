@@ -45,6 +45,8 @@ CASES = [
     (travel.detect_impossible_travel_compat, oracle_sql.WHOLE_UNIT_ALERTS),
     (travel.impossible_travel_details, oracle_sql.ALERT_DETAILS),
     (travel.travel_speed_histogram, oracle_sql.SPEED_HISTOGRAM),
+    (travel.travel_alerts_by_month, oracle_sql.ALERTS_BY_MONTH),
+    (ledgers.repeated_card_messages, oracle_sql.REPEATED_CARD_MESSAGES_BY_ACCOUNT),
 ]
 
 
