@@ -142,3 +142,11 @@ def test_stream_alerts_with_one_file_per_batch(spark, sf001):
     assert len(query.recentProgress) >= 7
     streamed = decode.scan_fraud_topic(read_topic(spark, topics.frauds)).select("policy", "source_events")
     assert rows(streamed) == rows(travel.detect_impossible_travel(feeds.card_feed(spark, sf001)))
+
+
+def test_stream_jobs_equal_batch_on_odd_tables(spark, odd):
+    assert rows(streams.impossible_travel_job(spark, odd)) == rows(
+        travel.detect_impossible_travel(feeds.card_feed(spark, odd)))
+    assert rows(streams.card_ledger_job(spark, odd)) == rows(feeds.normalize_card_feed(spark, odd))
+    assert rows(streams.account_ledger_job(spark, odd)) == rows(feeds.merge_account_ledgers(spark, odd))
+    assert rows(streams.stream_monthly_invoices(spark, odd)) == rows(ledgers.monthly_invoices(spark, odd))
