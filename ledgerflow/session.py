@@ -23,6 +23,14 @@ SESSION_DEFAULTS = {
 }
 
 
+# For streams with many accounts: keep the travel anchors in RocksDB instead of
+# executor memory. Set before the first run of a checkpoint; it cannot change later.
+LARGE_STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "ledgerflow", **conf: str) -> SparkSession:
     """Return a session with UTC time and adaptive execution switched on."""
     builder = SparkSession.builder.appName(app_name)
