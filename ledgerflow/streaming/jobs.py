@@ -83,47 +83,74 @@ def _persisted(batch: Callable[[DataFrame, int], None]) -> Callable[[DataFrame,
     return run
 
 
+def _spread(df: DataFrame) -> DataFrame:
+    """A micro-batch with fewer partitions than the cluster has cores is spread over all of them."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
+def _spreading(batch: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """Spread each raw micro-batch over the cores before ``batch`` reads it."""
+    def run(raw: DataFrame, batch_id: int) -> None:
+        batch(_spread(raw), batch_id)
+    return run
+
+
+def _decoding(decoder: Callable[[DataFrame], DataFrame],
+              batch: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """Decode each raw micro-batch once (spread over the cores first) and keep it while ``batch`` runs."""
+    def run(raw: DataFrame, batch_id: int) -> None:
+        decoded = decoder(_spread(raw)).persist()
+        try:
+            batch(decoded, batch_id)
+        finally:
+            decoded.unpersist()
+    return run
+
+
 # -- processing: raw feeds to processed topics ----------------------------
 
 def start_card_ledger(spark: SparkSession, card_feed: str, topics: Topics, checkpoint: str,
                       available_now: bool = True, interval: str = "10 seconds",
                       max_files: int | None = None) -> StreamingQuery:
     """Card feed to card ledger messages; every card rejection (both branches) to the error topic."""
-    card = decode.scan_card_feed(stream_topic(spark, card_feed, max_files))
+    raw = stream_topic(spark, card_feed, max_files)
 
-    def batch(df: DataFrame, batch_id: int) -> None:
-        publish.append_to_topic(publish.card_entry_messages(normalize.normalize_card(df)),
+    def batch(card: DataFrame, batch_id: int) -> None:
+        publish.append_to_topic(publish.card_entry_messages(normalize.normalize_card(card)),
                                 topics.card_entries, batch_id, CARD_WRITER)
-        publish.append_to_topic(publish.error_messages(errors.card_feed_errors(df)),
+        publish.append_to_topic(publish.error_messages(errors.card_feed_errors(card)),
                                 topics.errors, batch_id, CARD_WRITER)
 
-    return _start(card, "card_ledger", checkpoint, _persisted(batch), available_now, interval)
+    return _start(raw, "card_ledger", checkpoint, _decoding(decode.scan_card_feed, batch), available_now, interval)
 
 
 def start_account_ledger(spark: SparkSession, tagged_feed: str, statement_feed: str, topics: Topics,
                          checkpoint: str, available_now: bool = True, interval: str = "10 seconds",
                          max_files: int | None = None) -> StreamingQuery:
-    """Both banks' feeds to one account ledger topic; rejections to the error topic."""
-    tagged = decode.scan_tagged_feed(stream_topic(spark, tagged_feed, max_files))
-    statement = decode.scan_statement_feed(stream_topic(spark, statement_feed, max_files))
-    ledger = normalize.merge_account_entries(normalize.normalize_tagged(tagged),
-                                             normalize.normalize_statement(statement))
-    entries = ledger.select(F.lit("entry").alias("kind"), F.struct(*ledger.columns).alias("entry"),
-                            F.lit(None).cast("struct<seq:long,timestamp:timestamp,step:string,"
-                                             "description:string,metadata:string>").alias("error"))
-    rejected = errors.tagged_feed_errors(tagged).unionByName(errors.statement_feed_errors(statement))
-    rejections = rejected.select(F.lit("error").alias("kind"),
-                                 F.lit(None).cast(ledger.schema.simpleString()).alias("entry"),
-                                 F.struct(*rejected.columns).alias("error"))
+    """Both banks' feeds to one account ledger topic; rejections to the error topic.
 
-    def batch(df: DataFrame, batch_id: int) -> None:
-        publish.append_to_topic(publish.account_entry_messages(df.where("kind = 'entry'").select("entry.*")),
-                                topics.account_entries, batch_id, ACCOUNT_WRITER)
-        publish.append_to_topic(publish.error_messages(df.where("kind = 'error'").select("error.*")),
-                                topics.errors, batch_id, ACCOUNT_WRITER)
+    The two raw streams run as one query; each micro-batch is split by feed,
+    decoded once per feed, and both ledgers go out as one batch of messages.
+    """
+    raw = (stream_topic(spark, tagged_feed, max_files).withColumn("feed", F.lit("tagged"))
+           .unionByName(stream_topic(spark, statement_feed, max_files).withColumn("feed", F.lit("statement"))))
 
-    return _start(entries.unionByName(rejections), "account_ledger", checkpoint, _persisted(batch),
-                  available_now, interval)
+    def batch(both: DataFrame, batch_id: int) -> None:
+        tagged = decode.scan_tagged_feed(both.where(F.col("feed") == "tagged")).persist()
+        statement = decode.scan_statement_feed(both.where(F.col("feed") == "statement")).persist()
+        try:
+            ledger = normalize.merge_account_entries(normalize.normalize_tagged(tagged),
+                                                     normalize.normalize_statement(statement))
+            publish.append_to_topic(publish.account_entry_messages(ledger), topics.account_entries, batch_id,
+                                    ACCOUNT_WRITER)
+            rejected = errors.tagged_feed_errors(tagged).unionByName(errors.statement_feed_errors(statement))
+            publish.append_to_topic(publish.error_messages(rejected), topics.errors, batch_id, ACCOUNT_WRITER)
+        finally:
+            tagged.unpersist()
+            statement.unpersist()
+
+    return _start(raw, "account_ledger", checkpoint, _spreading(batch), available_now, interval)
 
 
 def start_travel(spark: SparkSession, card_feed: str, topics: Topics, checkpoint: str,
@@ -189,7 +216,7 @@ def start_store(spark: SparkSession, table: str, topic: str, target: str, reject
     its own output.
     """
     decoder, _, strict_time = STORAGE[table]
-    decoded = decoder(stream_topic(spark, topic, max_files))
+    raw = stream_topic(spark, topic, max_files)
 
     def batch(df: DataFrame, batch_id: int) -> None:
         rows, rejected = _stored(df, strict_time)
@@ -202,7 +229,7 @@ def start_store(spark: SparkSession, table: str, topic: str, target: str, reject
         if on_batch is not None:
             on_batch(batch_id)
 
-    return _start(decoded, f"store_{table}", checkpoint, _persisted(batch), available_now, interval)
+    return _start(raw, f"store_{table}", checkpoint, _decoding(decoder, batch), available_now, interval)
 
 
 def run_storage(spark: SparkSession, topics: Topics, target: str, rejected_topic: str, checkpoint: str,
