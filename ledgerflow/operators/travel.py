@@ -39,7 +39,10 @@ def travel_candidates(card: DataFrame) -> DataFrame:
             .select("account", "seq", F.unix_micros("time").alias("t_us"), "lat", "lon", "title", "description"))
 
 
-def _scan_partitions(card: DataFrame, partitions: int | None) -> DataFrame:
+ORDERS = {"seq": ["seq"], "time": ["t_us", "seq"]}
+
+
+def _scan_partitions(card: DataFrame, partitions: int | None, order_by: str = "seq") -> DataFrame:
     """Candidates range-partitioned and sorted by (account, seq), checkpointed in the shared folder.
 
     Without an explicit ``partitions`` the number of ranges is left to adaptive
@@ -53,21 +56,26 @@ def _scan_partitions(card: DataFrame, partitions: int | None) -> DataFrame:
     checkpoint_root(spark)
     ship_package(spark)
     candidates = travel_candidates(card).persist(StorageLevel.MEMORY_AND_DISK)
-    ranged = (candidates.repartitionByRange(partitions, "account", "seq") if partitions
-              else candidates.repartitionByRange("account", "seq"))
-    fixed = ranged.sortWithinPartitions("account", "seq").checkpoint(eager=True)
+    keys = ["account", *ORDERS[order_by]]
+    ranged = (candidates.repartitionByRange(partitions, *keys) if partitions
+              else candidates.repartitionByRange(*keys))
+    fixed = ranged.sortWithinPartitions(*keys).checkpoint(eager=True)
     candidates.unpersist()
     return fixed
 
 
-def pair_with_anchor(card: DataFrame, partitions: int | None = None) -> DataFrame:
+def pair_with_anchor(card: DataFrame, partitions: int | None = None, order_by: str = "seq") -> DataFrame:
     """One row per leg: the current purchase and its account's anchor (batch).
 
-    ``card`` is a decoded card feed. The candidates are range-partitioned by
-    ``(account, seq)`` so that a busy account spreads over many tasks, then
-    scanned in two passes whose boundary summaries hold a few rows per partition.
+    ``card`` is a decoded card feed. Purchases are taken in arrival order
+    (``order_by="seq"``, as a stream sees them) or in event-time order
+    (``"time"``, ties by seq). The candidates are range-partitioned by account
+    and that order so that a busy account spreads over many tasks, then scanned
+    in two passes whose boundary summaries hold a few rows per partition.
     """
-    ordered = _scan_partitions(card, partitions)
+    if order_by not in ORDERS:
+        raise ValueError(f"order_by must be one of {sorted(ORDERS)}")
+    ordered = _scan_partitions(card, partitions, order_by)
 
     def summarize(batches):
         yield from anchor_scan.summarize_partition(batches, TaskContext.get().partitionId())

@@ -140,3 +140,13 @@ def test_head_summary_transfers_any_incoming_anchor(events, in_half, in_place):
     assert _transfer(heads, incoming) == expected
     _, fresh = anchor_scan.run(rows)
     assert heads[0][2] == fresh
+
+
+def test_event_time_order(spark):
+    # Made-up purchases arriving out of time order. By arrival: CGH@7200, FOR@0, CGH@3600 gives two legs.
+    # By event time: FOR@0, CGH@3600 (a leg), CGH@7200 (same place as its anchor, skipped).
+    card = scan_card_feed(topic(spark, [purchase("CGH", 7200), purchase("FOR", 0), purchase("CGH", 3600)]))
+    by_arrival = travel.pair_with_anchor(card).select("seq", "anchor_seq").collect()
+    by_time = travel.pair_with_anchor(card, order_by="time").select("seq", "anchor_seq").collect()
+    assert sorted(tuple(r) for r in by_arrival) == [(1, 0), (2, 1)]
+    assert sorted(tuple(r) for r in by_time) == [(2, 1)]
