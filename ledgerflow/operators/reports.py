@@ -244,3 +244,45 @@ def repeated_card_messages(card: DataFrame) -> DataFrame:
         (F.sum("copies") - F.count(F.lit(1))).cast("long").alias("repeats"),
         F.max(F.floor(F.col("spread_us") / 1_000_000)).cast("long").alias("max_delay_s"),
     )
+
+
+def card_refunds_by_merchant(card: DataFrame) -> DataFrame:
+    """Refunds per month and merchant, and how many follow an earlier purchase there by the same account.
+
+    Input: decoded card purchases that are not malformed and have an amount, a
+    time and a description; the merchant is the description in NFC without outer
+    white space. A refund is a negative amount. One row per UTC month and
+    merchant with at least one refund: ``refunds`` and ``refunded`` (cents,
+    positive), ``matched_refunds`` (refunds whose account bought at that merchant
+    earlier in seq order), and the month's ``purchases`` and ``spend`` there.
+
+    Purchases are reduced in the JVM to one row per month and description, and
+    to the first purchase per account and description, before the Python
+    normalization; refunds are few and normalized directly.
+    """
+    rows = card.where(~F.col("malformed") & F.col("amount").isNotNull() & F.col("time").isNotNull()
+                      & F.col("description").isNotNull())
+    purchases = rows.where(F.col("amount") > 0)
+    refunds = (rows.where(F.col("amount") < 0)
+               .select(*_month_cols("time"), "account", "seq", nfc_trim(F.col("description")).alias("merchant"),
+                       (-F.col("amount")).alias("refunded")))
+    first_purchase = (purchases.where(F.col("account").isNotNull())
+                      .groupBy("account", "description").agg(F.min("seq").alias("first_seq"))
+                      .select("account", nfc_trim(F.col("description")).alias("merchant"), "first_seq")
+                      .groupBy("account", "merchant").agg(F.min("first_seq").alias("first_seq")))
+    matched = (refunds.join(first_purchase, ["account", "merchant"], "left")
+               .withColumn("matched", F.col("first_seq") < F.col("seq")))
+    refund_stats = matched.groupBy("year", "month", "merchant").agg(
+        F.count(F.lit(1)).alias("refunds"),
+        F.sum("refunded").cast("long").alias("refunded"),
+        F.count(F.when(F.col("matched"), True)).alias("matched_refunds"),
+    )
+    spend = (purchases.groupBy(*_month_cols("time"), F.col("description"))
+             .agg(F.count(F.lit(1)).alias("purchases"), F.sum("amount").alias("spend"))
+             .select("year", "month", nfc_trim(F.col("description")).alias("merchant"), "purchases", "spend")
+             .groupBy("year", "month", "merchant")
+             .agg(F.sum("purchases").cast("long").alias("purchases"), F.sum("spend").cast("long").alias("spend")))
+    return (refund_stats.join(spend, ["year", "month", "merchant"], "left")
+            .select("year", "month", "merchant", "refunds", "refunded", "matched_refunds",
+                    F.coalesce("purchases", F.lit(0)).cast("long").alias("purchases"),
+                    F.coalesce("spend", F.lit(0)).cast("long").alias("spend")))

@@ -97,6 +97,10 @@ def repeated_card_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.repeated_card_messages(feeds.card_feed(spark, data_dir))
 
 
+def card_refunds_by_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.card_refunds_by_merchant(feeds.card_feed(spark, data_dir))
+
+
 def error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     errors = feeds.error_topic(spark, data_dir)
     return reports.error_summary(errors.where(~errors.malformed))

@@ -222,3 +222,26 @@ def test_repeated_card_messages(spark, sf001):
             per_account[account][1] = max(per_account[account][1], math.floor(spread))
     expected = {(a, v[0], v[1]) for a, v in per_account.items()}
     assert {tuple(r) for r in ledgers.repeated_card_messages(spark, sf001).collect()} == expected
+
+
+def test_card_refunds_by_merchant(spark, sf001):
+    card = feeds.card_feed(spark, sf001).where(
+        "NOT malformed AND amount IS NOT NULL AND time IS NOT NULL AND description IS NOT NULL").collect()
+    name = {r.seq: unicodedata.normalize("NFC", r.description).strip() for r in card}
+    first = {}
+    for r in card:
+        if r.amount > 0 and r.account is not None:
+            key = (r.account, name[r.seq])
+            first[key] = min(first.get(key, r.seq), r.seq)
+    refunds, spend = defaultdict(lambda: [0, 0, 0]), defaultdict(lambda: [0, 0])
+    for r in card:
+        key = (r.time.year, r.time.month, name[r.seq])
+        if r.amount < 0:
+            refunds[key][0] += 1
+            refunds[key][1] += -r.amount
+            refunds[key][2] += int(first.get((r.account, name[r.seq]), r.seq) < r.seq)
+        elif r.amount > 0:
+            spend[key][0] += 1
+            spend[key][1] += r.amount
+    expected = {k + tuple(v) + tuple(spend.get(k, [0, 0])) for k, v in refunds.items()}
+    assert {tuple(r) for r in ledgers.card_refunds_by_merchant(spark, sf001).collect()} == expected
