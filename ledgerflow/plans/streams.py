@@ -19,6 +19,11 @@ from ledgerflow.sources.topics import PROCESSED_TOPICS, read_topic, topic_path
 from ledgerflow.streaming import jobs
 
 
+def _cores(spark: SparkSession) -> int:
+    """State partitions for a new checkpoint: one per core of the cluster."""
+    return spark.sparkContext.defaultParallelism
+
+
 def _feeds(data_dir: str) -> dict[str, str]:
     return {name: topic_path(data_dir, name) for name in ("card_feed", "tagged_feed", "statement_feed")}
 
@@ -61,7 +66,8 @@ def impossible_travel_job(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_utc(spark)
     work = work_dir(spark, "impossible_travel_job")
     topics = jobs.Topics(os.path.join(work, "topics"))
-    query = jobs.start_travel(spark, topic_path(data_dir, "card_feed"), topics, os.path.join(work, "checkpoints"))
+    query = jobs.start_travel(spark, topic_path(data_dir, "card_feed"), topics, os.path.join(work, "checkpoints"),
+                              state_partitions=_cores(spark))
     jobs.await_all([query])
     return _frauds(spark, topics)
 
@@ -72,7 +78,7 @@ def run_processing_job(spark: SparkSession, data_dir: str, work: str) -> jobs.To
     feeds = _feeds(data_dir)
     topics = jobs.Topics(os.path.join(work, "topics"))
     jobs.await_all(jobs.run_processing(spark, feeds["card_feed"], feeds["tagged_feed"], feeds["statement_feed"],
-                                       topics, os.path.join(work, "checkpoints")))
+                                       topics, os.path.join(work, "checkpoints"), state_partitions=_cores(spark)))
     return topics
 
 
@@ -141,6 +147,6 @@ def stream_monthly_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_utc(spark)
     work = work_dir(spark, "stream_monthly_invoices")
     query = jobs.start_monthly_invoices(spark, topic_path(data_dir, "card_feed"), work,
-                                        os.path.join(work, "checkpoints"))
+                                        os.path.join(work, "checkpoints"), state_partitions=_cores(spark))
     jobs.await_all([query])
     return spark.read.parquet(os.path.join(work, "monthly_invoices"))

@@ -60,11 +60,26 @@ class Topics:
 
 
 def _start(df: DataFrame, name: str, checkpoint: str, batch: Callable[[DataFrame, int], None],
-           available_now: bool, interval: str, output_mode: str = "append") -> StreamingQuery:
+           available_now: bool, interval: str, output_mode: str = "append",
+           state_partitions: int | None = None) -> StreamingQuery:
+    """Start a foreachBatch query; ``state_partitions`` sets its state partitions on a new checkpoint.
+
+    Spark fixes a stateful query's partitions from ``spark.sql.shuffle.partitions``
+    when its checkpoint is created and keeps them on every restart, so the
+    setting only matters for the first start.
+    """
     writer = (df.writeStream.foreachBatch(batch).outputMode(output_mode)
               .option("checkpointLocation", os.path.join(checkpoint, name)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-    return writer.start()
+    if state_partitions is None:
+        return writer.start()
+    conf = df.sparkSession.conf
+    previous = conf.get("spark.sql.shuffle.partitions")
+    conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def _persisted(batch: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
@@ -155,7 +170,8 @@ def start_account_ledger(spark: SparkSession, tagged_feed: str, statement_feed:
 
 def start_travel(spark: SparkSession, card_feed: str, topics: Topics, checkpoint: str,
                  max_kmh: float = travel.MAX_KMH, compat: bool = False, available_now: bool = True,
-                 interval: str = "10 seconds", max_files: int | None = None) -> StreamingQuery:
+                 interval: str = "10 seconds", max_files: int | None = None,
+                 state_partitions: int | None = None) -> StreamingQuery:
     """In-person purchases to impossible-travel alerts, anchors kept in streaming state."""
     card = decode.scan_card_feed(stream_topic(spark, card_feed, max_files))
     alerts = travel.alerts(travel.measure_travel(stream_legs(card), compat=compat), max_kmh)
@@ -164,23 +180,25 @@ def start_travel(spark: SparkSession, card_feed: str, topics: Topics, checkpoint
         publish.append_to_topic(publish.fraud_messages(df), topics.frauds, batch_id, TRAVEL_WRITER)
 
     return _start(alerts.select("policy", "source_events"), "travel", checkpoint, _persisted(batch),
-                  available_now, interval)
+                  available_now, interval, state_partitions=state_partitions)
 
 
 def run_processing(spark: SparkSession, card_feed: str, tagged_feed: str, statement_feed: str,
                    topics: Topics, checkpoint: str, available_now: bool = True,
-                   interval: str = "10 seconds", max_files: int | None = None) -> list[StreamingQuery]:
+                   interval: str = "10 seconds", max_files: int | None = None,
+                   state_partitions: int | None = None) -> list[StreamingQuery]:
     """The processing job: three raw feeds to the card, account, fraud and error topics.
 
     ``max_files`` bounds the files read per micro-batch, and with it the rows of
-    one account that the travel state function holds at once.
+    one account that the travel state function holds at once; ``state_partitions``
+    sets how many partitions hold the anchors when the checkpoint is new.
     """
     return [
         start_card_ledger(spark, card_feed, topics, checkpoint, available_now, interval, max_files),
         start_account_ledger(spark, tagged_feed, statement_feed, topics, checkpoint, available_now, interval,
                              max_files),
         start_travel(spark, card_feed, topics, checkpoint, available_now=available_now, interval=interval,
-                     max_files=max_files),
+                     max_files=max_files, state_partitions=state_partitions),
     ]
 
 
@@ -245,7 +263,7 @@ def run_storage(spark: SparkSession, topics: Topics, target: str, rejected_topic
 
 def start_monthly_invoices(spark: SparkSession, card_feed: str, target: str, checkpoint: str,
                            available_now: bool = True, interval: str = "10 seconds",
-                           max_files: int | None = None) -> StreamingQuery:
+                           max_files: int | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Running monthly card totals; each batch rewrites the current totals (late rows included)."""
     card = decode.scan_card_feed(stream_topic(spark, card_feed, max_files))
     totals = invoices.monthly_invoices(normalize.normalize_card(card))
@@ -254,7 +272,8 @@ def start_monthly_invoices(spark: SparkSession, card_feed: str, target: str, che
     def batch(df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(path)
 
-    return _start(totals, "monthly_invoices", checkpoint, batch, available_now, interval, output_mode="complete")
+    return _start(totals, "monthly_invoices", checkpoint, batch, available_now, interval, output_mode="complete",
+                  state_partitions=state_partitions)
 
 
 def await_all(queries: list[StreamingQuery]) -> None:
