@@ -150,3 +150,19 @@ def test_stream_jobs_equal_batch_on_odd_tables(spark, odd):
     assert rows(streams.card_ledger_job(spark, odd)) == rows(feeds.normalize_card_feed(spark, odd))
     assert rows(streams.account_ledger_job(spark, odd)) == rows(feeds.merge_account_ledgers(spark, odd))
     assert rows(streams.stream_monthly_invoices(spark, odd)) == rows(ledgers.monthly_invoices(spark, odd))
+
+
+def test_monthly_totals_survive_restarts(spark, sf001):
+    # The card feed arrives in four seq-ordered files; the job restarts after each one.
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing = os.path.join(work, "landing")
+    source = read_topic(spark, topic_path(sf001, "card_feed"))
+    lo, hi = source.agg(F.min("seq"), F.max("seq")).first()
+    step = (hi - lo) // 4 + 1
+    for i in range(4):
+        chunk = source.where((F.col("seq") >= lo + i * step) & (F.col("seq") < lo + (i + 1) * step))
+        chunk.coalesce(1).write.parquet(os.path.join(landing, f"chunk={i}"))
+        jobs.await_all([jobs.start_monthly_invoices(spark, landing, work, os.path.join(work, "checkpoints"),
+                                                    state_partitions=4)])
+    totals = spark.read.parquet(os.path.join(work, "monthly_invoices"))
+    assert rows(totals) == rows(ledgers.monthly_invoices(spark, sf001))
