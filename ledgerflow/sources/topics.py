@@ -32,14 +32,19 @@ def read_topic(spark: SparkSession, path: str, spread: bool = True) -> DataFrame
     A topic is one Parquet file or a folder of batch sub-folders written by a
     publisher; both are read the same way. Decoding JSON is the expensive step
     after the scan, so with ``spread`` an input that has fewer splits than the
-    cluster has cores (a few files with large row groups) is spread over all of
-    them first; an input with enough splits is read as it is.
+    cluster has cores (a few files with large row groups) is spread first. It is
+    hash-partitioned by seq, and adaptive execution merges the partitions by
+    size, so a small topic stays in a few tasks; an input with enough splits is
+    read as it is.
     """
     topic = spark.read.schema(TOPIC).option("recursiveFileLookup", "true").parquet(path)
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if topic.rdd.getNumPartitions() < cores:
-            topic = topic.repartition(cores)
+    return spread_over_cores(topic) if spread else topic
+
+
+def spread_over_cores(topic: DataFrame) -> DataFrame:
+    """Repartition by seq when the topic has fewer partitions than the cluster has cores."""
+    if topic.rdd.getNumPartitions() < topic.sparkSession.sparkContext.defaultParallelism:
+        return topic.repartition(F.col("seq"))
     return topic
 
 

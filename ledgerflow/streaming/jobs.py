@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerflow.operators import errors, invoices, normalize, travel
 from ledgerflow.sinks import publish, tables
 from ledgerflow.sources import decode
-from ledgerflow.sources.topics import stream_topic
+from ledgerflow.sources.topics import spread_over_cores, stream_topic
 from ledgerflow.streaming.travel_state import stream_legs
 
 # Writer ids keep seq unique when two queries publish into the same topic.
@@ -98,16 +98,10 @@ def _persisted(batch: Callable[[DataFrame, int], None]) -> Callable[[DataFrame,
     return run
 
 
-def _spread(df: DataFrame) -> DataFrame:
-    """A micro-batch with fewer partitions than the cluster has cores is spread over all of them."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def _spreading(batch: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
     """Spread each raw micro-batch over the cores before ``batch`` reads it."""
     def run(raw: DataFrame, batch_id: int) -> None:
-        batch(_spread(raw), batch_id)
+        batch(spread_over_cores(raw), batch_id)
     return run
 
 
@@ -115,7 +109,7 @@ def _decoding(decoder: Callable[[DataFrame], DataFrame],
               batch: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
     """Decode each raw micro-batch once (spread over the cores first) and keep it while ``batch`` runs."""
     def run(raw: DataFrame, batch_id: int) -> None:
-        decoded = decoder(_spread(raw)).persist()
+        decoded = decoder(spread_over_cores(raw)).persist()
         try:
             batch(decoded, batch_id)
         finally:

@@ -16,7 +16,8 @@ def final_plan(df, capsys):
 def test_decode_parses_each_payload_once(spark, sf001, capsys):
     plan = final_plan(feeds.normalize_card_feed(spark, sf001), capsys)
     assert plan.count("from_json(") == 1
-    assert re.search(r"ReadSchema: struct<payload:string>", plan)
+    read = re.search(r"ReadSchema: struct<([^>]*)>", plan).group(1)
+    assert "payload" in read and "published_at" not in read
 
 
 def test_filters_stay_above_the_parse(spark, sf001, capsys):
