@@ -32,20 +32,31 @@ def read_topic(spark: SparkSession, path: str, spread: bool = True) -> DataFrame
     A topic is one Parquet file or a folder of batch sub-folders written by a
     publisher; both are read the same way. Decoding JSON is the expensive step
     after the scan, so with ``spread`` an input that has fewer splits than the
-    cluster has cores (a few files with large row groups) is spread first. It is
-    hash-partitioned by seq, and adaptive execution merges the partitions by
-    size, so a small topic stays in a few tasks; an input with enough splits is
-    read as it is.
+    cluster has cores (a few files with large row groups) is spread first; see
+    :func:`spread_over_cores`. An input with enough splits is read as it is.
     """
     topic = spark.read.schema(TOPIC).option("recursiveFileLookup", "true").parquet(path)
     return spread_over_cores(topic) if spread else topic
 
 
-def spread_over_cores(topic: DataFrame) -> DataFrame:
-    """Repartition by seq when the topic has fewer partitions than the cluster has cores."""
-    if topic.rdd.getNumPartitions() < topic.sparkSession.sparkContext.defaultParallelism:
-        return topic.repartition(F.col("seq"))
-    return topic
+# Messages per task when an under-split topic is spread for decoding.
+MESSAGES_PER_SPLIT = 10_000
+
+
+def spread_over_cores(topic: DataFrame, per_split: int = MESSAGES_PER_SPLIT) -> DataFrame:
+    """Hash-partition an under-split topic by seq into one partition per ``per_split`` messages.
+
+    Only a topic with fewer partitions than the cluster has cores is touched.
+    Its message count comes from the Parquet footers, so the partition count
+    follows the data (a small topic stays in one task) and never exceeds the
+    cores; an explicit count also stays fixed when the result is cached.
+    """
+    cores = topic.sparkSession.sparkContext.defaultParallelism
+    current = topic.rdd.getNumPartitions()
+    if current >= cores:
+        return topic
+    wanted = min(cores, max(1, -(-topic.count() // per_split)))
+    return topic.repartition(wanted, F.col("seq")) if wanted > current else topic
 
 
 def read_topic_since(spark: SparkSession, path: str, position: int | None = None) -> DataFrame:
