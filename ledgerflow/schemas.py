@@ -1,6 +1,6 @@
 """Record layouts of the feeds, the ledgers and the stored tables.
 
-JSON field names are the external contract and are kept exactly. Every field is
+JSON field names are the feeds' external interface and are kept exactly. Every field is
 nullable. Fields that need a strict type (numbers, booleans, nested objects) are
 declared with it, so that a quoted number or boolean makes the decoder flag the
 record. Free text, dates written as text, and amounts that may come either as a

@@ -9,18 +9,19 @@ from ledgerflow.operators import anchor_scan, travel
 from ledgerflow.sources.decode import scan_card_feed
 from tests.helpers import purchase, topic
 
+# Purchase sequences (place, seconds) with the alert count in default and whole-unit mode.
 CASES = {
-    "G1": ([("CGH", 0), ("FOR", 3600)], 1, 1),
-    "G2": ([("CGH", 0), ("GIG", 3600)], 0, 0),
-    "G3": ([("CGH", 0), ("POA", 7140)], 0, 1),
-    "G4": ([("CGH", 0), ("FOR", 1800)], 1, 0),
-    "G5": ([("CGH", 0), ("CGH", 36000), ("FOR", 39600)], 0, 0),
-    "G6": ([("CGH", 0), ("FOR", 0.5), ("FOR", 3600)], 1, 1),
-    "G7": ([("CGH", 0), ("FOR", 0), ("CGH", 3600)], 0, 0),
-    "G8": ([("CGH", 7200), ("FOR", 0), ("CGH", 3600)], 1, 1),
-    "G9": ([("CGH", 0), ("FOR", 3600), ("CGH", 7200)], 2, 2),
-    "G10": ([("CGH", 0), ("FOR", 14243)], 1, 1),
-    "G11": ([("CGH", 0), ("FOR", 14244)], 0, 1),
+    "fast_trip": ([("CGH", 0), ("FOR", 3600)], 1, 1),
+    "plausible_trip": ([("CGH", 0), ("GIG", 3600)], 0, 0),
+    "whole_hours_overstate": ([("CGH", 0), ("POA", 7140)], 0, 1),
+    "under_an_hour": ([("CGH", 0), ("FOR", 1800)], 1, 0),
+    "anchor_stays_at_first_of_a_stay": ([("CGH", 0), ("CGH", 36000), ("FOR", 39600)], 0, 0),
+    "sub_second_purchase_skipped": ([("CGH", 0), ("FOR", 0.5), ("FOR", 3600)], 1, 1),
+    "both_later_purchases_skipped": ([("CGH", 0), ("FOR", 0), ("CGH", 3600)], 0, 0),
+    "late_purchase_becomes_anchor": ([("CGH", 7200), ("FOR", 0), ("CGH", 3600)], 1, 1),
+    "alerting_purchase_becomes_anchor": ([("CGH", 0), ("FOR", 3600), ("CGH", 7200)], 2, 2),
+    "just_above_limit": ([("CGH", 0), ("FOR", 14243)], 1, 1),
+    "just_below_limit": ([("CGH", 0), ("FOR", 14244)], 0, 1),
 }
 
 
