@@ -101,5 +101,10 @@ def kafka_topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
     """
     raw = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
            .option("subscribe", topic).option("startingOffsets", starting_offsets).load())
-    return raw.select(F.col("offset").alias("seq"), F.col("timestamp").alias("published_at"),
-                      F.col("value").cast("string").alias("payload"))
+    return kafka_rows_as_topic(raw)
+
+
+def kafka_rows_as_topic(records: DataFrame) -> DataFrame:
+    """Kafka source rows (offset, timestamp, value bytes) as topic rows; the value is read as UTF-8."""
+    return records.select(F.col("offset").alias("seq"), F.col("timestamp").alias("published_at"),
+                          F.col("value").cast("string").alias("payload"))

@@ -189,3 +189,18 @@ def test_route_errors_splits_each_feed(spark, sf001):
         ledger, rejected = errors.route_errors(scanned, name)
         assert ledger.count() == getattr(feeds, f"normalize_{name}")(spark, sf001).count()
         assert rejected.count() == getattr(feeds, f"{name}_errors")(spark, sf001).count()
+
+
+def test_kafka_records_map_to_topic_rows(spark):
+    import datetime as dt2
+
+    from ledgerflow.sources.topics import kafka_rows_as_topic
+
+    # Made-up records in the Kafka source's column layout.
+    records = spark.createDataFrame(
+        [(None, json.dumps(CARD).encode("utf-8"), "nubank.card.entry", 0, 42, dt2.datetime(2024, 1, 5, 9), 0)],
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int")
+    topic_rows = kafka_rows_as_topic(records)
+    assert topic_rows.columns == ["seq", "published_at", "payload"]
+    row = decode.scan_card_feed(topic_rows).collect()[0]
+    assert (row.seq, row.malformed, row.description) == (42, False, "Café")
