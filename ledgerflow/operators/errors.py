@@ -21,8 +21,8 @@ ERROR_COLUMNS = ["seq", "timestamp", "step", "description", "metadata"]
 MALFORMED = "malformed_json"
 
 
-def _first_failure(checks: list[tuple[Column, str]]) -> Column:
-    """The reason of the first failing check, in order, or null."""
+def _first_failure(checks: list[tuple[Column, str | None]]) -> Column:
+    """The reason of the first failing check, in order, or null (a None reason stops with no error)."""
     expr = None
     for failed, reason in reversed(checks):
         expr = F.when(failed, F.lit(reason)) if expr is None else F.when(failed, F.lit(reason)).otherwise(expr)
