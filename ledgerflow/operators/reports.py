@@ -286,3 +286,30 @@ def card_refunds_by_merchant(card: DataFrame) -> DataFrame:
             .select("year", "month", "merchant", "refunds", "refunded", "matched_refunds",
                     F.coalesce("purchases", F.lit(0)).cast("long").alias("purchases"),
                     F.coalesce("spend", F.lit(0)).cast("long").alias("spend")))
+
+
+def card_ledger_delivery_audit(expected: DataFrame, published: DataFrame) -> DataFrame:
+    """Per UTC month: card ledger entries the feed implies against those on the card ledger topic.
+
+    ``expected`` and ``published`` are card entries (timestamp, value, label,
+    description). Entries are matched as multisets: an entry expected e times and
+    published p times counts max(e - p, 0) as missing and max(p - e, 0) as extra
+    (a repeated delivery shows as extra). Entries without a timestamp fall in a
+    null month. Both sides are counted per entry before they meet, so a repeated
+    entry folds before the shuffle.
+    """
+    key = ["timestamp", "value", "label", "description"]
+    e = (expected.groupBy(*key).agg(F.count(F.lit(1)).alias("e"))
+         .select(*[F.col(k).alias(f"e_{k}") for k in key], "e"))
+    p = (published.groupBy(*key).agg(F.count(F.lit(1)).alias("p"))
+         .select(*[F.col(k).alias(f"p_{k}") for k in key], "p"))
+    cond = [F.col(f"e_{k}").eqNullSafe(F.col(f"p_{k}")) for k in key]
+    joined = e.join(p, cond, "full_outer").select(
+        F.coalesce("e_timestamp", "p_timestamp").alias("timestamp"),
+        F.coalesce("e", F.lit(0)).alias("e"), F.coalesce("p", F.lit(0)).alias("p"))
+    return joined.groupBy(*_month_cols()).agg(
+        F.sum("e").cast("long").alias("expected"),
+        F.sum("p").cast("long").alias("published"),
+        F.sum(F.greatest(F.col("e") - F.col("p"), F.lit(0))).cast("long").alias("missing"),
+        F.sum(F.greatest(F.col("p") - F.col("e"), F.lit(0))).cast("long").alias("extra"),
+    )

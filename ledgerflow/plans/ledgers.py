@@ -101,6 +101,12 @@ def card_refunds_by_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.card_refunds_by_merchant(feeds.card_feed(spark, data_dir))
 
 
+def card_ledger_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    published = feeds.card_entry_topic(spark, data_dir)
+    readable = published.where(~published.malformed).select("timestamp", "value", "label", "description")
+    return reports.card_ledger_delivery_audit(card_entries(spark, data_dir), readable)
+
+
 def error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     errors = feeds.error_topic(spark, data_dir)
     return reports.error_summary(errors.where(~errors.malformed))

@@ -245,3 +245,29 @@ def test_card_refunds_by_merchant(spark, sf001):
             spend[key][1] += r.amount
     expected = {k + tuple(v) + tuple(spend.get(k, [0, 0])) for k, v in refunds.items()}
     assert {tuple(r) for r in ledgers.card_refunds_by_merchant(spark, sf001).collect()} == expected
+
+
+def test_card_ledger_delivery_audit(spark, sf001):
+    expected = Counter(tuple(r) for r in feeds.normalize_card_feed(spark, sf001).collect())
+    topic = feeds.card_entry_topic(spark, sf001).where("NOT malformed")
+    published = Counter(tuple(r) for r in topic.select("timestamp", "value", "label", "description").collect())
+    months = defaultdict(lambda: [0, 0, 0, 0])
+    for entry in set(expected) | set(published):
+        e, p = expected.get(entry, 0), published.get(entry, 0)
+        ts = entry[0]
+        key = (ts.year, ts.month) if ts is not None else (None, None)
+        m = months[key]
+        m[0] += e
+        m[1] += p
+        m[2] += max(e - p, 0)
+        m[3] += max(p - e, 0)
+    want = {k + tuple(v) for k, v in months.items()}
+    assert {tuple(r) for r in ledgers.card_ledger_delivery_audit(spark, sf001).collect()} == want
+
+
+def test_card_ledger_delivery_audit_matches_own_output(spark, sf001):
+    from ledgerflow.operators.reports import card_ledger_delivery_audit
+
+    entries = feeds.normalize_card_feed(spark, sf001)
+    audit = card_ledger_delivery_audit(entries, entries.unionByName(entries.limit(3))).collect()
+    assert sum(r.missing for r in audit) == 0 and sum(r.extra for r in audit) == 3
