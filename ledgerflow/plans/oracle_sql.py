@@ -540,3 +540,20 @@ copies AS (
 )
 SELECT account, CAST(sum(n - 1) AS BIGINT) AS repeats, CAST(max(floor(spread_us / 1000000)) AS BIGINT) AS max_delay_s
 FROM copies GROUP BY account"""
+
+CARD_LEDGER_DELIVERY_BY_MONTH = f"""WITH {CARD_DECODED},
+published AS (
+    SELECT timestamp, value, label, description FROM ({CARD_ENTRY_TOPIC_DECODED}) WHERE NOT malformed
+),
+e AS (SELECT timestamp, value, label, description, count(*) AS n FROM card_entries GROUP BY ALL),
+p AS (SELECT timestamp, value, label, description, count(*) AS n FROM published GROUP BY ALL),
+joined AS (
+    SELECT coalesce(e.timestamp, p.timestamp) AS timestamp, coalesce(e.n, 0) AS e, coalesce(p.n, 0) AS p
+    FROM e FULL OUTER JOIN p
+      ON e.timestamp IS NOT DISTINCT FROM p.timestamp AND e.value IS NOT DISTINCT FROM p.value
+     AND e.label IS NOT DISTINCT FROM p.label AND e.description IS NOT DISTINCT FROM p.description
+)
+SELECT CAST(year(timestamp) AS INTEGER) AS year, CAST(month(timestamp) AS INTEGER) AS month,
+       CAST(sum(e) AS BIGINT) AS expected, CAST(sum(p) AS BIGINT) AS published,
+       CAST(sum(greatest(e - p, 0)) AS BIGINT) AS missing, CAST(sum(greatest(p - e, 0)) AS BIGINT) AS extra
+FROM joined GROUP BY 1, 2"""
