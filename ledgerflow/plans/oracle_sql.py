@@ -557,3 +557,26 @@ SELECT CAST(year(timestamp) AS INTEGER) AS year, CAST(month(timestamp) AS INTEGE
        CAST(sum(e) AS BIGINT) AS expected, CAST(sum(p) AS BIGINT) AS published,
        CAST(sum(greatest(e - p, 0)) AS BIGINT) AS missing, CAST(sum(greatest(p - e, 0)) AS BIGINT) AS extra
 FROM joined GROUP BY 1, 2"""
+
+STATEMENT_BALANCE_AGAINST_LEDGER = f"""WITH {_MERGED},
+reported AS (
+    SELECT CAST(try_strptime(data, '%d/%m/%Y') AS DATE) AS day,
+           arg_max(CAST(floor(TRY_CAST(amount_text AS DECIMAL(38, 10)) * 100 + 0.5) AS BIGINT), seq) AS reported_balance
+    FROM statement_valid
+    WHERE NOT malformed AND saldoDia AND try_strptime(data, '%d/%m/%Y') IS NOT NULL
+      AND TRY_CAST(amount_text AS DECIMAL(38, 10)) IS NOT NULL
+    GROUP BY 1
+),
+daily AS (
+    SELECT CAST(timestamp AS DATE) AS day, sum(CASE WHEN way = 'IN' THEN value ELSE -value END) AS net
+    FROM merged WHERE account = 'itau' AND timestamp IS NOT NULL GROUP BY 1
+),
+checks AS (
+    SELECT r.day AS balance_date, r.reported_balance,
+           CAST(coalesce((SELECT sum(d.net) FROM daily d WHERE d.day <= r.day), 0) AS BIGINT) AS ledger_balance
+    FROM reported r
+)
+SELECT balance_date, reported_balance, ledger_balance, reported_balance - ledger_balance AS difference,
+       (reported_balance - ledger_balance)
+       - lag(reported_balance - ledger_balance) OVER (ORDER BY balance_date) AS drift
+FROM checks"""

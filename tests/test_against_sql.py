@@ -48,6 +48,7 @@ CASES = [
     (travel.travel_alerts_by_month, oracle_sql.ALERTS_BY_MONTH),
     (ledgers.repeated_card_messages, oracle_sql.REPEATED_CARD_MESSAGES_BY_ACCOUNT),
     (ledgers.card_ledger_delivery_audit, oracle_sql.CARD_LEDGER_DELIVERY_BY_MONTH),
+    (ledgers.statement_balance_check, oracle_sql.STATEMENT_BALANCE_AGAINST_LEDGER),
 ]
 
 
