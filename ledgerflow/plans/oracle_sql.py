@@ -580,3 +580,40 @@ SELECT balance_date, reported_balance, ledger_balance, reported_balance - ledger
        (reported_balance - ledger_balance)
        - lag(reported_balance - ledger_balance) OVER (ORDER BY balance_date) AS drift
 FROM checks"""
+
+_MERCHANT = "trim(nfc_normalize(description))"
+
+TOP_MERCHANTS_BY_MONTH = f"""WITH {CARD_DECODED},
+totals AS (
+    SELECT year(timestamp) AS year, month(timestamp) AS month, {_MERCHANT} AS merchant, sum(value) AS total
+    FROM card_entries WHERE timestamp IS NOT NULL AND description IS NOT NULL GROUP BY 1, 2, 3
+),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY year, month ORDER BY total DESC, merchant ASC) AS rank FROM totals
+)
+SELECT CAST(year AS INTEGER) AS year, CAST(month AS INTEGER) AS month, CAST(rank AS INTEGER) AS rank, merchant,
+       CAST(total AS BIGINT) AS total
+FROM ranked WHERE rank <= 10"""
+
+REFUNDS_BY_MERCHANT = f"""WITH {CARD_DECODED},
+rows AS (
+    SELECT seq, account, amount, time, {_MERCHANT} AS merchant FROM card
+    WHERE NOT malformed AND amount IS NOT NULL AND time IS NOT NULL AND description IS NOT NULL
+),
+first_purchase AS (
+    SELECT account, merchant, min(seq) AS first_seq FROM rows WHERE amount > 0 AND account IS NOT NULL GROUP BY 1, 2
+),
+refund_stats AS (
+    SELECT year(r.time) AS year, month(r.time) AS month, r.merchant, count(*) AS refunds,
+           sum(-r.amount) AS refunded, count(*) FILTER (WHERE f.first_seq < r.seq) AS matched_refunds
+    FROM rows r LEFT JOIN first_purchase f ON f.account = r.account AND f.merchant = r.merchant
+    WHERE r.amount < 0 GROUP BY 1, 2, 3
+),
+spend AS (
+    SELECT year(time) AS year, month(time) AS month, merchant, count(*) AS purchases, sum(amount) AS spend
+    FROM rows WHERE amount > 0 GROUP BY 1, 2, 3
+)
+SELECT CAST(r.year AS INTEGER) AS year, CAST(r.month AS INTEGER) AS month, r.merchant, r.refunds,
+       CAST(r.refunded AS BIGINT) AS refunded, r.matched_refunds,
+       CAST(coalesce(s.purchases, 0) AS BIGINT) AS purchases, CAST(coalesce(s.spend, 0) AS BIGINT) AS spend
+FROM refund_stats r LEFT JOIN spend s ON s.year = r.year AND s.month = r.month AND s.merchant = r.merchant"""

@@ -49,6 +49,8 @@ CASES = [
     (ledgers.repeated_card_messages, oracle_sql.REPEATED_CARD_MESSAGES_BY_ACCOUNT),
     (ledgers.card_ledger_delivery_audit, oracle_sql.CARD_LEDGER_DELIVERY_BY_MONTH),
     (ledgers.statement_balance_check, oracle_sql.STATEMENT_BALANCE_AGAINST_LEDGER),
+    (ledgers.top_merchants_by_month, oracle_sql.TOP_MERCHANTS_BY_MONTH),
+    (ledgers.card_refunds_by_merchant, oracle_sql.REFUNDS_BY_MERCHANT),
 ]
 
 
