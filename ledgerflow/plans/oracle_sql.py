@@ -617,3 +617,43 @@ SELECT CAST(r.year AS INTEGER) AS year, CAST(r.month AS INTEGER) AS month, r.mer
        CAST(r.refunded AS BIGINT) AS refunded, r.matched_refunds,
        CAST(coalesce(s.purchases, 0) AS BIGINT) AS purchases, CAST(coalesce(s.spend, 0) AS BIGINT) AS spend
 FROM refund_stats r LEFT JOIN spend s ON s.year = r.year AND s.month = r.month AND s.merchant = r.merchant"""
+
+CARD_FEED_IN_SEQ_ORDER = "SELECT seq, payload FROM card_feed ORDER BY seq"
+
+INVOICE_POSTINGS = f"""WITH {CARD_DECODED}, {_POSTING_DATES}
+SELECT strftime(post_date, '%Y-%m-%d') AS postDate, 'invoices' AS title, 'invoices' AS detail, 'Pix' AS footer,
+       ['money-in'] AS tags, CAST(CAST(total AS DECIMAL(38, 6)) / 100 AS DECIMAL(20, 6)) AS amount,
+       false AS strikethrough
+FROM lookups"""
+
+POSTED_INVOICE_LEDGER = f"""WITH {CARD_DECODED}, {_POSTING_DATES}
+SELECT CAST(post_date AS TIMESTAMP) AS timestamp, total AS value, 'IN' AS way, 'invoices' AS source,
+       'nubank' AS account, '(Pix) invoices' AS description
+FROM lookups"""
+
+PROCESSED_TOPIC_COUNTS = f"""WITH RECURSIVE {_TRAVEL_WALK}, {TAGGED_DECODED}, {STATEMENT_DECODED},
+_merged_rows AS (
+    SELECT seq FROM tagged_valid
+    WHERE NOT malformed AND strikethrough = false AND amount IS NOT NULL AND tags IS NOT NULL AND postDate IS NOT NULL
+    UNION ALL
+    SELECT seq FROM statement_valid
+    WHERE NOT malformed AND saldoDia = false AND NOT is_label AND valor IS NOT NULL
+      AND regexp_full_match(amount_text, '{_PLAIN_DECIMAL}') AND ePositivo IS NOT NULL AND data IS NOT NULL
+),
+card_rejections AS (
+    SELECT count(*) FILTER (WHERE malformed) + count(*) FILTER (WHERE NOT malformed AND amount IS NULL)
+           + count(*) FILTER (WHERE NOT malformed AND (account IS NULL OR subcategory IS NULL
+               OR (subcategory = 'card_present' AND (lat IS NULL OR lon IS NULL OR time IS NULL)))) AS n
+    FROM card
+),
+account_rejections AS (
+    SELECT (SELECT count(*) FROM tagged_valid WHERE malformed OR strikethrough IS NULL
+              OR (strikethrough = false AND (amount IS NULL OR tags IS NULL OR postDate IS NULL)))
+         + (SELECT count(*) FROM statement_valid WHERE malformed OR saldoDia IS NULL
+              OR (NOT is_label AND (valor IS NULL OR NOT regexp_full_match(amount_text, '{_PLAIN_DECIMAL}')
+                                    OR ePositivo IS NULL OR data IS NULL))) AS n
+)
+SELECT 'card_entry_topic' AS topic, count(*) AS messages FROM card_entries
+UNION ALL SELECT 'account_entry_topic', count(*) FROM _merged_rows
+UNION ALL SELECT 'fraud_topic', count(*) FROM speeds WHERE speed_kmh > 600
+UNION ALL SELECT 'error_topic', (SELECT n FROM card_rejections) + (SELECT n FROM account_rejections)"""

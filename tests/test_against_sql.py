@@ -1,6 +1,6 @@
 import pytest
 
-from ledgerflow.plans import feeds, ledgers, oracle_sql, travel
+from ledgerflow.plans import feeds, ledgers, oracle_sql, streams, travel
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -51,6 +51,14 @@ CASES = [
     (ledgers.statement_balance_check, oracle_sql.STATEMENT_BALANCE_AGAINST_LEDGER),
     (ledgers.top_merchants_by_month, oracle_sql.TOP_MERCHANTS_BY_MONTH),
     (ledgers.card_refunds_by_merchant, oracle_sql.REFUNDS_BY_MERCHANT),
+    (feeds.read_card_feed_since, oracle_sql.CARD_FEED_IN_SEQ_ORDER),
+    (ledgers.post_invoices, oracle_sql.INVOICE_POSTINGS),
+    (ledgers.monthly_invoice_posting_job, oracle_sql.POSTED_INVOICE_LEDGER),
+    (streams.card_ledger_job, oracle_sql.NORMALIZED_CARD_ENTRIES),
+    (streams.account_ledger_job, oracle_sql.MERGED_ACCOUNT_LEDGER),
+    (streams.impossible_travel_job, oracle_sql.IMPOSSIBLE_TRAVEL_ALERTS),
+    (streams.stream_monthly_invoices, oracle_sql.MONTHLY_CARD_TOTALS),
+    (streams.processing_job, oracle_sql.PROCESSED_TOPIC_COUNTS),
 ]
 
 
