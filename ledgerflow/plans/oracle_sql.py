@@ -657,3 +657,17 @@ SELECT 'card_entry_topic' AS topic, count(*) AS messages FROM card_entries
 UNION ALL SELECT 'account_entry_topic', count(*) FROM _merged_rows
 UNION ALL SELECT 'fraud_topic', count(*) FROM speeds WHERE speed_kmh > 600
 UNION ALL SELECT 'error_topic', (SELECT n FROM card_rejections) + (SELECT n FROM account_rejections)"""
+
+STORED_ROWS_PER_TABLE = f"""WITH card_topic AS ({CARD_ENTRY_TOPIC_DECODED}),
+account_topic AS ({ACCOUNT_ENTRY_TOPIC_DECODED}),
+fraud AS ({FRAUD_TOPIC_DECODED}),
+error AS ({ERROR_TOPIC_DECODED}),
+card_text AS (SELECT seq, json_extract_string(try(json(payload)), '$.timestamp') AS ts_text FROM card_entry_topic),
+account_text AS (SELECT seq, json_extract_string(try(json(payload)), '$.timestamp') AS ts_text FROM account_entry_topic)
+SELECT 'card_entries' AS "table", count(*) AS rows FROM card_topic c JOIN card_text t USING (seq)
+WHERE NOT c.malformed AND NOT (t.ts_text IS NOT NULL AND c.timestamp IS NULL)
+UNION ALL
+SELECT 'account_entries', count(*) FROM account_topic a JOIN account_text t USING (seq)
+WHERE NOT a.malformed AND NOT (t.ts_text IS NOT NULL AND a.timestamp IS NULL)
+UNION ALL SELECT 'frauds', count(*) FROM fraud WHERE NOT malformed
+UNION ALL SELECT 'errors', count(*) FROM error WHERE NOT malformed"""

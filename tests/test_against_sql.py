@@ -59,6 +59,7 @@ CASES = [
     (streams.impossible_travel_job, oracle_sql.IMPOSSIBLE_TRAVEL_ALERTS),
     (streams.stream_monthly_invoices, oracle_sql.MONTHLY_CARD_TOTALS),
     (streams.processing_job, oracle_sql.PROCESSED_TOPIC_COUNTS),
+    (streams.storage_job, oracle_sql.STORED_ROWS_PER_TABLE),
 ]
 
 
