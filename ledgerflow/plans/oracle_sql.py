@@ -671,3 +671,36 @@ SELECT 'account_entries', count(*) FROM account_topic a JOIN account_text t USIN
 WHERE NOT a.malformed AND NOT (t.ts_text IS NOT NULL AND a.timestamp IS NULL)
 UNION ALL SELECT 'frauds', count(*) FROM fraud WHERE NOT malformed
 UNION ALL SELECT 'errors', count(*) FROM error WHERE NOT malformed"""
+
+# Messages as JSON objects without null-valued keys (a merge patch drops them).
+_ISO_MS = "strftime({ts}, '%Y-%m-%dT%H:%M:%S.%gZ')"
+
+
+def _message(*pairs: str) -> str:
+    return f"CAST(json_merge_patch('{{}}', json_object({', '.join(pairs)})) AS VARCHAR) AS payload"
+
+
+CARD_ENTRY_MESSAGES = f"""WITH {CARD_DECODED}
+SELECT {_message("'timestamp'", _ISO_MS.format(ts="timestamp"), "'value'", "value", "'label'", "label",
+                 "'description'", "description")}
+FROM card_entries"""
+
+ACCOUNT_ENTRY_MESSAGES = f"""WITH {_MERGED}
+SELECT {_message("'timestamp'", _ISO_MS.format(ts="timestamp"), "'value'", "value", "'way'", "way",
+                 "'source'", "source", "'account'", "account", "'description'", "description")}
+FROM merged"""
+
+FRAUD_MESSAGES = f"""WITH RECURSIVE {_TRAVEL_WALK}
+SELECT {_message("'policy'", "'speed_geolocation'", "'source_events'",
+                 "[printf('(%s) %s', coalesce(title, 'null'), coalesce(description, 'null')), "
+                 "printf('(%s) %s', coalesce(anchor_title, 'null'), coalesce(anchor_description, 'null'))]")}
+FROM speeds WHERE speed_kmh > 600"""
+
+ERROR_MESSAGES = f"""WITH rejected AS (
+    SELECT timestamp, step, description, metadata FROM ({CARD_REJECTIONS})
+    UNION ALL SELECT timestamp, step, description, metadata FROM ({TAGGED_REJECTIONS})
+    UNION ALL SELECT timestamp, step, description, metadata FROM ({STATEMENT_REJECTIONS})
+)
+SELECT {_message("'timestamp'", _ISO_MS.format(ts="timestamp"), "'step'", "step", "'description'", "description",
+                 "'metadata'", "metadata")}
+FROM rejected"""

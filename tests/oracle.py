@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import glob
+import json
 import os
 from collections import Counter
 from decimal import Decimal
@@ -21,6 +22,11 @@ def duckdb_rows(data_dir: str, sql: str) -> list[tuple]:
 
 
 def _norm(value):
+    if isinstance(value, str) and value.startswith("{") and value.endswith("}"):
+        try:
+            return json.dumps(json.loads(value), sort_keys=True)
+        except ValueError:
+            return value
     if isinstance(value, float):
         return round(value, 6)
     if isinstance(value, Decimal):

@@ -60,6 +60,10 @@ CASES = [
     (streams.stream_monthly_invoices, oracle_sql.MONTHLY_CARD_TOTALS),
     (streams.processing_job, oracle_sql.PROCESSED_TOPIC_COUNTS),
     (streams.storage_job, oracle_sql.STORED_ROWS_PER_TABLE),
+    (ledgers.publish_card_entries, oracle_sql.CARD_ENTRY_MESSAGES),
+    (ledgers.publish_account_entries, oracle_sql.ACCOUNT_ENTRY_MESSAGES),
+    (ledgers.publish_frauds, oracle_sql.FRAUD_MESSAGES),
+    (ledgers.publish_errors, oracle_sql.ERROR_MESSAGES),
 ]
 
 
