@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from ledgerflow.llm.staging import staged
+
 BLANKS = " \t\n\x0b\f\r"
 MIN_CHARS = 10
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -38,7 +40,9 @@ def repeated_lines(docs: DataFrame, max_documents: int = 1, min_chars: int = MIN
     else:
         each = keyed.groupBy("h1", "h2", "doc_id").count().groupBy("h1", "h2")
         found = each.agg(F.min("doc_id").alias("keeper"), F.count("*").alias("n")).where(F.col("n") > max_documents)
-    dropped = keyed.join(found.select("h1", "h2", "keeper"), ["h1", "h2"]).where("doc_id > keeper")
+    # Read back from a table, this side of the join has a shuffle of its own, so that Spark can
+    # split the partition of a line that a great share of all documents holds.
+    dropped = keyed.join(staged(found.select("h1", "h2", "keeper"), "repeated-lines"), ["h1", "h2"]).where("doc_id > keeper")
     return dropped.groupBy("doc_id").agg(F.array_sort(F.collect_list("at")).alias("dropped"))
 
 
