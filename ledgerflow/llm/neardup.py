@@ -130,8 +130,9 @@ def prefix_keys(shingle: np.ndarray, holders: np.ndarray, size: int, percent: in
     shingle more than the set may lack; of the frequent ones, the first of each slice does
     not count, since one shared shingle makes no pair.
     """
-    need = int(spare(np.int64(size), percent)) + 1 - (size - len(shingle))
-    if need <= 0 or need == size + 1 - (size - len(shingle)) and size < 2:
+    spared = int(spare(np.int64(size), percent))
+    need = spared + 1 - (size - len(shingle))
+    if spared == 0 or need <= 0:
         return np.zeros(0, np.uint64)
     order = np.lexsort((shingle, holders))
     shingle, rare = shingle[order], int((holders <= frequent).sum())
