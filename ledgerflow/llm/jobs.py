@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerflow.llm import decontamination, language, licences, lines, mixing, neardup, quality, tokens, toxicity
+from ledgerflow.llm import decontamination, language, licences, lines, mixing, neardup, quality, substrings, tokens, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -31,6 +31,10 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontamination.contamination_report(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return substrings.passage_report(_table(spark, data_dir, "documents"))
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return neardup.group_near_duplicates(_table(spark, data_dir, "documents"))
 
