@@ -34,6 +34,8 @@ PERCENT = 75
 FREQUENT = 256
 #: Frequent shingles of a set fall into slices of about this many; pairs form within a slice.
 SLICE = 16
+#: Each round of comparisons takes so many times the pivots of the one before.
+PIVOT_GROWTH = 16
 #: Extra shared shingles that the first step asks for, as a part of the set.
 EXTRA = 10
 
@@ -155,7 +157,12 @@ def prefix_keys(shingle: np.ndarray, holders: np.ndarray, size: int, percent: in
 
 
 def index_classes(docs: DataFrame, chosen: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """Shared shingles and keys of the chosen classes that have any key: ``class, n, shingles, keys``."""
+    """Shared shingles and keys of the chosen classes that have any key: ``class, n, shared, central, shingles, keys``.
+
+    Of the class's ``n`` shingles, other classes hold the ``shared`` ones in ``shingles``.
+    ``central`` is high for the original that many near copies were made from: others hold all
+    its shingles, while each copy has some of its own.
+    """
     buckets = _buckets(docs)
     texts_of_chosen = docs.select("doc_id", "text").join(chosen.select("doc_id"), "doc_id").select("text")
     packed_type = "bucket int, owners binary, counts binary, sizes binary, shingles binary"
@@ -188,28 +195,29 @@ def index_classes(docs: DataFrame, chosen: DataFrame, percent: int = PERCENT) ->
         for one, a, b in zip(classes.view(np.int64).tolist(), starts, np.append(starts[1:], len(owner))):
             keys = prefix_keys(shingle[a:b], holders[a:b], int(size[a]), percent)
             if len(keys):
-                rows.append((one, int(size[a]), shingle[a:b].tobytes(), keys.tobytes()))
-        columns = zip(*rows) if rows else ([], [], [], [])
-        return pa.table([pa.array(list(c), kind) for c, kind in zip(columns, (pa.int64(), pa.int64(), pa.binary(), pa.binary()))], ["class", "n", "shingles", "keys"])
+                rows.append((one, int(size[a]), int(b - a), float(holders[a:b].sum() / size[a]), shingle[a:b].tobytes(), keys.tobytes()))
+        columns = zip(*rows) if rows else ([],) * 6
+        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.binary(), pa.binary())
+        return pa.table([pa.array(list(c), kind) for c, kind in zip(columns, kinds)], ["class", "n", "shared", "central", "shingles", "keys"])
 
     packed = texts_of_chosen.mapInArrow(all_shingles, packed_type)
     counted = packed.groupBy("bucket").applyInArrow(count_holders, packed_type + ", holders binary")
-    return counted.groupBy("bucket").applyInArrow(make_keys, "class long, n long, shingles binary, keys binary")
+    return counted.groupBy("bucket").applyInArrow(make_keys, "class long, n long, shared long, central double, shingles binary, keys binary")
 
 
 def _postings(index: DataFrame) -> DataFrame:
-    """The classes under each key that has several, numbered: ``key, class, n, at``."""
+    """The classes under each key that has several, numbered from the most central: ``key, class, n, shared, at``."""
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts = np.array([len(keys) // 8 for keys in batch.column("keys").to_pylist()], np.int64)
             keys = np.frombuffer(b"".join(batch.column("keys").to_pylist()), np.int64)
             row = pa.array(np.repeat(np.arange(len(counts)), counts))
-            yield pa.RecordBatch.from_arrays([pa.array(keys), batch.column("class").take(row), batch.column("n").take(row)], ["key", "class", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(keys), batch.column("class").take(row), *(batch.column(c).take(row) for c in ("n", "shared", "central"))], ["key", "class", "n", "shared", "central"])
 
-    listed = index.select("class", "n", "keys").mapInArrow(unpack, "key long, class long, n long")
+    listed = index.select("class", "n", "shared", "central", "keys").mapInArrow(unpack, "key long, class long, n long, shared long, central double")
     by_key = W.partitionBy("key")
-    return listed.select("key", "class", "n", (F.row_number().over(by_key.orderBy("class")) - 1).alias("at"), F.count("*").over(by_key).alias("listed")).where("listed > 1")
+    return listed.select("key", "class", "n", "shared", (F.row_number().over(by_key.orderBy(F.desc("central"), "class")) - 1).alias("at"), F.count("*").over(by_key).alias("listed")).where("listed > 1")
 
 
 def _similar(pairs: DataFrame, index: DataFrame, percent: int) -> DataFrame:
@@ -235,7 +243,7 @@ def _similar(pairs: DataFrame, index: DataFrame, percent: int) -> DataFrame:
 def link_classes(index: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Connected components of similar classes: ``node, component``. Classes without links are left out."""
     postings = staged(_postings(index), "shingle-keys")
-    links, components = None, None
+    links = components = None
     first, last = 0, 1
     while True:
         labelled = postings.withColumn("component", F.col("class"))
@@ -244,15 +252,25 @@ def link_classes(index: DataFrame, percent: int = PERCENT) -> DataFrame:
         open_keys = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.max("at").alias("end")).where((F.col("low") < F.col("high")) & (F.col("end") > first))
         labelled = staged(labelled.join(open_keys.select("key"), "key", "left_semi"), "open-keys")
         if labelled.isEmpty():
-            return components if components is not None else postings.select(F.col("class").alias("node"), F.col("class").alias("component")).limit(0)
-        pivots = labelled.where(F.col("at").between(first, last - 1)).select("key", F.col("class").alias("a"), F.col("n").alias("n_a"), F.col("at").alias("at_a"), F.col("component").alias("component_a"))
-        near_size = (100 * F.least("n", "n_a") >= percent * F.greatest("n", "n_a"))
-        pairs = labelled.join(pivots, "key").where((F.col("at") > F.col("at_a")) & (F.col("component") != F.col("component_a")) & near_size).select("a", F.col("class").alias("b")).distinct()
-        found = staged(_similar(pairs, index, percent), "similar")
-        links = found if links is None else links.unionByName(found)
-        components = staged(connected_components(links), "components")
-        postings = labelled.select("key", "class", "n", "at", "listed")
-        first, last = last, 4 * last
+            break
+        found = staged(_similar(_candidates(labelled, first, last, percent), index, percent), "similar")
+        if not found.isEmpty():
+            links = found if links is None else links.unionByName(found)
+            components = staged(connected_components(links), "components")
+        postings = labelled.drop("component")
+        first, last = last, last * PIVOT_GROWTH
+    return components if components is not None else connected_components(postings.limit(0).select(F.col("class").alias("a"), F.col("class").alias("b")))
+
+
+def _candidates(postings: DataFrame, first: int, last: int, percent: int) -> DataFrame:
+    """Pairs of the classes numbered from ``first`` to below ``last`` under a key with those after them, as far as
+    they may be similar and are not connected yet: ``a, b``."""
+    pivots = postings.where(F.col("at").between(first, last - 1)).select("key", *(F.col(c).alias(f"{c}_a") for c in ("class", "n", "shared", "at", "component")))
+    # Shingles that no other class holds are in neither's intersection, which rules out most copies of copies.
+    common = F.least("shared", "shared_a", "n", "n_a")
+    possible = 100 * common >= percent * (F.col("n") + F.col("n_a") - common)
+    pairs = postings.join(pivots, "key").where((F.col("at") > F.col("at_a")) & (F.col("component") != F.col("component_a")) & possible)
+    return pairs.select(F.col("class_a").alias("a"), F.col("class").alias("b")).distinct()
 
 
 def group_near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
