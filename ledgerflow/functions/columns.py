@@ -53,7 +53,7 @@ def is_plain_decimal(text: Column) -> Column:
     return text.rlike(PLAIN_DECIMAL_PATTERN) | text.rlike(JAVA_EXPONENT_PATTERN)
 
 
-def decimal_or_null(text: Column, precision: int = 20, scale: int = 6) -> Column:
+def decimal_or_null(text: Column, precision: int = 38, scale: int = 18) -> Column:
     """Text to an exact decimal when it is a plain decimal number, else null."""
     return F.when(is_plain_decimal(text), text.try_cast(f"decimal({precision},{scale})"))
 
@@ -64,8 +64,8 @@ def brazilian_amount_text(text: Column) -> Column:
 
 
 def cents_exact(amount: Column) -> Column:
-    """Major units to cents, ties toward +infinity, in exact decimal arithmetic."""
-    return F.floor(amount * F.lit(100) + F.lit(0.5).cast("decimal(2,1)")).cast("long")
+    """Major units to cents, ties toward +infinity, in exact decimal arithmetic; null beyond the range of a long."""
+    return F.floor(amount * F.lit(100) + F.lit(0.5).cast("decimal(2,1)")).try_cast("long")
 
 
 def cents_single_precision(amount_text: Column) -> Column:
@@ -89,8 +89,11 @@ def date_day_month_year(text: Column) -> Column:
 
 
 def date_day_month_year_lenient(text: Column) -> Column:
-    """Lenient day/month/year: excess days and months roll over (31/02/2023 is 3 March)."""
-    pattern = r"^(\d{1,9})/(\d{1,9})/(\d{1,9})$"
+    """Lenient day/month/year: excess days and months roll over (31/02/2023 is 3 March).
+
+    Numbers too long to name a date that Spark holds give null.
+    """
+    pattern = r"^(\d{1,6})/(\d{1,4})/(\d{1,4})$"
     day = F.regexp_extract(text, pattern, 1)
     month = F.regexp_extract(text, pattern, 2)
     year = F.regexp_extract(text, pattern, 3)

@@ -75,7 +75,9 @@ def statement_amount_text() -> Column:
 
 
 def statement_amount_valid() -> Column:
-    return statement_amount_text().rlike(PLAIN_DECIMAL_PATTERN)
+    """A plain decimal number whose cents fit a long."""
+    text = statement_amount_text()
+    return text.rlike(PLAIN_DECIMAL_PATTERN) & cents_exact(text.try_cast("decimal(38,18)")).isNotNull()
 
 
 def statement_ledger_valid() -> Column:

@@ -13,7 +13,11 @@ whole hours, so moves under one hour get no speed and never alert.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel, TaskContext
+from collections.abc import Iterator
+from itertools import groupby
+
+import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,6 +43,7 @@ def travel_candidates(card: DataFrame) -> DataFrame:
             .select("account", "seq", F.unix_micros("time").alias("t_us"), "lat", "lon", "title", "description"))
 
 
+RANGE = "range_number"
 ORDERS = {"seq": ["seq"], "time": ["t_us", "seq"]}
 
 
@@ -50,7 +55,8 @@ def _scan_partitions(card: DataFrame, partitions: int | None, order_by: str = "s
     size, so the global order survives. The candidates are persisted while the
     range bounds are sampled and shuffled, so the decode runs once (writing the
     checkpoint re-reads the shuffle output, not the input); the checkpoint then
-    fixes the partitions both scan passes read.
+    fixes the ranges both scan passes read. Each row carries its range's number, as a
+    later ``coalesce`` or ``union`` puts ranges into other tasks.
     """
     spark = card.sparkSession
     checkpoint_root(spark)
@@ -59,11 +65,18 @@ def _scan_partitions(card: DataFrame, partitions: int | None, order_by: str = "s
     keys = ["account", *ORDERS[order_by]]
     ranged = (candidates.repartitionByRange(partitions, *keys) if partitions
               else candidates.repartitionByRange(*keys))
-    fixed = ranged.sortWithinPartitions(*keys).checkpoint(eager=True)
+    fixed = ranged.sortWithinPartitions(*keys).withColumn(RANGE, F.spark_partition_id()).checkpoint(eager=True)
     candidates.unpersist()
     return fixed
 
 
+def _by_range(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[int, Iterator[pd.DataFrame]]]:
+    """Split a task's rows into its ranges; each must be read before the next."""
+    pieces = (piece for batch in batches for piece in batch.groupby(RANGE, sort=False))
+    for number, parts in groupby(pieces, key=lambda piece: piece[0]):
+        yield int(number), (part.drop(columns=RANGE) for _, part in parts)
+
+
 def pair_with_anchor(card: DataFrame, partitions: int | None = None, order_by: str = "seq") -> DataFrame:
     """One row per leg: the current purchase and its account's anchor (batch).
 
@@ -78,13 +91,15 @@ def pair_with_anchor(card: DataFrame, partitions: int | None = None, order_by: s
     ordered = _scan_partitions(card, partitions, order_by)
 
     def summarize(batches):
-        yield from anchor_scan.summarize_partition(batches, TaskContext.get().partitionId())
+        for number, rows in _by_range(batches):
+            yield from anchor_scan.summarize_partition(rows, number)
 
     summary = [row.asDict() for row in ordered.mapInPandas(summarize, anchor_scan.SUMMARY_SCHEMA).collect()]
     incoming = anchor_scan.resolve_incoming(summary)
 
     def legs(batches):
-        yield from anchor_scan.legs_of_partition(batches, incoming.get(TaskContext.get().partitionId()))
+        for number, rows in _by_range(batches):
+            yield from anchor_scan.legs_of_partition(rows, incoming.get(number))
 
     raw = ordered.mapInPandas(legs, anchor_scan.LEG_SCHEMA)
     return raw.select(

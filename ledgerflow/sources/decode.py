@@ -12,6 +12,8 @@ null. Text values are kept exactly.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,16 +36,18 @@ def _parse(topic: DataFrame, schema: T.StructType) -> DataFrame:
 
     The JSON parser stops after the first complete value, so ``{}}`` or an object
     followed by other text would pass as one object. Parsed as
-    ``{"v": <payload>, "end": 1}`` instead, text after the object either breaks
-    the wrapper (a corrupt record) or ends it early, leaving ``end`` null.
+    ``{"v": [<payload>], "end": 1}`` instead, text after the object either breaks
+    the wrapper (a corrupt record), ends it early, leaving ``end`` null, or adds
+    values to the array. Single quotes and bare ``NaN`` are no JSON.
     """
     wrapped = T.StructType([
-        T.StructField(_VALUE, schema),
+        T.StructField(_VALUE, T.ArrayType(schema)),
         T.StructField(_END, T.IntegerType()),
         T.StructField(schemas.CORRUPT, T.StringType()),
     ])
-    text = F.concat(F.lit('{"%s":' % _VALUE), F.col("payload"), F.lit(',"%s":1}' % _END))
-    parsed = F.from_json(text, wrapped, {"columnNameOfCorruptRecord": schemas.CORRUPT})
+    text = F.concat(F.lit('{"%s":[' % _VALUE), F.col("payload"), F.lit('],"%s":1}' % _END))
+    parsed = F.from_json(text, wrapped, {
+        "columnNameOfCorruptRecord": schemas.CORRUPT, "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
     # The one-element explode is a fence: predicates on decoded fields cannot be
     # pushed below a generator, so the optimizer never copies the parse into a
     # Filter and each payload is parsed exactly once.
@@ -55,7 +59,7 @@ def _decoded(topic: DataFrame, schema: T.StructType, fields: dict[str, Column],
     """Parse once, then expose ``malformed`` and the decoded fields (null when malformed)."""
     parsed = _parse(topic, schema)
     malformed = (F.col(_PARSED).isNull() | F.col(f"{_PARSED}.{schemas.CORRUPT}").isNotNull()
-                 | F.col(f"{_PARSED}.{_VALUE}").isNull() | F.col(f"{_PARSED}.{_END}").isNull())
+                 | (F.size(F.col(f"{_PARSED}.{_VALUE}")) != 1) | F.get(F.col(f"{_PARSED}.{_VALUE}"), F.lit(0)).isNull() | F.col(f"{_PARSED}.{_END}").isNull())
     if extra_malformed is not None:
         malformed = malformed | F.coalesce(extra_malformed, F.lit(False))
     flagged = parsed.select("seq", "published_at", "payload", F.col(_PARSED), malformed.alias("malformed"))
@@ -66,7 +70,7 @@ def _decoded(topic: DataFrame, schema: T.StructType, fields: dict[str, Column],
 
 
 def _p(name: str) -> Column:
-    return F.col(f"{_PARSED}.{_VALUE}.{name}")
+    return reduce(lambda column, field: column[field], name.split("."), F.get(F.col(f"{_PARSED}.{_VALUE}"), F.lit(0)))
 
 
 def scan_card_feed(topic: DataFrame) -> DataFrame:

@@ -204,3 +204,18 @@ def test_kafka_records_map_to_topic_rows(spark):
     assert topic_rows.columns == ["seq", "published_at", "payload"]
     row = decode.scan_card_feed(topic_rows).collect()[0]
     assert (row.seq, row.malformed, row.description) == (42, False, "Café")
+
+
+@pytest.mark.parametrize("payload", ["{'title':'a'}", '{"title":"a"},"x":1', '{"title":"a"},{"title":"b"}', '{"details":{"lat":NaN}}'])
+def test_text_that_is_not_one_json_object_is_malformed(spark, payload):
+    # The payloads are broken on purpose.
+    assert decode.scan_card_feed(topic(spark, [payload])).first().malformed
+
+
+def test_amounts_beyond_the_range_of_cents_become_errors(spark):
+    # A made-up statement line whose amount in cents does not fit a long.
+    line = {"saldoDia": False, "valorLancamento": "999.999.999.999.999.999,00", "ePositivo": True,
+            "dataLancamento": "05/01/2024", "descricaoLancamento": "x"}
+    statement = decode.scan_statement_feed(topic(spark, [json.dumps(line)]))
+    assert normalize.normalize_statement(statement).count() == 0
+    assert [row.description for row in errors.statement_feed_errors(statement).collect()] == ["invalid:valorLancamento"]

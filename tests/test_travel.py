@@ -115,6 +115,19 @@ def test_scan_on_feed_matches_sequential_model(spark, sf001):
     assert {(r.account, r.seq, r.anchor_seq) for r in legs} == expected
 
 
+def test_legs_do_not_depend_on_how_tasks_are_merged(spark, sf001):
+    from ledgerflow.plans.feeds import card_feed
+
+    legs = travel.pair_with_anchor(card_feed(spark, sf001), partitions=16).select("account", "seq", "anchor_seq")
+    rows = lambda df: sorted(df.collect())
+    alone = rows(legs)
+    assert alone
+    assert rows(legs.coalesce(1)) == alone
+    assert rows(legs.coalesce(4)) == alone
+    other = spark.createDataFrame([("other", 0, 0)] * 5, legs.schema).repartition(5)
+    assert rows(other.union(legs).where("account != 'other'")) == alone
+
+
 def _transfer(heads, incoming):
     for _, row, exit_if_entered in heads:
         if not anchor_scan.skips(incoming, row):
