@@ -43,7 +43,7 @@ def repeated_lines(docs: DataFrame, max_documents: int = 1, min_chars: int = MIN
     # Read back from a table, this side of the join has a shuffle of its own, so that Spark can
     # split the partition of a line that a great share of all documents holds.
     dropped = keyed.join(staged(found.select("h1", "h2", "keeper"), "repeated-lines"), ["h1", "h2"]).where("doc_id > keeper")
-    return dropped.groupBy("doc_id").agg(F.array_sort(F.collect_list("at")).alias("dropped"))
+    return dropped.groupBy("doc_id").agg(F.array_sort(F.collect_set("at")).alias("dropped"))
 
 
 def without_positions(lines: Column, dropped: Column) -> Column:
