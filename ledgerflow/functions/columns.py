@@ -21,11 +21,8 @@ ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}
 LEGACY_TIMESTAMP_FORMAT = "MMM d, yyyy[,] h:mm:ss a"
 NARROW_NO_BREAK_SPACE = "\u202f"
 
-# A plain decimal number: optional sign, digits, optional fraction. Numbers that
-# were sent as JSON numbers come back in Java's shortest form, which uses an
-# exponent at and above ten million ("1.2345678E7"); that form is also accepted.
+# A plain decimal number: optional sign, digits, optional fraction.
 PLAIN_DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
-JAVA_EXPONENT_PATTERN = r"^-?\d\.\d+E-?\d+$"
 
 
 def iso_instant(text: Column) -> Column:
@@ -50,7 +47,7 @@ def utc_iso_text(ts: Column) -> Column:
 
 
 def is_plain_decimal(text: Column) -> Column:
-    return text.rlike(PLAIN_DECIMAL_PATTERN) | text.rlike(JAVA_EXPONENT_PATTERN)
+    return text.rlike(PLAIN_DECIMAL_PATTERN)
 
 
 def decimal_or_null(text: Column, precision: int = 38, scale: int = 18) -> Column:
@@ -68,6 +65,11 @@ def cents_exact(amount: Column) -> Column:
     return F.floor(amount * F.lit(100) + F.lit(0.5).cast("decimal(2,1)")).try_cast("long")
 
 
+def total_cents(value: Column) -> Column:
+    """Sum of cents. The running sum may pass the range of a long; a total beyond it is null."""
+    return F.sum(value.cast("decimal(38,0)")).try_cast("long")
+
+
 def cents_single_precision(amount_text: Column) -> Column:
     """Cents as the original 32-bit float arithmetic gives them.
 

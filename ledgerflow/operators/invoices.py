@@ -13,6 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.columns import total_cents
+
 START = dt.date(2023, 1, 1)
 END = dt.date(2025, 1, 1)
 STEP_DAYS = 31
@@ -29,7 +31,7 @@ def monthly_invoices(card_entries: DataFrame) -> DataFrame:
     """
     return (card_entries.where(F.col("timestamp").isNotNull())
             .groupBy(F.year("timestamp").alias("year"), F.month("timestamp").alias("month"))
-            .agg(F.sum("value").cast("long").alias("total")))
+            .agg(total_cents(F.col("value")).alias("total")))
 
 
 def posting_dates(spark: SparkSession, start: dt.date = START, end: dt.date = END,

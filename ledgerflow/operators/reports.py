@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.columns import total_cents
 from ledgerflow.functions.text import nfc_trim
 from ledgerflow.operators.ranking import top_k_per_group
 
@@ -28,14 +29,14 @@ def card_spend_by_category_month(card_entries: DataFrame) -> DataFrame:
     """Total and count of card entries per UTC year, month and label (label as given)."""
     return (card_entries.where(F.col("timestamp").isNotNull())
             .groupBy(*_month_cols(), F.col("label"))
-            .agg(F.sum("value").cast("long").alias("total"), F.count(F.lit(1)).alias("purchases")))
+            .agg(total_cents(F.col("value")).alias("total"), F.count(F.lit(1)).alias("purchases")))
 
 
 def account_flow_by_month(account_entries: DataFrame) -> DataFrame:
     """Total and count of account entries per bank, UTC year, month and way."""
     return (account_entries.where(F.col("timestamp").isNotNull())
             .groupBy(F.col("account"), *_month_cols(), F.col("way"))
-            .agg(F.sum("value").cast("long").alias("total"), F.count(F.lit(1)).alias("entries")))
+            .agg(total_cents(F.col("value")).alias("total"), F.count(F.lit(1)).alias("entries")))
 
 
 def running_balance_by_bank(account_entries: DataFrame) -> DataFrame:
@@ -47,9 +48,11 @@ def running_balance_by_bank(account_entries: DataFrame) -> DataFrame:
     signed = F.when(F.col("way") == F.lit("IN"), F.col("value")).when(F.col("way") == F.lit("OUT"), -F.col("value"))
     daily = (account_entries.where(F.col("timestamp").isNotNull())
              .groupBy("account", F.to_date("timestamp").alias("post_date"))
-             .agg(F.coalesce(F.sum(signed), F.lit(0)).cast("long").alias("net")))
+             .agg(F.coalesce(F.sum(signed.cast("decimal(38,0)")), F.lit(0)).alias("net")))
     running = Window.partitionBy("account").orderBy("post_date").rowsBetween(Window.unboundedPreceding, 0)
-    return daily.withColumn("balance", F.sum("net").over(running).cast("long"))
+    balance = F.sum("net").over(running)
+    return daily.select("account", "post_date", F.col("net").try_cast("long").alias("net"),
+                        balance.try_cast("long").alias("balance"))
 
 
 def merchant_spend(card_entries: DataFrame) -> DataFrame:
@@ -61,14 +64,14 @@ def merchant_spend(card_entries: DataFrame) -> DataFrame:
     """
     by_text = (card_entries.where(F.col("timestamp").isNotNull() & F.col("description").isNotNull())
                .groupBy(*_month_cols(), F.col("description"))
-               .agg(F.sum("value").cast("long").alias("value")))
+               .agg(total_cents(F.col("value")).alias("value")))
     return by_text.select("year", "month", nfc_trim(F.col("description")).alias("merchant"), "value")
 
 
 def top_merchants_by_month(card_entries: DataFrame, k: int = 10) -> DataFrame:
     """The k merchants with the highest spend per month; ties by merchant in code-point order."""
     totals = (merchant_spend(card_entries).groupBy("year", "month", "merchant")
-              .agg(F.sum("value").cast("long").alias("total")))
+              .agg(total_cents(F.col("value")).alias("total")))
     ranked = top_k_per_group(totals, ["year", "month"], [F.col("total").desc(), F.col("merchant").asc()], k,
                              salt_cols=["merchant"])
     return ranked.select("year", "month", "rank", "merchant", "total")
@@ -88,7 +91,7 @@ def top_income_sources(account_entries: DataFrame, k: int = 5) -> DataFrame:
     """Per bank, the k sources with the most incoming money; ties by source, null last."""
     totals = (account_entries.where(F.col("way") == F.lit("IN"))
               .groupBy("account", "source")
-              .agg(F.sum("value").cast("long").alias("total"), F.count(F.lit(1)).alias("entries")))
+              .agg(total_cents(F.col("value")).alias("total"), F.count(F.lit(1)).alias("entries")))
     ranked = top_k_per_group(totals, ["account"], [F.col("total").desc(), F.col("source").asc_nulls_last()], k,
                              salt_cols=["source"])
     return ranked.select("account", "rank", "source", "total", "entries")

@@ -47,7 +47,7 @@ RANGE = "range_number"
 ORDERS = {"seq": ["seq"], "time": ["t_us", "seq"]}
 
 
-def _scan_partitions(card: DataFrame, partitions: int | None, order_by: str = "seq") -> DataFrame:
+def _scan_partitions(found: DataFrame, partitions: int | None, order_by: str = "seq") -> DataFrame:
     """Candidates range-partitioned and sorted by (account, seq), checkpointed in the shared folder.
 
     Without an explicit ``partitions`` the number of ranges is left to adaptive
@@ -58,10 +58,10 @@ def _scan_partitions(card: DataFrame, partitions: int | None, order_by: str = "s
     fixes the ranges both scan passes read. Each row carries its range's number, as a
     later ``coalesce`` or ``union`` puts ranges into other tasks.
     """
-    spark = card.sparkSession
+    spark = found.sparkSession
     checkpoint_root(spark)
     ship_package(spark)
-    candidates = travel_candidates(card).persist(StorageLevel.MEMORY_AND_DISK)
+    candidates = found.persist(StorageLevel.MEMORY_AND_DISK)
     keys = ["account", *ORDERS[order_by]]
     ranged = (candidates.repartitionByRange(partitions, *keys) if partitions
               else candidates.repartitionByRange(*keys))
@@ -86,9 +86,14 @@ def pair_with_anchor(card: DataFrame, partitions: int | None = None, order_by: s
     and that order so that a busy account spreads over many tasks, then scanned
     in two passes whose boundary summaries hold a few rows per partition.
     """
+    return pair_candidates(travel_candidates(card), partitions, order_by)
+
+
+def pair_candidates(candidates: DataFrame, partitions: int | None = None, order_by: str = "seq") -> DataFrame:
+    """:func:`pair_with_anchor` for purchases that :func:`travel_candidates` has already chosen."""
     if order_by not in ORDERS:
         raise ValueError(f"order_by must be one of {sorted(ORDERS)}")
-    ordered = _scan_partitions(card, partitions, order_by)
+    ordered = _scan_partitions(candidates, partitions, order_by)
 
     def summarize(batches):
         for number, rows in _by_range(batches):

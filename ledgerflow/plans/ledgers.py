@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerflow.operators import invoices, normalize, reports
 from ledgerflow.plans import feeds
-from ledgerflow.sinks import publish
+from ledgerflow.session import work_dir
+from ledgerflow.sinks import publish, tables
 from ledgerflow.sources import decode
 from ledgerflow.sources.topics import ALL_TOPICS, read_topic, topic_path
 
@@ -29,8 +31,17 @@ def lookup_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     return invoices.lookup_invoices(invoices.posting_dates(spark), monthly_invoices(spark, data_dir))
 
 
+def _invoice_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes each invoice as a message of a first-bank feed and decodes that feed."""
+    feed = work_dir(spark, "invoice_feed")
+    invoices.invoice_messages(invoices.post_invoices(lookup_invoices(spark, data_dir))).write.parquet(feed)
+    return decode.scan_tagged_feed(read_topic(spark, feed, spread=False))
+
+
 def post_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
-    return invoices.post_invoices(lookup_invoices(spark, data_dir))
+    """Posts the invoices into a first-bank feed and returns the records as that feed holds them."""
+    return _invoice_feed(spark, data_dir).select(
+        "postDate", "title", "detail", "footer", "tags", F.col("amount").cast("decimal(20,6)").alias("amount"), "strikethrough")
 
 
 def invoice_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,9 +49,10 @@ def invoice_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_invoice_posting_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Posts each invoice as a tagged-feed message, then normalizes it like any first-bank entry."""
-    messages = invoices.invoice_messages(post_invoices(spark, data_dir))
-    return normalize.normalize_tagged(decode.scan_tagged_feed(messages))
+    """Posts each invoice as a tagged-feed message, normalizes it like any first-bank entry and stores it in the ledger."""
+    target = work_dir(spark, "invoice_ledger")
+    tables.store_account_entries(normalize.normalize_tagged(_invoice_feed(spark, data_dir)), target, "invoices", 0)
+    return tables.read_table(spark, target, "account_entries").drop("created_at")
 
 
 # -- reports --------------------------------------------------------------
@@ -114,19 +126,30 @@ def error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- publishing -----------------------------------------------------------
 
+def _published(messages: DataFrame, name: str) -> DataFrame:
+    """Writes the messages to a new topic and returns their payloads as a reader of the topic gets them."""
+    topic = work_dir(messages.sparkSession, name)
+    messages = messages.persist()
+    try:
+        publish.append_to_topic(messages, topic, batch_id=0)
+    finally:
+        messages.unpersist()
+    return read_topic(messages.sparkSession, topic, spread=False).select("payload")
+
+
 def publish_card_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return publish.card_entry_messages(card_entries(spark, data_dir))
+    return _published(publish.card_entry_messages(card_entries(spark, data_dir)), "card_entry_topic")
 
 
 def publish_account_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return publish.account_entry_messages(account_entries(spark, data_dir))
+    return _published(publish.account_entry_messages(account_entries(spark, data_dir)), "account_entry_topic")
 
 
 def publish_frauds(spark: SparkSession, data_dir: str) -> DataFrame:
     from ledgerflow.plans.travel import detect_impossible_travel
 
-    return publish.fraud_messages(detect_impossible_travel(spark, data_dir))
+    return _published(publish.fraud_messages(detect_impossible_travel(spark, data_dir)), "fraud_topic")
 
 
 def publish_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return publish.error_messages(feeds.raw_feed_errors(spark, data_dir))
+    return _published(publish.error_messages(feeds.raw_feed_errors(spark, data_dir)), "error_topic")

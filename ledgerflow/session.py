@@ -20,14 +20,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
-}
-
-
-# For streams with many accounts: keep the travel anchors in RocksDB instead of
-# executor memory. Set before the first run of a checkpoint; it cannot change later.
-LARGE_STATE_CONF = {
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Every micro-batch of the travel check writes a checkpoint; Spark removes those it no longer needs.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

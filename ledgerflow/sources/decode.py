@@ -4,7 +4,8 @@ Each payload is parsed once with ``from_json`` against a fixed schema. The parse
 flags the record (through its corrupt-record column) when the text is not one JSON
 object or a declared number, boolean, array or object has another JSON type:
 a quoted number, a quoted boolean, or a card amount written with a decimal point
-or an exponent. A null or empty payload parses to null and is flagged as well.
+or an exponent. In the card feed and the processed topics, a number or an object in
+place of a text flags the record as well. A null or empty payload parses to null and is flagged as well.
 Decoded columns of a flagged record are null, so no downstream rule can
 accidentally use half-parsed data. Unknown keys are ignored and absent keys are
 null. Text values are kept exactly.
@@ -55,13 +56,13 @@ def _parse(topic: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def _decoded(topic: DataFrame, schema: T.StructType, fields: dict[str, Column],
-             extra_malformed: Column | None = None) -> DataFrame:
+             extra_malformed: Column | None = None, text_fields: tuple[str, ...] = ()) -> DataFrame:
     """Parse once, then expose ``malformed`` and the decoded fields (null when malformed)."""
     parsed = _parse(topic, schema)
     malformed = (F.col(_PARSED).isNull() | F.col(f"{_PARSED}.{schemas.CORRUPT}").isNotNull()
                  | (F.size(F.col(f"{_PARSED}.{_VALUE}")) != 1) | F.get(F.col(f"{_PARSED}.{_VALUE}"), F.lit(0)).isNull() | F.col(f"{_PARSED}.{_END}").isNull())
-    if extra_malformed is not None:
-        malformed = malformed | F.coalesce(extra_malformed, F.lit(False))
+    for failed in ([] if extra_malformed is None else [extra_malformed]) + [~_is_text(name) for name in text_fields]:
+        malformed = malformed | F.coalesce(failed, F.lit(False))
     flagged = parsed.select("seq", "published_at", "payload", F.col(_PARSED), malformed.alias("malformed"))
     return flagged.select(
         "seq", "published_at", "payload", "malformed",
@@ -73,6 +74,16 @@ def _p(name: str) -> Column:
     return reduce(lambda column, field: column[field], name.split("."), F.get(F.col(f"{_PARSED}.{_VALUE}"), F.lit(0)))
 
 
+def _text(name: str) -> Column:
+    """A text field's value; a JSON null gives null."""
+    return F.try_variant_get(_p(name), "$", "string")
+
+
+def _is_text(name: str) -> Column:
+    """Whether a field holds a JSON text or null; null if the key is absent."""
+    return F.schema_of_variant(_p(name)).isin("STRING", "VOID")
+
+
 def scan_card_feed(topic: DataFrame) -> DataFrame:
     """Typed card purchases.
 
@@ -81,19 +92,19 @@ def scan_card_feed(topic: DataFrame) -> DataFrame:
     Columns: seq, payload, malformed, account, time, title, amount, description,
     status, lat, lon, subcategory.
     """
-    time_text = _p("time")
+    time_text = _text("time")
     bad_time = time_text.isNotNull() & (~time_text.rlike(ISO_INSTANT_PATTERN) | iso_instant(time_text).isNull())
     return _decoded(topic, schemas.CARD_FEED, {
-        "account": _p("account"),
+        "account": _text("account"),
         "time": iso_instant(time_text),
-        "title": _p("title"),
+        "title": _text("title"),
         "amount": _p("amount"),
-        "description": _p("description"),
-        "status": _p("details.status"),
+        "description": _text("description"),
+        "status": _text("details.status"),
         "lat": _p("details.lat"),
         "lon": _p("details.lon"),
-        "subcategory": _p("details.subcategory"),
-    }, extra_malformed=bad_time)
+        "subcategory": _text("details.subcategory"),
+    }, extra_malformed=bad_time, text_fields=("account", "time", "title", "description", "details.status", "details.subcategory"))
 
 
 def scan_tagged_feed(topic: DataFrame) -> DataFrame:
@@ -104,17 +115,19 @@ def scan_tagged_feed(topic: DataFrame) -> DataFrame:
     flagging the whole message. ``amount_text`` keeps the text for the
     single-precision mode.
     """
-    amount_text = _p("amount")
+    amount_text, amount_kind = _text("amount"), F.schema_of_variant(_p("amount"))
+    amount = (F.when(amount_kind == "STRING", decimal_or_null(amount_text))
+              .when(amount_kind != "BOOLEAN", F.try_variant_get(_p("amount"), "$", "decimal(38,18)")))
     return _decoded(topic, schemas.TAGGED_FEED, {
         "strikethrough": _p("strikethrough"),
-        "amount": decimal_or_null(amount_text),
+        "amount": amount,
         "tags": _p("tags"),
         "postDate": _p("postDate"),
         "title": _p("title"),
         "footer": _p("footer"),
         "detail": _p("detail"),
         "amount_text": amount_text,
-        "amount_invalid": amount_text.isNotNull() & decimal_or_null(amount_text).isNull(),
+        "amount_invalid": amount_text.isNotNull() & amount.isNull(),
     })
 
 
@@ -136,44 +149,44 @@ def scan_statement_feed(topic: DataFrame) -> DataFrame:
 def scan_card_entry_topic(topic: DataFrame) -> DataFrame:
     """Card ledger messages; ``timestamp_text`` is kept to tell absent from unreadable."""
     return _decoded(topic, schemas.CARD_ENTRY_MESSAGE, {
-        "timestamp": topic_timestamp(_p("timestamp")),
+        "timestamp": topic_timestamp(_text("timestamp")),
         "value": _p("value"),
-        "label": _p("label"),
-        "description": _p("description"),
-        "timestamp_text": _p("timestamp"),
-    })
+        "label": _text("label"),
+        "description": _text("description"),
+        "timestamp_text": _text("timestamp"),
+    }, text_fields=("timestamp", "label", "description"))
 
 
 def scan_account_entry_topic(topic: DataFrame) -> DataFrame:
     """Account ledger messages, values exactly as given (no case folding)."""
     return _decoded(topic, schemas.ACCOUNT_ENTRY_MESSAGE, {
-        "timestamp": topic_timestamp(_p("timestamp")),
+        "timestamp": topic_timestamp(_text("timestamp")),
         "value": _p("value"),
-        "way": _p("way"),
-        "source": _p("source"),
-        "account": _p("account"),
-        "description": _p("description"),
-        "timestamp_text": _p("timestamp"),
-    })
+        "way": _text("way"),
+        "source": _text("source"),
+        "account": _text("account"),
+        "description": _text("description"),
+        "timestamp_text": _text("timestamp"),
+    }, text_fields=("timestamp", "way", "source", "account", "description"))
 
 
 def scan_fraud_topic(topic: DataFrame) -> DataFrame:
     """Alert messages: policy and its evidence array, elements in order."""
     return _decoded(topic, schemas.FRAUD_MESSAGE, {
-        "policy": _p("policy"),
+        "policy": _text("policy"),
         "source_events": _p("source_events"),
-    })
+    }, text_fields=("policy",))
 
 
 def scan_error_topic(topic: DataFrame) -> DataFrame:
     """Rejected-record messages; metadata is the raw rejected text, kept as given."""
     return _decoded(topic, schemas.ERROR_MESSAGE, {
-        "timestamp": topic_timestamp(_p("timestamp")),
-        "step": _p("step"),
-        "description": _p("description"),
-        "metadata": _p("metadata"),
-        "timestamp_text": _p("timestamp"),
-    })
+        "timestamp": topic_timestamp(_text("timestamp")),
+        "step": _text("step"),
+        "description": _text("description"),
+        "metadata": _text("metadata"),
+        "timestamp_text": _text("timestamp"),
+    }, text_fields=("timestamp", "step", "description", "metadata"))
 
 
 CARD_FEED_COLUMNS = ["seq", "payload", "malformed", "account", "time", "title", "amount",

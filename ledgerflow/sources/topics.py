@@ -20,6 +20,9 @@ RAW_FEEDS = ("card_feed", "tagged_feed", "statement_feed")
 PROCESSED_TOPICS = ("card_entry_topic", "account_entry_topic", "fraud_topic", "error_topic")
 ALL_TOPICS = RAW_FEEDS + PROCESSED_TOPICS
 
+# The bits of seq from here on name the writer; a topic with one producer only has writer 0.
+WRITER_SHIFT = 59
+
 
 def topic_path(data_dir: str, topic: str) -> str:
     """Location of a topic table inside a data folder."""
@@ -59,16 +62,28 @@ def spread_over_cores(topic: DataFrame, per_split: int = MESSAGES_PER_SPLIT) ->
     return topic.repartition(wanted, F.col("seq")) if wanted > current else topic
 
 
-def read_topic_since(spark: SparkSession, path: str, position: int | None = None) -> DataFrame:
+def latest_positions(messages: DataFrame) -> dict[int, int]:
+    """The highest seq of each writer (16 at most) among ``messages``: where to go on reading next time."""
+    writer = F.shiftright("seq", WRITER_SHIFT)
+    return {row.writer: row.seq for row in messages.groupBy(writer.alias("writer")).agg(F.max("seq").alias("seq")).collect()}
+
+
+def read_topic_since(spark: SparkSession, path: str, position: int | dict[int, int] | None = None) -> DataFrame:
     """Messages after a saved position (every message when there is none), in seq order.
 
+    Where several writers append to a topic, each numbers its own messages, so a position is
+    the dictionary that :func:`latest_positions` gives; a writer it does not name is read from
+    its start. A single number stands for its own writer alone.
+
     Nothing is decoded or dropped: malformed, null and repeated payloads all come
     back as stored. The filter reaches the Parquet scan, so row groups entirely at
     or before the position are skipped.
     """
-    topic = read_topic(spark, path)
-    if position is not None:
-        topic = topic.where(F.col("seq") > F.lit(position))
+    topic = read_topic(spark, path, spread=False)
+    if isinstance(position, int):
+        position = {position >> WRITER_SHIFT: position}
+    for writer, seq in (position or {}).items():
+        topic = topic.where((F.col("seq") > seq) | (F.col("seq") < writer << WRITER_SHIFT))
     return topic.select("seq", "payload").orderBy("seq")
 
 

@@ -1,8 +1,8 @@
 """Continuous jobs: raw feeds to ledger, alert and error topics, and topics to tables.
 
 Every job is a set of Structured Streaming queries over file-backed topics. Each
-query keeps its own checkpoint (consumed files and, for the travel check, the
-per-account anchors), so a stopped job restarts from where it stopped: it neither
+query keeps its own checkpoint (consumed files, and beside it the per-account anchors
+of the travel check), so a stopped job restarts from where it stopped: it neither
 loses nor repeats messages. Outputs are written per micro-batch into sub-folders
 named by the batch, with ``overwrite``, so a batch that is run again after a
 failure replaces its own earlier output.
@@ -26,7 +26,7 @@ from ledgerflow.operators import errors, invoices, normalize, travel
 from ledgerflow.sinks import publish, tables
 from ledgerflow.sources import decode
 from ledgerflow.sources.topics import spread_over_cores, stream_topic
-from ledgerflow.streaming.travel_state import stream_legs
+from ledgerflow.streaming.travel_state import legs_of_batch
 
 # Writer ids keep seq unique when two queries publish into the same topic.
 CARD_WRITER, ACCOUNT_WRITER, TRAVEL_WRITER, STORAGE_WRITER = 1, 2, 3, 4
@@ -82,22 +82,6 @@ def _start(df: DataFrame, name: str, checkpoint: str, batch: Callable[[DataFrame
         conf.set("spark.sql.shuffle.partitions", previous)
 
 
-def _persisted(batch: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
-    """Run a batch function over a persisted micro-batch that is read more than once.
-
-    Publishing numbers the rows (one small job) before writing them; without the
-    cache each read would run the micro-batch's plan, stateful steps included,
-    again.
-    """
-    def run(df: DataFrame, batch_id: int) -> None:
-        df.persist()
-        try:
-            batch(df, batch_id)
-        finally:
-            df.unpersist()
-    return run
-
-
 def _spreading(batch: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
     """Spread each raw micro-batch over the cores before ``batch`` reads it."""
     def run(raw: DataFrame, batch_id: int) -> None:
@@ -165,34 +149,41 @@ def start_account_ledger(spark: SparkSession, tagged_feed: str, statement_feed:
 def start_travel(spark: SparkSession, card_feed: str, topics: Topics, checkpoint: str,
                  max_kmh: float = travel.MAX_KMH, compat: bool = False, available_now: bool = True,
                  interval: str = "10 seconds", max_files: int | None = None,
-                 state_partitions: int | None = None) -> StreamingQuery:
-    """In-person purchases to impossible-travel alerts, anchors kept in streaming state."""
-    card = decode.scan_card_feed(stream_topic(spark, card_feed, max_files))
-    alerts = travel.alerts(travel.measure_travel(stream_legs(card), compat=compat), max_kmh)
+                 report_errors: bool = True) -> StreamingQuery:
+    """In-person purchases to impossible-travel alerts; each account's anchor is kept across batches and restarts.
 
-    def batch(df: DataFrame, batch_id: int) -> None:
-        publish.append_to_topic(publish.fraud_messages(df), topics.frauds, batch_id, TRAVEL_WRITER)
+    ``report_errors`` sends the card feed's rejections to the error topic. Switch it off
+    where :func:`start_card_ledger` runs over the same feed and reports them already.
+    """
+    raw = stream_topic(spark, card_feed, max_files)
+
+    def batch(card: DataFrame, batch_id: int) -> None:
+        legs = legs_of_batch(card, os.path.join(checkpoint, "travel_anchors"), batch_id)
+        try:
+            found = travel.alerts(travel.measure_travel(legs, compat=compat), max_kmh)
+            publish.append_to_topic(publish.fraud_messages(found), topics.frauds, batch_id, TRAVEL_WRITER)
+        finally:
+            legs.unpersist()
+        if report_errors:
+            publish.append_to_topic(publish.error_messages(errors.card_feed_errors(card)), topics.errors, batch_id,
+                                    TRAVEL_WRITER)
 
-    return _start(alerts.select("policy", "source_events"), "travel", checkpoint, _persisted(batch),
-                  available_now, interval, state_partitions=state_partitions)
+    return _start(raw, "travel", checkpoint, _decoding(decode.scan_card_feed, batch), available_now, interval)
 
 
 def run_processing(spark: SparkSession, card_feed: str, tagged_feed: str, statement_feed: str,
                    topics: Topics, checkpoint: str, available_now: bool = True,
-                   interval: str = "10 seconds", max_files: int | None = None,
-                   state_partitions: int | None = None) -> list[StreamingQuery]:
+                   interval: str = "10 seconds", max_files: int | None = None) -> list[StreamingQuery]:
     """The processing job: three raw feeds to the card, account, fraud and error topics.
 
-    ``max_files`` bounds the files read per micro-batch, and with it the rows of
-    one account that the travel state function holds at once; ``state_partitions``
-    sets how many partitions hold the anchors when the checkpoint is new.
+    ``max_files`` bounds the files read per micro-batch.
     """
     return [
         start_card_ledger(spark, card_feed, topics, checkpoint, available_now, interval, max_files),
         start_account_ledger(spark, tagged_feed, statement_feed, topics, checkpoint, available_now, interval,
                              max_files),
         start_travel(spark, card_feed, topics, checkpoint, available_now=available_now, interval=interval,
-                     max_files=max_files, state_partitions=state_partitions),
+                     max_files=max_files, report_errors=False),
     ]
 
 

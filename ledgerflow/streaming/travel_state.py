@@ -1,52 +1,38 @@
-"""The travel check on a stream: one anchor per account kept in streaming state.
-
-Candidates are grouped by account with ``applyInPandasWithState``. In each
-micro-batch an account's rows are sorted by seq and run through the same step
-function as the batch scan, starting from the anchor stored in the state; the new
-anchor is stored back. The state never expires: an anchor lives as long as the
-job and survives restarts through the checkpoint. Rows must reach the stream in
-seq order across batches (files written in seq order; with a message broker, a
-topic keyed by account).
+"""The travel check on a stream: one anchor per account, kept between micro-batches.
+
+Each account's anchor is put before its new purchases, and the batch scan pairs them as
+it would a whole feed, so a busy account spreads over many tasks. The anchors lie beside
+the checkpoint, in two folders that take turns: a micro-batch reads what the one before
+it wrote, and one that runs again after a failure replaces only its own. Rows must reach
+the stream in seq order across batches (files written in seq order; with a message
+broker, a topic keyed by account).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from ledgerflow.operators import anchor_scan
-from ledgerflow.operators.travel import travel_candidates
-
-STATE_SCHEMA = "seq long, t_us long, lat double, lon double, title string, description string"
-
-
-def _advance(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    account = key[0]
-    rows = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
-    anchor = tuple(state.get) if state.exists else None
-    records = list(zip(rows["seq"].tolist(), rows["t_us"].tolist(), rows["lat"].tolist(), rows["lon"].tolist(),
-                       rows["title"].tolist(), rows["description"].tolist()))
-    legs, anchor = anchor_scan.run(records, anchor)
-    if anchor is not None:
-        state.update(anchor)
-    if legs:
-        yield anchor_scan.frame([(account,) + cur + anc for cur, anc in legs], anchor_scan.LEG_SCHEMA)
-
-
-def stream_legs(card: DataFrame) -> DataFrame:
-    """Anchor legs of a decoded card stream, with the same columns as the batch scan."""
-    from ledgerflow.session import ship_package
-
-    ship_package(card.sparkSession)
-    raw = (travel_candidates(card).groupBy("account")
-           .applyInPandasWithState(_advance, anchor_scan.LEG_SCHEMA, STATE_SCHEMA, "append",
-                                   GroupStateTimeout.NoTimeout))
-    return raw.select(
-        "seq", "account", F.timestamp_micros("t_us").alias("time"), "lat", "lon", "title", "description",
-        "anchor_seq", F.timestamp_micros("anchor_t_us").alias("anchor_time"), "anchor_lat", "anchor_lon",
-        "anchor_title", "anchor_description",
-    )
+
+from ledgerflow.operators.travel import pair_candidates, travel_candidates
+
+PURCHASE = ["seq", "t_us", "lat", "lon", "title", "description"]
+ANCHOR_SCHEMA = "account string, seq long, t_us long, lat double, lon double, title string, description string"
+
+
+def legs_of_batch(card: DataFrame, anchors: str, batch_id: int) -> DataFrame:
+    """Anchor legs of one decoded micro-batch, after saving the anchors that the next one starts from.
+
+    The legs are persisted; the caller frees them.
+    """
+    purchases = travel_candidates(card)
+    if batch_id:
+        before = card.sparkSession.read.schema(ANCHOR_SCHEMA).parquet(f"{anchors}/{(batch_id - 1) % 2}")
+        purchases = before.unionByName(purchases)
+    legs = pair_candidates(purchases).persist(StorageLevel.MEMORY_AND_DISK)
+    # The purchase of an account's last leg is its anchor; without a leg, its first purchase still is.
+    first = purchases.groupBy("account").agg(F.min_by(F.struct(*PURCHASE), "seq").alias("anchor"))
+    moved = legs.withColumn("t_us", F.unix_micros("time")).select("account", F.struct(*PURCHASE).alias("anchor"))
+    last = first.unionByName(moved).groupBy("account").agg(F.max_by("anchor", "anchor.seq").alias("anchor"))
+    last.select("account", "anchor.*").write.mode("overwrite").parquet(f"{anchors}/{batch_id % 2}")
+    return legs

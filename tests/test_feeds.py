@@ -48,7 +48,7 @@ def test_card_without_details_keeps_ledger_row_and_reports_travel_error(spark):
     None, "", "{bad", "null", "[]", '{"account": "a", "am', "﻿" + json.dumps(CARD), "{}}",
     json.dumps(CARD) + " x", json.dumps(CARD) + "]", json.dumps(CARD) + "," + json.dumps(CARD),
     changed(CARD, amount="1250"), changed(CARD, amount=12.5), '{"amount": 1e3}',
-    changed(CARD, time="05/01/2024 09:00"),
+    changed(CARD, time="05/01/2024 09:00"), changed(CARD, account=5), changed(CARD, title={"a": 1}),
 ])
 def test_card_malformed_forms(spark, payload):
     # Deliberately broken messages, made up for the test.
@@ -219,3 +219,22 @@ def test_amounts_beyond_the_range_of_cents_become_errors(spark):
     statement = decode.scan_statement_feed(topic(spark, [json.dumps(line)]))
     assert normalize.normalize_statement(statement).count() == 0
     assert [row.description for row in errors.statement_feed_errors(statement).collect()] == ["invalid:valorLancamento"]
+
+
+@pytest.mark.parametrize("amount, cents", [
+    ('"1.5E3"', None), ("1.5E3", 150000), ("0.0049999999", 0), ('"0.005"', 1), ("12345678901234.567891", 1234567890123457),
+    ("true", None), ("12345678.5", 1234567850),
+])
+def test_tagged_amount_is_exact(spark, amount, cents):
+    payload = changed(TAGGED, amount="?").replace('"?"', amount)
+    tagged = decode.scan_tagged_feed(topic(spark, [payload]))
+    assert [r.value for r in normalize.normalize_tagged(tagged).collect()] == ([] if cents is None else [cents])
+    assert [r.description for r in errors.tagged_feed_errors(tagged).collect()] == (["invalid:amount"] if cents is None else [])
+
+
+def test_monthly_total_passes_the_range_of_a_long_on_the_way(spark):
+    from ledgerflow.operators.invoices import monthly_invoices
+
+    amounts = [2**63 - 1, 1000, -5000]
+    card = card_rows(spark, [changed(CARD, amount=a) for a in amounts])
+    assert [r.total for r in monthly_invoices(normalize.normalize_card(card)).collect()] == [sum(amounts)]

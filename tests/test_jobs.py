@@ -2,13 +2,14 @@ import os
 import tempfile
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import normalize, travel
 from ledgerflow.plans import feeds, ledgers, storage, streams
 from ledgerflow.sinks import publish, tables
 from ledgerflow.sources import decode
-from ledgerflow.sources.topics import read_topic, topic_path
+from ledgerflow.sources.topics import latest_positions, read_topic, read_topic_since, topic_path
 from ledgerflow.streaming import jobs
 
 
@@ -71,6 +72,37 @@ def test_topic_seq_is_unique_and_dense(spark, sf001):
     assert seqs == list(range(base, base + len(seqs)))
 
 
+def test_reader_of_two_writers_gets_every_later_message_once(spark):
+    # Made-up messages: both writers append again after the reader saved its position.
+    topic = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    send = lambda text, batch, writer: publish.append_to_topic(
+        spark.createDataFrame([(text,)], "payload string"), topic, batch, writer)
+    send("a1", 0, 1)
+    send("b1", 0, 2)
+    position = latest_positions(read_topic_since(spark, topic))
+    assert read_topic_since(spark, topic, position).count() == 0
+    send("a2", 1, 1)
+    send("b2", 1, 2)
+    send("c1", 0, 0)
+    assert sorted(r.payload for r in read_topic_since(spark, topic, position).collect()) == ["a2", "b2", "c1"]
+
+
+def test_topic_refuses_batches_beyond_its_seq_range(spark):
+    messages = spark.createDataFrame([("a",)], "payload string")
+    with pytest.raises(ValueError):
+        publish.as_topic_rows(messages, batch_id=1 << 23)
+    with pytest.raises(ValueError):
+        publish.as_topic_rows(messages, writer=16)
+
+
+def test_travel_job_reports_rejected_records(spark, sf001):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    topics = jobs.Topics(os.path.join(work, "topics"))
+    jobs.await_all([jobs.start_travel(spark, topic_path(sf001, "card_feed"), topics, os.path.join(work, "checkpoints"))])
+    reported = decode.scan_error_topic(read_topic(spark, topics.errors)).select("step", "description", "metadata")
+    assert rows(reported) == rows(feeds.card_feed_errors(spark, sf001).select("step", "description", "metadata"))
+
+
 def test_backfill_rerun_replaces_rows(spark, sf001):
     target = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     storage.backfill_card_history(spark, sf001, target)
