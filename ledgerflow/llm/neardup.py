@@ -18,6 +18,8 @@ Arrays of hashes travel in packed rows, one for each part of the input and each
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +40,11 @@ SLICE = 16
 PIVOT_GROWTH = 16
 #: Extra shared shingles that the first step asks for, as a part of the set.
 EXTRA = 10
+#: Words of 64 bits in the map that marks documents to index: 16 MB at most, and room for about 10 million documents.
+MAP_WORDS = 1 << 20
+#: Whether a set has an odd number of shared shingles in each of 256 bins. Sets that differ in
+#: many bins have few shingles in common, so most pairs need no look at their sets.
+ODD_BINS = [f"odd_{k}" for k in range(4)]
 
 
 def _sets(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -156,15 +163,35 @@ def prefix_keys(shingle: np.ndarray, holders: np.ndarray, size: int, percent: in
     return np.concatenate(keys)
 
 
+def odd_bins(shingle: np.ndarray) -> list[int]:
+    """The bins that hold an odd number of the shingles, as bits of one number for each of ``ODD_BINS``."""
+    bins = np.bincount((mix(shingle) >> np.uint64(56)).astype(np.int64), minlength=64 * len(ODD_BINS))
+    return np.packbits((bins & 1).astype(np.uint8)).view(np.int64).tolist()
+
+
+def marked_texts(docs: DataFrame, chosen: DataFrame, words: int = MAP_WORDS) -> DataFrame:
+    """Texts of the chosen documents, found without a shuffle of texts: ``text``.
+
+    The documents set bits in a map of bounded size, which every task gets. Documents that share
+    a bit with a chosen one come along, more of them the fuller the map is.
+    """
+    place = F.xxhash64("doc_id")
+    word, bit = F.pmod(place, F.lit(words)), F.shiftrightunsigned(place, 58).cast("int")
+    one = F.expr("shiftleft(1L, bit)")
+    bits = chosen.where("doc_id is not null").select(word.alias("word"), bit.alias("bit")).groupBy("word").agg(F.bit_or(one).alias("bits"))
+    placed = docs.where("doc_id is not null").select("text", word.alias("word"), bit.alias("bit"))
+    return placed.join(F.broadcast(bits), "word").where(F.col("bits").bitwiseAND(one) != 0).select("text")
+
+
 def index_classes(docs: DataFrame, chosen: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """Shared shingles and keys of the chosen classes that have any key: ``class, n, shared, central, shingles, keys``.
+    """Shared shingles and keys of the chosen classes that have any key: ``class, n, shared, central, shingles, keys``
+    and ``ODD_BINS``.
 
     Of the class's ``n`` shingles, other classes hold the ``shared`` ones in ``shingles``.
     ``central`` is high for the original that many near copies were made from: others hold all
     its shingles, while each copy has some of its own.
     """
     buckets = _buckets(docs)
-    texts_of_chosen = docs.select("doc_id", "text").join(chosen.select("doc_id"), "doc_id").select("text")
     packed_type = "bucket int, owners binary, counts binary, sizes binary, shingles binary"
 
     def all_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,18 +222,21 @@ def index_classes(docs: DataFrame, chosen: DataFrame, percent: int = PERCENT) ->
         for one, a, b in zip(classes.view(np.int64).tolist(), starts, np.append(starts[1:], len(owner))):
             keys = prefix_keys(shingle[a:b], holders[a:b], int(size[a]), percent)
             if len(keys):
-                rows.append((one, int(size[a]), int(b - a), float(holders[a:b].sum() / size[a]), shingle[a:b].tobytes(), keys.tobytes()))
-        columns = zip(*rows) if rows else ([],) * 6
-        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.binary(), pa.binary())
-        return pa.table([pa.array(list(c), kind) for c, kind in zip(columns, kinds)], ["class", "n", "shared", "central", "shingles", "keys"])
+                rows.append((one, int(size[a]), int(b - a), float(holders[a:b].sum() / size[a]), shingle[a:b].tobytes(), keys.tobytes(), *odd_bins(shingle[a:b])))
+        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.binary(), pa.binary(), *(pa.int64() for _ in ODD_BINS))
+        columns = zip(*rows) if rows else ([],) * len(kinds)
+        return pa.table([pa.array(list(c), kind) for c, kind in zip(columns, kinds)], ["class", "n", "shared", "central", "shingles", "keys", *ODD_BINS])
 
-    packed = texts_of_chosen.mapInArrow(all_shingles, packed_type)
+    packed = marked_texts(docs, chosen).mapInArrow(all_shingles, packed_type)
     counted = packed.groupBy("bucket").applyInArrow(count_holders, packed_type + ", holders binary")
-    return counted.groupBy("bucket").applyInArrow(make_keys, "class long, n long, shared long, central double, shingles binary, keys binary")
+    return counted.groupBy("bucket").applyInArrow(make_keys, "class long, n long, shared long, central double, shingles binary, keys binary, " + ", ".join(f"{c} long" for c in ODD_BINS))
 
 
 def _postings(index: DataFrame) -> DataFrame:
-    """The classes under each key that has several, numbered from the most central: ``key, class, n, shared, at``."""
+    """The classes under each key that has several, numbered from the most central: ``key, class, n, shared, at``.
+
+    Near copies meet under many keys. Of the keys with the same classes, one stays.
+    """
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -217,7 +247,11 @@ def _postings(index: DataFrame) -> DataFrame:
 
     listed = index.select("class", "n", "shared", "central", "keys").mapInArrow(unpack, "key long, class long, n long, shared long, central double")
     by_key = W.partitionBy("key")
-    return listed.select("key", "class", "n", "shared", (F.row_number().over(by_key.orderBy(F.desc("central"), "class")) - 1).alias("at"), F.count("*").over(by_key).alias("listed")).where("listed > 1")
+    numbered = listed.select("key", "class", "n", "shared", (F.row_number().over(by_key.orderBy(F.desc("central"), "class")) - 1).alias("at"),
+                             F.count("*").over(by_key).alias("listed"), F.bit_xor(F.xxhash64("class")).over(by_key).alias("classes"))
+    postings = staged(numbered.where("listed > 1"), "shingle-keys")
+    different = postings.where("at = 0").groupBy("listed", "classes").agg(F.min("key").alias("key"))
+    return postings.join(different, "key", "left_semi").select("key", "class", "n", "shared", "at")
 
 
 def _similar(pairs: DataFrame, index: DataFrame, percent: int) -> DataFrame:
@@ -233,31 +267,36 @@ def _similar(pairs: DataFrame, index: DataFrame, percent: int) -> DataFrame:
                 kept.append(100 * common >= percent * (total - common))
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
+    # Few pairs are sent to the sets; only the sets that they name move.
     sets = index.select("class", "n", "shingles")
     second = sets.select(F.col("class").alias("b"), F.col("n").alias("n_b"), F.col("shingles").alias("set_b"))
-    first = sets.select(F.col("class").alias("a"), F.col("n").alias("n_a"), F.col("shingles").alias("set_a"))
+    first = sets.join(pairs.select(F.col("a").alias("class")).distinct(), "class", "left_semi").select(F.col("class").alias("a"), F.col("n").alias("n_a"), F.col("shingles").alias("set_a"))
     joined = pairs.join(second, "b").join(first, "a")
     return joined.select("a", "b", "set_a", "set_b", (F.col("n_a") + F.col("n_b")).alias("total")).mapInArrow(compare, "a long, b long")
 
 
 def link_classes(index: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Connected components of similar classes: ``node, component``. Classes without links are left out."""
-    postings = staged(_postings(index), "shingle-keys")
+    postings = staged(_postings(index), "different-keys")
+    classes = index.select("class", *ODD_BINS)
     links = components = None
     first, last = 0, 1
     while True:
-        labelled = postings.withColumn("component", F.col("class"))
+        named = classes.withColumn("component", F.col("class"))
         if components is not None:
-            labelled = postings.join(components, F.col("class") == F.col("node"), "left").select(*postings.columns, F.coalesce("component", "class").alias("component"))
+            named = classes.join(components, F.col("class") == F.col("node"), "left").select(*classes.columns, F.coalesce("component", "class").alias("component"))
+        labelled = postings.join(named, "class")
         open_keys = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.max("at").alias("end")).where((F.col("low") < F.col("high")) & (F.col("end") > first))
         labelled = staged(labelled.join(open_keys.select("key"), "key", "left_semi"), "open-keys")
         if labelled.isEmpty():
             break
-        found = staged(_similar(_candidates(labelled, first, last, percent), index, percent), "similar")
+        # Once written, few pairs are known to be few, and the sets stay where they are.
+        pairs = staged(_candidates(labelled, first, last, percent), "pairs")
+        found = staged(_similar(pairs, index, percent), "similar")
         if not found.isEmpty():
             links = found if links is None else links.unionByName(found)
             components = staged(connected_components(links), "components")
-        postings = labelled.drop("component")
+        postings = labelled.drop("component", *ODD_BINS)
         first, last = last, last * PIVOT_GROWTH
     return components if components is not None else connected_components(postings.limit(0).select(F.col("class").alias("a"), F.col("class").alias("b")))
 
@@ -265,9 +304,10 @@ def link_classes(index: DataFrame, percent: int = PERCENT) -> DataFrame:
 def _candidates(postings: DataFrame, first: int, last: int, percent: int) -> DataFrame:
     """Pairs of the classes numbered from ``first`` to below ``last`` under a key with those after them, as far as
     they may be similar and are not connected yet: ``a, b``."""
-    pivots = postings.where(F.col("at").between(first, last - 1)).select("key", *(F.col(c).alias(f"{c}_a") for c in ("class", "n", "shared", "at", "component")))
+    pivots = postings.where(F.col("at").between(first, last - 1)).select("key", *(F.col(c).alias(f"{c}_a") for c in ("class", "n", "shared", "at", "component", *ODD_BINS)))
     # Shingles that no other class holds are in neither's intersection, which rules out most copies of copies.
-    common = F.least("shared", "shared_a", "n", "n_a")
+    differing = reduce(add, (F.bit_count(F.col(c).bitwiseXOR(F.col(f"{c}_a"))) for c in ODD_BINS))
+    common = F.least("shared", "shared_a", F.floor((F.col("shared") + F.col("shared_a") - differing) / 2))
     possible = 100 * common >= percent * (F.col("n") + F.col("n_a") - common)
     pairs = postings.join(pivots, "key").where((F.col("at") > F.col("at_a")) & (F.col("component") != F.col("component_a")) & possible)
     return pairs.select(F.col("class_a").alias("a"), F.col("class").alias("b")).distinct()

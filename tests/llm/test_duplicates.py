@@ -73,3 +73,21 @@ def test_passages_match_a_plain_loop(spark):
     docs = spark.createDataFrame(_texts(), "doc_id long, text string")
     found = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in substrings.remove_repeated_passages(docs).collect()}
     assert found == expected
+
+
+def test_differing_bins_never_exceed_differing_shingles():
+    rng = np.random.default_rng(5)
+    for size in (0, 1, 30, 400, 5000):
+        values = rng.integers(0, 1 << 62, size + 40).astype(np.uint64)
+        one, other = values[:size], values[20:]
+        bins = sum(((a ^ b) & (2**64 - 1)).bit_count() for a, b in zip(neardup.odd_bins(one), neardup.odd_bins(other)))
+        assert bins <= len(np.setxor1d(one, other))
+
+
+def test_a_small_map_of_marks_loses_no_chosen_text(spark):
+    docs = spark.createDataFrame([*((k, f"text {k}") for k in range(300)), (None, "no id")], "doc_id long, text string")
+    chosen = docs.where("doc_id % 7 = 0").select("doc_id")
+    wanted = {f"text {k}" for k in range(0, 300, 7)}
+    assert wanted <= {r.text for r in neardup.marked_texts(docs, chosen, words=1).collect()}
+    assert {r.text for r in neardup.marked_texts(docs, chosen).collect()} == wanted
+    assert neardup.marked_texts(docs, chosen.limit(0)).count() == 0
