@@ -59,6 +59,11 @@ def spare(sizes: np.ndarray, percent: int) -> np.ndarray:
     return sizes - (percent * sizes + 99) // 100
 
 
+def may_differ(sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Whether a set may be similar to a larger one. If not, only an equal set is similar to it."""
+    return 100 * sizes // percent > sizes
+
+
 def _packed(bucket: np.ndarray, owner: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
     """One row a bucket: its owners, how many entries each has, and the entries' columns."""
     order = np.lexsort((owner, bucket))
@@ -110,7 +115,7 @@ def overlapping_classes(docs: DataFrame, sets: DataFrame, percent: int = PERCENT
             values, bounds, classes = _sets(texts)
             sizes = np.diff(bounds)
             spared = spare(sizes, percent)
-            taken = np.where(spared > 0, np.minimum(sizes, spared + np.maximum(sizes // EXTRA, 1)), 0)
+            taken = np.where(may_differ(sizes, percent), np.minimum(sizes, spared + np.maximum(sizes // EXTRA, 1)), 0)
             chosen = mix(values[ranges(bounds[:-1], taken)])
             yield _packed((chosen % np.uint64(buckets)).astype(np.int64), np.repeat(classes, taken), {"shingles": (chosen >> np.uint64(32)).astype(np.uint32)})
 
@@ -141,7 +146,7 @@ def prefix_keys(shingle: np.ndarray, holders: np.ndarray, size: int, percent: in
     """
     spared = int(spare(np.int64(size), percent))
     need = spared + 1 - (size - len(shingle))
-    if spared == 0 or need <= 0:
+    if need <= 0 or not may_differ(np.int64(size), percent):
         return np.zeros(0, np.uint64)
     order = np.lexsort((shingle, holders))
     shingle, rare = shingle[order], int((holders <= frequent).sum())

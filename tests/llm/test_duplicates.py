@@ -19,6 +19,9 @@ def _texts():
             for _ in range(copy):
                 own[rng.randrange(len(own))] = rng.choice(words)
             texts.append(" ".join(own))
+    for size in (5, 6, 7, 8):
+        base = [f"s{size}w{k}" for k in range(size)]
+        texts += [" ".join(own) for own in (base, [*base, "more"], ["more", *base])]
     texts += ["", None, "one", "ONE", "one two", texts[0], texts[0].upper(), "\t \n", "é" * 60, "x" + "é" * 60]
     return list(enumerate(texts, 10))
 
@@ -61,6 +64,15 @@ def test_similar_sets_share_a_key_with_frequent_shingles():
         assert np.intersect1d(*keys).size
 
 
+def test_smallest_similar_sets_share_a_key():
+    larger = np.arange(1, 5, dtype=np.uint64)
+    for holders in ([2, 2, 2, 2], [2, 30, 30, 30], [30, 30, 30, 2], [30, 30, 30, 30]):
+        for left_out in range(4):
+            kept = np.arange(4) != left_out
+            keys = [neardup.prefix_keys(larger[own], np.array(holders)[own], own.sum(), frequent=20) for own in (kept, np.ones(4, bool))]
+            assert np.intersect1d(*keys).size
+
+
 def test_passages_match_a_plain_loop(spark):
     texts = [(k, (t or "").encode()) for k, t in _texts()]
     seen, expected = {}, {}
