@@ -70,12 +70,17 @@ def normalise(sentence: str) -> str:
 
 
 def _sentence_ids(text: Column) -> Column:
-    """Identifiers of the known sentences in order. A sentence may be wrapped over lines, or follow an unfinished line."""
+    """Identifiers of the known sentences in order.
+
+    A known sentence starts where a line or sentence does, ends where one does, and may be
+    wrapped over lines, with comment marks or blank lines between its words.
+    """
     known = F.create_map(*(F.lit(x) for name, sentence in SENTENCES.items() for x in (normalise(sentence), name)))
-    sentences = F.split(text, r"(?<=[.!?:])\s+|\n\s*\n")
-    pieces = F.transform(sentences, lambda s: F.when(F.instr(s, "\n") > 0, F.array(s, F.substring_index(s, "\n", -1))).otherwise(F.array(s)))
-    likely = F.filter(F.flatten(pieces), lambda s: s.rlike("(?i)" + "|".join(CUES)))
-    return F.filter(F.transform(likely, lambda s: F.try_element_at(known, F.trim(F.regexp_replace(F.lower(s), "[^a-z0-9]+", " ")))), lambda name: name.isNotNull())
+    # Of sentences that start alike, the longest counts.
+    longest_first = sorted(map(normalise, SENTENCES.values()), key=len, reverse=True)
+    pattern = "(?m)^ ?(" + "|".join(longest_first).replace(" ", r"[ \n]+") + ") ?$"
+    lines = F.regexp_replace(F.regexp_replace(F.lower(text), r"(?<=[.!?:])\s+", "\n"), r"[^a-z0-9\n]+", " ")
+    return F.transform(F.regexp_extract_all(lines, F.lit(pattern), F.lit(1)), lambda s: F.element_at(known, F.regexp_replace(s, r"[ \n]+", " ")))
 
 
 def scan_licences(docs: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Operators on single documents and lines, against plain Python on small made-up texts."""
 
 import hashlib
+import textwrap
 from collections import defaultdict
 
 import numpy as np
@@ -91,6 +92,28 @@ def test_licence_sentences_follow_rules(spark):
     assert all(any(cue in licences.normalise(s) for cue in licences.CUES) for s in licences.SENTENCES.values())
 
 
+def test_wrapped_licence_sentences_below_other_lines(spark):
+    def wrapped(names, mark, width):
+        return "\n".join(f"{mark} {line}".rstrip() for name in names for line in [*textwrap.wrap(licences.SENTENCES[name], width), ""])
+
+    # Made-up headers.
+    apache = """#!/bin/sh
+# Copyright 2020 The Authors
+#
+# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+# You may obtain a copy of the License at
+#
+#     http://www.apache.org/licenses/LICENSE-2.0
+#
+# Unless required by law"""
+    texts = {1: apache, 2: apache.replace("Authors\n#\n", "Authors\n"), 3: "The MIT License\n" + wrapped(["mit-grant", "mit-notice"], "", 70),
+             4: "/* A title\n" + wrapped(["gpl3-grant", "gpl-copy"], " *", 60) + "\n */", 5: "Not\nReleased under the MIT License, but another."}
+    rows = {r.doc_id: (r.sentences, r.licences, r.unresolved) for r in licences.scan_licences(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
+    assert rows == {1: (["apache-grant", "apache-copy"], ["Apache-2.0"], 0), 2: (["apache-grant", "apache-copy"], ["Apache-2.0"], 0),
+                    3: (["mit-grant", "mit-notice"], ["MIT"], 0), 4: (["gpl3-grant", "gpl-copy"], ["GPL-3.0-or-later"], 0), 5: ([], [], 0)}
+
+
 def test_benchmark_phrases(spark):
     item = "one two three four five six seven eight nine ten eleven twelve"
     docs = spark.createDataFrame([(1, f"x {item.upper()}, y"), (2, "nine ten eleven"), (3, "short item"), (4, None), (5, "a short, item b short item"), (6, "seven eight nine ten five six one two three four")], "doc_id long, text string")
