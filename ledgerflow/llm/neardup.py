@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F, Window as W
 
 from ledgerflow.llm.components import connected_components
+from ledgerflow.llm.packing import packed, unpacked
 from ledgerflow.llm.staging import staged
 from ledgerflow.llm.textarrays import NOT_BLANK, Texts, chunks, distinct_in_text, hash_spans, hash_text_spans, mix, ranges, shingles
 from ledgerflow.session import ship_package
@@ -64,31 +65,6 @@ def may_differ(sizes: np.ndarray, percent: int) -> np.ndarray:
     return 100 * sizes // percent > sizes
 
 
-def _packed(bucket: np.ndarray, owner: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
-    """One row a bucket: its owners, how many entries each has, and the entries' columns."""
-    order = np.lexsort((owner, bucket))
-    bucket, owner = bucket[order], owner[order]
-    new = np.ones(len(order), bool)
-    new[1:] = (bucket[1:] != bucket[:-1]) | (owner[1:] != owner[:-1])
-    runs = np.flatnonzero(new)
-    counts = np.diff(np.append(runs, len(order))).astype(np.uint32)
-    rows, first = np.unique(bucket, return_index=True)
-    first_run = np.searchsorted(runs, first)
-
-    def binary(values: np.ndarray, begins: np.ndarray) -> pa.Array:
-        edges = (np.append(begins, len(values)) * values.dtype.itemsize).astype(np.int32)
-        return pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(edges), pa.py_buffer(np.ascontiguousarray(values))])
-
-    return pa.RecordBatch.from_pydict({"bucket": pa.array(rows.astype(np.int32)), "owners": binary(owner[runs], first_run), "counts": binary(counts, first_run),
-                                       **{name: binary(values[order], first) for name, values in columns.items()}})
-
-
-def _unpacked(table: pa.Table, **columns: type) -> tuple[np.ndarray, ...]:
-    """The owner of each entry, and the entries' columns."""
-    read = lambda name, kind: np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
-    return np.repeat(read("owners", np.uint64), read("counts", np.uint32)), *(read(name, kind) for name, kind in columns.items())
-
-
 def _buckets(docs: DataFrame) -> int:
     return int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -117,10 +93,10 @@ def overlapping_classes(docs: DataFrame, sets: DataFrame, percent: int = PERCENT
             spared = spare(sizes, percent)
             taken = np.where(may_differ(sizes, percent), np.minimum(sizes, spared + np.maximum(sizes // EXTRA, 1)), 0)
             chosen = mix(values[ranges(bounds[:-1], taken)])
-            yield _packed((chosen % np.uint64(buckets)).astype(np.int64), np.repeat(classes, taken), {"shingles": (chosen >> np.uint64(32)).astype(np.uint32)})
+            yield packed((chosen % np.uint64(buckets)).astype(np.int64), np.repeat(classes, taken), {"shingles": (chosen >> np.uint64(32)).astype(np.uint32)})
 
     def shared(table: pa.Table) -> pa.Table:
-        owner, shingle = _unpacked(table, shingles=np.uint32)
+        owner, shingle = unpacked(table, shingles=np.uint32)
         order = np.argsort(shingle, kind="stable")
         owner, shingle = owner[order], shingle[order]
         starts = np.flatnonzero(np.concatenate(([True], shingle[1:] != shingle[:-1])))
@@ -128,9 +104,9 @@ def overlapping_classes(docs: DataFrame, sets: DataFrame, percent: int = PERCENT
         classes, counts = np.unique(owner[np.repeat(several, np.diff(np.append(starts, len(owner))))], return_counts=True)
         return pa.table({"class": classes.view(np.int64), "shared": counts})
 
-    packed = docs.select("text").mapInArrow(first_shingles, "bucket int, owners binary, counts binary, shingles binary")
+    sent = docs.select("text").mapInArrow(first_shingles, "bucket int, owners binary, counts binary, shingles binary")
     # A class counts a shingle once for each of its documents in a bucket; more than enough only lets it stay.
-    counts = packed.groupBy("bucket").applyInArrow(shared, "class long, shared long").groupBy("class").agg(F.sum("shared").alias("shared"))
+    counts = sent.groupBy("bucket").applyInArrow(shared, "class long, shared long").groupBy("class").agg(F.sum("shared").alias("shared"))
     classes = sets.where("n_shingles > 0").groupBy("class").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
     least = F.greatest(F.lit(1), F.floor(F.ceil(F.col("n") * percent / 100) / EXTRA))
     return classes.join(counts, "class").where(F.col("shared") >= least).select("doc_id", "class")
@@ -203,10 +179,10 @@ def index_classes(docs: DataFrame, chosen: DataFrame, percent: int = PERCENT) ->
         for _, texts in chunks(batches):
             values, bounds, classes = _sets(texts)
             sizes = np.diff(bounds)
-            yield _packed((mix(values) % np.uint64(buckets)).astype(np.int64), np.repeat(classes, sizes), {"sizes": np.repeat(sizes, sizes).astype(np.uint32), "shingles": values})
+            yield packed((mix(values) % np.uint64(buckets)).astype(np.int64), np.repeat(classes, sizes), {"sizes": np.repeat(sizes, sizes).astype(np.uint32), "shingles": values})
 
     def count_holders(table: pa.Table) -> pa.Table:
-        owner, size, shingle = _unpacked(table, sizes=np.uint32, shingles=np.uint64)
+        owner, size, shingle = unpacked(table, sizes=np.uint32, shingles=np.uint64)
         order = np.lexsort((owner, shingle))
         owner, size, shingle = owner[order], size[order], shingle[order]
         new = np.concatenate(([True], (shingle[1:] != shingle[:-1]) | (owner[1:] != owner[:-1])))
@@ -215,11 +191,11 @@ def index_classes(docs: DataFrame, chosen: DataFrame, percent: int = PERCENT) ->
         holders = np.diff(np.append(starts, len(shingle)))
         holders = np.repeat(holders, holders)
         kept = holders > 1
-        return pa.Table.from_batches([_packed((mix(owner[kept]) % np.uint64(buckets)).astype(np.int64), owner[kept], {
+        return pa.Table.from_batches([packed((mix(owner[kept]) % np.uint64(buckets)).astype(np.int64), owner[kept], {
             "sizes": size[kept], "shingles": shingle[kept], "holders": holders[kept].astype(np.uint32)})])
 
     def make_keys(table: pa.Table) -> pa.Table:
-        owner, size, shingle, holders = _unpacked(table, sizes=np.uint32, shingles=np.uint64, holders=np.uint32)
+        owner, size, shingle, holders = unpacked(table, sizes=np.uint32, shingles=np.uint64, holders=np.uint32)
         order = np.lexsort((shingle, owner))
         owner, size, shingle, holders = owner[order], size[order], shingle[order], holders[order]
         classes, starts = np.unique(owner, return_index=True)
@@ -232,8 +208,8 @@ def index_classes(docs: DataFrame, chosen: DataFrame, percent: int = PERCENT) ->
         columns = zip(*rows) if rows else ([],) * len(kinds)
         return pa.table([pa.array(list(c), kind) for c, kind in zip(columns, kinds)], ["class", "n", "shared", "central", "shingles", "keys", *ODD_BINS])
 
-    packed = marked_texts(docs, chosen).mapInArrow(all_shingles, packed_type)
-    counted = packed.groupBy("bucket").applyInArrow(count_holders, packed_type + ", holders binary")
+    sent = marked_texts(docs, chosen).mapInArrow(all_shingles, packed_type)
+    counted = sent.groupBy("bucket").applyInArrow(count_holders, packed_type + ", holders binary")
     return counted.groupBy("bucket").applyInArrow(make_keys, "class long, n long, shared long, central double, shingles binary, keys binary, " + ", ".join(f"{c} long" for c in ODD_BINS))
 
 

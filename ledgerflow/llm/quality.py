@@ -1,8 +1,9 @@
-"""Quality rules: repetition and length rules, then a perplexity band for each language.
+"""Quality rules: repetition and length rules, then perplexity limits for each language.
 
-A character model per language is counted over the whole corpus. A document whose
-perplexity lies far above its language's usual values reads like noise, one far below
-like a template; both leave.
+A character model and a word model per language are counted over the whole corpus. A document
+whose perplexity lies far above its language's usual values reads like noise, one far below
+like a template; both leave. Characters show foreign spelling, words show a foreign vocabulary
+and order. Copies have usual characters but well-known words, so for words only the upper limit holds.
 """
 
 from __future__ import annotations
@@ -14,14 +15,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from ledgerflow.llm.charmodel import BITS, ORDER, KneserNey, packed_ngrams
+from ledgerflow.llm.packing import packed, unpacked
 from ledgerflow.llm.staging import staged
 from ledgerflow.llm.textarrays import NOT_BLANK, Texts, chunks, hash_text_spans, mix, shingles
+from ledgerflow.llm.wordmodel import log_terms, token_pairs, tokens
 from ledgerflow.session import ship_package
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 REPEAT_WINDOW = 8
 BAND_WIDTH = 6.0
+#: Tokens that are counted and scored together, unless one word has more.
+BUCKET_TOKENS = 1 << 21
 _PENDING = 4_000_000
 
 _MARKS = np.zeros(256, bool)
@@ -43,8 +48,8 @@ def count_ngrams(docs: DataFrame) -> DataFrame:
 
         for batch, texts in chunks(batches):
             langs = np.array([names.setdefault(x, len(names)) for x in batch.column("lang").to_pylist()], np.int64)
-            packed, firsts = packed_ngrams(texts)
-            waiting.append(np.unique(packed + np.repeat(langs << BITS * ORDER, np.diff(firsts)), return_counts=True))
+            grams, firsts = packed_ngrams(texts)
+            waiting.append(np.unique(grams + np.repeat(langs << BITS * ORDER, np.diff(firsts)), return_counts=True))
             if sum(len(k) for k, _ in waiting) > _PENDING:
                 (keys, counts), waiting = merged(), []
         keys, counts = merged()
@@ -102,29 +107,63 @@ def measure(texts: Texts) -> dict[str, np.ndarray]:
 
 
 def score_documents(docs: DataFrame, models: dict[str | None, KneserNey]) -> DataFrame:
-    """Rule counts and the log of the perplexity of every document; null where a text is too short to have any."""
+    """Rule counts, tokens of the word model and the log of the perplexity by the character model of every document.
+
+    The last is null where a text is too short to have any.
+    """
     spark = docs.sparkSession
     ship_package(spark)
     shared = spark.sparkContext.broadcast(models)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in chunks(batches):
-            packed, firsts = packed_ngrams(texts)
+            grams, firsts = packed_ngrams(texts)
             langs = batch.column("lang").to_pylist()
-            logs = np.zeros(len(packed), np.float32)
+            logs = np.zeros(len(grams), np.float32)
             wanted = np.repeat(np.array([hash(x) for x in langs]), np.diff(firsts))
             for lang in set(langs):
                 chosen = wanted == hash(lang)
-                logs[chosen] = shared.value[lang].log_probabilities(packed[chosen]) if lang in shared.value else 0
+                logs[chosen] = shared.value[lang].log_probabilities(grams[chosen]) if lang in shared.value else 0
             sizes = np.diff(firsts)
             sums = np.diff(np.concatenate(([0], np.cumsum(logs, dtype=np.float64)))[firsts])
             columns = {k: pa.array(v.astype(np.int64)) for k, v in measure(texts).items()}
             log_perplexity = pa.array(-sums / np.maximum(sizes, 1), mask=sizes == 0)
-            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "lang": batch.column("lang"), **columns, "log_perplexity": log_perplexity})
+            n_tokens = np.diff(tokens(texts)[2])
+            columns["n_tokens"] = pa.array(n_tokens + (n_tokens > 0))
+            yield pa.RecordBatch.from_pydict({**{c: batch.column(c) for c in ("key", "doc_id", "lang")}, **columns, "log_perplexity": log_perplexity})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "lang", "text").mapInArrow(
-        score, f"doc_id {kind}, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, log_perplexity double")
+    return docs.select("key", "doc_id", "lang", "text").mapInArrow(
+        score, f"key long, doc_id {kind}, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_tokens long, log_perplexity double")
+
+
+def score_words(docs: DataFrame, totals: dict[str | None, int]) -> DataFrame:
+    """The log of the perplexity of every text with words, by the word model: ``key, log_word_perplexity``.
+
+    ``totals`` are the tokens of each language.
+    """
+    ship_package(docs.sparkSession)
+    sizes = np.array(list(totals.values()), np.int64)
+    buckets = 1 + sizes // BUCKET_TOKENS
+    first = np.concatenate(([0], np.cumsum(buckets)))
+    number = {lang: k for k, lang in enumerate(totals)}
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, texts in chunks(batches):
+            words, pairs, text = token_pairs(texts)
+            lang = np.array([number[x] for x in batch.column("lang").to_pylist()], np.int64)[text]
+            bucket = first[lang] + (words % buckets[lang].astype(np.uint64)).astype(np.int64)
+            keys = batch.column("key").to_numpy().view(np.uint64)
+            yield packed(bucket, keys[text], {"words": (words >> np.uint64(32)).astype(np.uint32), "pairs": (pairs >> np.uint64(32)).astype(np.uint32)})
+
+    def score(table: pa.Table) -> pa.Table:
+        owner, word, pair = unpacked(table, words=np.uint32, pairs=np.uint32)
+        total = sizes[np.searchsorted(first, table.column("bucket")[0].as_py(), side="right") - 1]
+        keys, at = np.unique(owner, return_inverse=True)
+        return pa.table({"key": keys.view(np.int64), "log": np.bincount(at, log_terms(owner, word, pair, total)), "n": np.bincount(at)})
+
+    dealt = docs.select("key", "lang", "text").mapInArrow(deal, "bucket int, owners binary, counts binary, words binary, pairs binary")
+    return dealt.groupBy("bucket").applyInArrow(score, "key long, log double, n long").groupBy("key").agg((-F.sum("log") / F.sum("n")).alias("log_word_perplexity"))
 
 
 def judge_quality(docs: DataFrame, band_width: float = BAND_WIDTH) -> DataFrame:
@@ -132,17 +171,26 @@ def judge_quality(docs: DataFrame, band_width: float = BAND_WIDTH) -> DataFrame:
 
     ``base_failed`` marks texts of under 20 words, or with over 30% of their words in
     repeated 8-word windows. Of the others, ``kept`` are those whose log-perplexity lies
-    within ``band_width`` robust deviations of their language's median. An empty or null
+    within ``band_width`` robust deviations of their language's median, and whose
+    log-perplexity by words does not lie further above its median. An empty or null
     text has no words and fails. Repeated rows are judged alike, each in its own row.
     """
-    scored = staged(score_documents(docs, fit_models(docs)), "quality").withColumn(
+    keyed = docs.select("doc_id", "lang", "text", F.xxhash64("doc_id", "lang", "text").alias("key"))
+    measured = staged(score_documents(keyed, fit_models(docs)), "quality-rules")
+    totals = {r.lang: r.n for r in measured.groupBy("lang").agg(F.sum("n_tokens").alias("n")).collect()}
+    scored = staged(measured.join(score_words(keyed, totals), "key", "left"), "quality").withColumn(
         "base_failed",
         (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")))
-    quartiles = F.percentile_approx("log_perplexity", [0.25, 0.5, 0.75], 10_000)
-    bands = (scored.where(~F.col("base_failed")).groupBy(F.col("lang").alias("band_lang")).agg(quartiles.alias("q"))
-             .select("band_lang", F.col("q")[1].alias("middle"), ((F.col("q")[2] - F.col("q")[0]) / 1.349).alias("spread")))
+    quartiles, of_words = (F.percentile_approx(c, [0.25, 0.5, 0.75], 10_000) for c in ("log_perplexity", "log_word_perplexity"))
+    bands = (scored.where(~F.col("base_failed")).groupBy(F.col("lang").alias("band_lang")).agg(quartiles.alias("q"), of_words.alias("w"))
+             .select("band_lang", F.col("q")[1].alias("middle"), ((F.col("q")[2] - F.col("q")[0]) / 1.349).alias("spread"),
+                     # Copies widen the lower half only.
+                     F.col("w")[1].alias("word_middle"), ((F.col("w")[2] - F.col("w")[1]) / 0.6745).alias("word_spread")))
     low, high = (F.col("middle") + sign * band_width * F.greatest("spread", F.lit(0.01)) for sign in (-1, 1))
+    highest = F.col("word_middle") + band_width * F.greatest("word_spread", F.lit(0.01))
+    usual = F.col("log_perplexity").between(low, high) & (F.col("log_word_perplexity") <= highest)
     return scored.join(bands, F.col("lang").eqNullSafe(F.col("band_lang")), "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        (~F.col("base_failed") & F.coalesce(F.col("log_perplexity").between(low, high), F.lit(False))).alias("kept"),
-        F.exp("log_perplexity").alias("perplexity"), F.exp(low).alias("lowest_perplexity"), F.exp(high).alias("highest_perplexity"))
+        (~F.col("base_failed") & F.coalesce(usual, F.lit(False))).alias("kept"),
+        F.exp("log_perplexity").alias("perplexity"), F.exp(low).alias("lowest_perplexity"), F.exp(high).alias("highest_perplexity"),
+        F.exp("log_word_perplexity").alias("word_perplexity"), F.exp(highest).alias("highest_word_perplexity"))

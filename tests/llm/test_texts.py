@@ -2,13 +2,13 @@
 
 import hashlib
 import textwrap
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import decontamination, language, licences, lines, mixing, quality, tokens, toxicity
+from ledgerflow.llm import decontamination, language, licences, lines, mixing, quality, tokens, toxicity, wordmodel
 from ledgerflow.llm.charmodel import BITS, ORDER, KneserNey
 
 SCHEMA = "doc_id long, text string, lang string, source string"
@@ -39,6 +39,25 @@ def test_probabilities_after_a_context_sum_to_one():
         assert np.exp(model.log_probabilities(every).astype(float)).sum() == pytest.approx(1, abs=1e-3)
 
 
+def test_word_perplexity_matches_plain_counts(spark):
+    # Made-up texts; the last is written without blanks.
+    split = {1: "the cat sat on the mat .", 2: "The cat sat on a hat .", 3: "mat the on sat cat the .", 4: "a hat", 5: "今 日 は 今 日"}
+    texts = {k: t.replace(" ", "") if k == 5 else t for k, t in split.items()}
+    ring = {k: [*t.lower().split(), None] for k, t in split.items()}
+    total = sum(map(len, ring.values()))
+    docs = spark.createDataFrame([*((k, t, "en") for k, t in texts.items()), (6, " ", "en")], "key long, text string, lang string")
+    found = {r.key: r.log_word_perplexity for r in quality.score_words(docs, {None: 0, "en": total}).collect()}
+    expected = {}
+    for k, own in ring.items():
+        words = Counter(w for other in ring if other != k for w in ring[other])
+        pairs = Counter(p for other in ring if other != k for p in zip([None, *ring[other]], ring[other]))
+        overall = lambda w: (words[w] + wordmodel.NEW) / (total + wordmodel.NEW * total)
+        chances = [(pairs[c, w] + wordmodel.PAIR * overall(w)) / (words[c] + wordmodel.PAIR) for c, w in zip([None, *own], own)]
+        expected[k] = -np.log(chances).mean()
+    assert found == pytest.approx(expected)
+    assert found[3] > found[1]
+
+
 def test_repeated_lines_stay_in_the_first_document(odd_docs):
     found = lines.drop_repeated_lines(odd_docs)
     assert found.columns == ["doc_id", "text", "lang", "source", "score", "n_lines", "n_dropped"]
