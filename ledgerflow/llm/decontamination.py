@@ -95,7 +95,7 @@ def _intersect(phrase: np.ndarray, lists: dict[int, np.ndarray], rarest_first: n
     exact = near - places[0]
     for place in places[1:]:
         listed = lists.get(phrase[place])
-        if listed is None or not len(near):
+        if listed is None or not (len(near) or len(exact)):
             return near[:0], near[:0]
         if len(exact):
             at = np.minimum(np.searchsorted(listed, exact + place), len(listed) - 1)
@@ -131,7 +131,7 @@ def search_index(index: DataFrame, phrases: Phrases) -> DataFrame:
             starts, around = _intersect(phrases.words[k], lists, counts)
             exact.append(np.stack([np.full(len(starts), phrases.item[k]), starts, starts + phrases.length[k]]))
             if len(around):
-                apart = np.searchsorted(starts, around - WINDOW - REACH) == np.searchsorted(starts, around + REACH, side="right")
+                apart = np.searchsorted(starts, around - max(WINDOW, phrases.length[k]) - REACH) == np.searchsorted(starts, around + REACH, side="right")
                 near.append(np.stack([np.full(apart.sum(), phrases.item[k]), around[apart], around[apart] + 1]))
         first = documents.column("first").to_numpy()
         parts = []

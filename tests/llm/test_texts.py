@@ -144,6 +144,13 @@ def test_benchmark_phrases(spark):
     assert not any(r.contaminated for r in decontamination.contamination_report(docs, items.limit(0)).collect())
 
 
+def test_exact_phrases_longer_than_the_reach_of_near_matches(spark):
+    item = " ".join(f"w{k}" for k in range(60))
+    docs = spark.createDataFrame([(1, f"x {item} y"), (2, item.replace("w30 ", ""))], "doc_id long, text string")
+    found = decontamination.find_benchmark(docs, spark.createDataFrame([("a", item)], "item_id string, text string"), window=50)[1].collect()
+    assert [(r.kind, r.start, r.stop) for r in found] == [("phrase", 1, 61)]
+
+
 def test_mix_meets_targets(spark, sf001, odd_docs):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     mixed = mixing.mixture_report(docs).join(docs.select("doc_id", "source"), "doc_id")
