@@ -46,17 +46,17 @@ class Phrases:
 
 
 def build_index(docs: DataFrame, terms: np.ndarray) -> DataFrame:
-    """Index all documents for the given term hashes.
+    """Index all documents (``row, doc_id, text``) for the given term hashes.
 
     Rows with a ``term`` are posting lists: ``block, term, n, positions`` (32-bit integers).
-    The others are documents: ``block, number, doc_id, first, n_words``, where ``first`` is
+    The others are documents: ``block, number, row, doc_id, first, n_words``, where ``first`` is
     the position of the document's first word. Positions leave a gap between documents.
     """
     spark = docs.sparkSession
     ship_package(spark)
     shared = spark.sparkContext.broadcast(terms)
     kind = docs.schema["doc_id"].dataType
-    names = ["block", "term", "n", "positions", "number", "doc_id", "first", "n_words"]
+    names = ["block", "term", "n", "positions", "number", "row", "doc_id", "first", "n_words"]
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
@@ -76,15 +76,15 @@ def build_index(docs: DataFrame, terms: np.ndarray) -> DataFrame:
             rows, blank = len(found), lambda n, of: pa.nulls(n, of)
             yield pa.RecordBatch.from_arrays([
                 pa.array(np.full(rows, block)), pa.array(found.astype(np.int32)), pa.array(np.diff(edges).astype(np.int64)), lists,
-                blank(rows, pa.int32()), blank(rows, batch.column("doc_id").type), blank(rows, pa.int32()), blank(rows, pa.int64())], names)
+                blank(rows, pa.int32()), blank(rows, pa.int64()), blank(rows, batch.column("doc_id").type), blank(rows, pa.int32()), blank(rows, pa.int64())], names)
             rows = len(texts)
             yield pa.RecordBatch.from_arrays([
                 pa.array(np.full(rows, block)), blank(rows, pa.int32()), blank(rows, pa.int64()), blank(rows, pa.binary()),
-                pa.array(np.arange(rows, dtype=np.int32)), batch.column("doc_id"), pa.array(first.astype(np.int32)), pa.array(sizes.astype(np.int64))], names)
+                pa.array(np.arange(rows, dtype=np.int32)), batch.column("row"), batch.column("doc_id"), pa.array(first.astype(np.int32)), pa.array(sizes.astype(np.int64))], names)
             block += 1
 
-    return docs.select("doc_id", "text").mapInArrow(
-        index, f"block long, term int, n long, positions binary, number int, doc_id {kind.simpleString()}, first int, n_words long")
+    return docs.select("row", "doc_id", "text").mapInArrow(
+        index, f"block long, term int, n long, positions binary, number int, row long, doc_id {kind.simpleString()}, first int, n_words long")
 
 
 def _intersect(phrase: np.ndarray, lists: dict[int, np.ndarray], rarest_first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -106,7 +106,7 @@ def _intersect(phrase: np.ndarray, lists: dict[int, np.ndarray], rarest_first: n
 
 
 def search_index(index: DataFrame, phrases: Phrases) -> DataFrame:
-    """Occurrences of the phrases: ``block, number, item, kind, start, stop``, in words of the document.
+    """Occurrences of the phrases: ``row, item, kind, start, stop``, in words of the document.
 
     ``phrase`` rows are unbroken runs covered by exact occurrences; ``proximity`` rows are
     places where all terms of a phrase stand near its rarest one without an exact occurrence.
@@ -117,7 +117,7 @@ def search_index(index: DataFrame, phrases: Phrases) -> DataFrame:
     counts[totals.column("term").to_numpy()] = totals.column("n").to_numpy()
     rarest = np.where(phrases.words >= 0, counts[phrases.words], np.iinfo(np.int64).max).argmin(1) if len(phrases.words) else np.zeros(0, np.int64)
     shared = spark.sparkContext.broadcast((phrases, counts, phrases.words[np.arange(len(rarest)), rarest]))
-    names = ["block", "number", "item", "kind", "start", "stop"]
+    names = ["row", "item", "kind", "start", "stop"]
 
     def search(block: pa.Table) -> pa.Table:
         phrases, counts, lead = shared.value
@@ -133,7 +133,7 @@ def search_index(index: DataFrame, phrases: Phrases) -> DataFrame:
             if len(around):
                 apart = np.searchsorted(starts, around - max(WINDOW, phrases.length[k]) - REACH) == np.searchsorted(starts, around + REACH, side="right")
                 near.append(np.stack([np.full(apart.sum(), phrases.item[k]), around[apart], around[apart] + 1]))
-        first = documents.column("first").to_numpy()
+        first, rows = documents.column("first").to_numpy(), documents.column("row").to_numpy()
         parts = []
         for kind, found in (("phrase", exact), ("proximity", near)):
             item, start, stop = np.concatenate(found, 1) if found else np.zeros((3, 0), np.int64)
@@ -147,34 +147,38 @@ def search_index(index: DataFrame, phrases: Phrases) -> DataFrame:
             item, start, stop = item[begins], start[begins], furthest[last]
             at = np.searchsorted(first, start, side="right") - 1
             # Documents without words share their first position with the next one.
-            parts.append(pa.table([np.full(len(at), block.column("block")[0].as_py()), at.astype(np.int32), item.astype(np.int32), pa.array([kind] * len(at), pa.string()),
+            parts.append(pa.table([rows[at], item.astype(np.int32), pa.array([kind] * len(at), pa.string()),
                                    (start - first[at]).astype(np.int32), (stop - first[at]).astype(np.int32)], names))
         return pa.concat_tables(parts)
 
-    return index.select("block", "term", "positions", "number", "first").groupBy("block").applyInArrow(search, "block long, number int, item int, kind string, start int, stop int")
+    return index.select("block", "term", "positions", "number", "row", "first").groupBy("block").applyInArrow(search, "row long, item int, kind string, start int, stop int")
 
 
 def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> tuple[DataFrame, DataFrame]:
     """Find every benchmark item in every document.
 
-    Returns the documents (``block, number, doc_id, n_words``, one row for each input row) and
-    the matches (``block, number, item_id, kind, start, stop``; see :func:`search_index`). An
+    Returns the documents (``row, doc_id, n_words``, one row for each input row) and
+    the matches (``row, item_id, kind, start, stop``; see :func:`search_index`). An
     item of fewer than ``window`` words counts as one phrase; an empty or null item, document
     or benchmark table matches nothing. Repeated items each match.
     """
     spark = docs.sparkSession
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     batches = 1 + size // BATCH_BYTES
+    numbered = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    if batches > 1:
+        # Another scan may split the documents differently, so their numbers are written once.
+        numbered = staged(numbered, "numbered-documents")
     found, documents = [], None
     for k in range(batches):
         items = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(batches)) == k).select("item_id", "text").toArrow().combine_chunks()
         column = items.column("text").combine_chunks() if len(items) else pa.array([], pa.string())
         phrases = Phrases(column, window)
-        index = staged(build_index(docs, phrases.terms), "word-index")
-        documents = documents or index.where("number is not null").select("block", "number", "doc_id", "n_words")
+        index = staged(build_index(numbered, phrases.terms), "word-index")
+        documents = documents or index.where("number is not null").select("row", "doc_id", "n_words")
         kind = benchmark.schema["item_id"].dataType.simpleString()
         ids = spark.createDataFrame([(n, x) for n, x in enumerate(items.column("item_id").to_pylist())] if len(items) else [], f"item int, item_id {kind}")
-        found.append(search_index(index, phrases).join(F.broadcast(ids), "item").select("block", "number", "item_id", "kind", "start", "stop"))
+        found.append(search_index(index, phrases).join(F.broadcast(ids), "item").select("row", "item_id", "kind", "start", "stop"))
     return documents, reduce(DataFrame.unionByName, found)
 
 
@@ -188,9 +192,9 @@ def covered(spans: Column) -> Column:
 def contamination_report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """What exact benchmark phrases cover in each document, one row for each input row."""
     documents, matches = find_benchmark(docs, benchmark)
-    hits = matches.where("kind = 'phrase'").groupBy("block", "number").agg(
+    hits = matches.where("kind = 'phrase'").groupBy("row").agg(
         covered(F.collect_list(F.struct("start", "stop"))).alias("n_hit"), F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("items"))
     items = F.coalesce("items", F.array().cast("array<string>"))
     n_hit = F.coalesce("n_hit", F.lit(0).cast("long"))
-    return documents.join(hits, ["block", "number"], "left").select(
+    return documents.join(hits, "row", "left").select(
         "doc_id", "n_words", n_hit.alias("n_hit"), F.size(items).cast("long").alias("n_items"), F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))

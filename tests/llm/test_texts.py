@@ -144,6 +144,16 @@ def test_benchmark_phrases(spark):
     assert not any(r.contaminated for r in decontamination.contamination_report(docs, items.limit(0)).collect())
 
 
+def test_batches_of_benchmark_text_agree_on_documents(spark, monkeypatch):
+    docs = spark.createDataFrame([(k, f"word{k} and more{k}") for k in range(40)], "doc_id long, text string")
+    items = spark.createDataFrame([(str(k), f"word{k} and more{k}") for k in range(0, 40, 3)], "item_id string, text string")
+    build, parts = decontamination.build_index, iter(range(2, 99))
+    monkeypatch.setattr(decontamination, "BATCH_BYTES", 100)
+    monkeypatch.setattr(decontamination, "build_index", lambda docs, terms: build(docs.repartition(next(parts)), terms))
+    rows = decontamination.contamination_report(docs, items).collect()
+    assert {r.doc_id: r.n_hit for r in rows} == {k: 0 if k % 3 else 3 for k in range(40)}
+
+
 def test_exact_phrases_longer_than_the_reach_of_near_matches(spark):
     item = " ".join(f"w{k}" for k in range(60))
     docs = spark.createDataFrame([(1, f"x {item} y"), (2, item.replace("w30 ", ""))], "doc_id long, text string")
