@@ -15,14 +15,11 @@ from ledgerflow.llm.mixing import mix_sources
 from ledgerflow.llm.neardup import group_near_duplicates
 from ledgerflow.llm.staging import staged
 
-#: Below this chance of the likeliest language, a text counts as having none.
-MIN_LANGUAGE_SCORE = 0.5
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without a recognisable language, such as those without letters."""
     found = identify_languages(docs, fit_language_model(docs))
-    return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)).select(docs.columns)
+    return found.where(F.col("lang_pred") != UNDETERMINED).select(docs.columns)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

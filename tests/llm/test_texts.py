@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ledgerflow.llm import decontamination, language, licences, lines, mixing, quality, tokens, toxicity, wordmodel
 from ledgerflow.llm.charmodel import BITS, ORDER, KneserNey
 
@@ -93,6 +94,15 @@ def test_languages_of_held_out_documents(spark, sf001, odd_docs):
     assert {r.lang_pred for r in language.identify_languages(odd_docs, nothing).collect()} == {"und"}
 
 
+def test_pipeline_keeps_texts_of_an_uncertain_language(spark, monkeypatch):
+    # Made-up scores.
+    found = spark.createDataFrame([(1, "la", "es", 0.4), (2, "12", "und", 0.0), (3, "the", "en", 0.9)], "doc_id long, text string, lang_pred string, score double")
+    monkeypatch.setattr(corpus_pipeline, "fit_language_model", lambda docs: None)
+    monkeypatch.setattr(corpus_pipeline, "identify_languages", lambda docs, model: found)
+    kept = corpus_pipeline.keep_known_languages(spark, found.select("doc_id", "text"), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 3]
+
+
 def test_toxicity_of_held_out_documents(spark, sf001, odd_docs):
     docs, labels = (spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("documents", "labels"))
     pairs = toxicity.toxicity_report(docs, labels).join(labels, "doc_id").where("held_out").select("toxic", "score").collect()
