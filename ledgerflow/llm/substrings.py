@@ -1,12 +1,15 @@
-"""Removal of long passages that earlier documents hold, by a distributed difference-cover sort.
+"""Removal of long passages that earlier documents hold, by the samples of a difference-cover sort.
 
-Every suffix is ordered by its first ``LENGTH`` bytes, which is all that a match needs:
+Every suffix is known by its first ``LENGTH`` bytes, which is all that a match needs:
 
 1. Of every three positions two are sampled. A sample's first 18 bytes are a triple of 6-byte
    numbers; the sorted distinct triples number the samples.
 2. The same is done with triples of these numbers, 15 bytes apart, which cover 48 bytes.
 3. Two suffixes at any offsets have samples at the same distance of at most 2 bytes, so a
-   number and the bytes beside it order them. Equal neighbours share their first 50 bytes.
+   number and the bytes beside it make a key. Suffixes with equal keys share their first 50 bytes.
+
+Only equal suffixes matter here, so they are grouped by their keys. That replaces the merge of
+all suffixes into one order and the comparison of neighbours, and finds the same matches.
 
 Strings found only once are dropped after each step, as nothing can match them.
 """
