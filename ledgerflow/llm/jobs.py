@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerflow.llm import decontamination, language, licences, lines, mixing, neardup, quality, substrings, tokens, toxicity
+from ledgerflow.llm import alignment, decontamination, language, licences, lines, mixing, neardup, quality, substrings, tokens, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -49,3 +51,13 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokens.count_section_tokens(_table(spark, data_dir, "documents"), tokens.default_rank_file())
+
+
+def tokenizer_pair_files() -> tuple[str, str]:
+    """A byte-level vocabulary and a piece model in the folder that ``TOKENIZER_DIR`` names."""
+    folder = os.environ["TOKENIZER_DIR"]
+    return os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model")
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return alignment.alignment_report(_table(spark, data_dir, "documents"), *tokenizer_pair_files())
