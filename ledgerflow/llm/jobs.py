@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerflow.llm import alignment, decontamination, language, licences, lines, mixing, neardup, quality, substrings, tokens, toxicity
+from ledgerflow.llm import alignment, decontamination, language, licences, lines, mixing, neardup, personaldata, quality, substrings, tokens, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -61,3 +61,7 @@ def tokenizer_pair_files() -> tuple[str, str]:
 
 def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     return alignment.alignment_report(_table(spark, data_dir, "documents"), *tokenizer_pair_files())
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    return personaldata.personal_data_report(_table(spark, data_dir, "documents"))
