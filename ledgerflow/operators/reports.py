@@ -316,3 +316,47 @@ def card_ledger_delivery_audit(expected: DataFrame, published: DataFrame) -> Dat
         F.sum(F.greatest(F.col("e") - F.col("p"), F.lit(0))).cast("long").alias("missing"),
         F.sum(F.greatest(F.col("p") - F.col("e"), F.lit(0))).cast("long").alias("extra"),
     )
+
+
+def alert_delivery_audit(implied: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Alerts that were not delivered as often as the feed implies them, with how many were lost or extra.
+
+    Both inputs have ``policy, source_events``. Alerts are the same if both are equal in exact text
+    and order; nulls are equal. Each side is counted before the shuffle.
+    """
+    one, none = F.lit(1), F.lit(0)
+    both = (implied.select("policy", "source_events", one.alias("i"), none.alias("d"))
+            .unionByName(delivered.select("policy", "source_events", none.alias("i"), one.alias("d"))))
+    counts = both.groupBy("policy", "source_events").agg(F.sum("i").alias("implied"), F.sum("d").alias("delivered")).where("implied <> delivered")
+    difference = F.col("implied") - F.col("delivered")
+    return counts.withColumns({"lost": F.greatest(difference, F.lit(0)), "extra": F.greatest(-difference, F.lit(0))})
+
+
+def household_cash_flow(account_entries: DataFrame) -> DataFrame:
+    """Monthly income, spending and net over all banks, without money moved between the household's own accounts.
+
+    An internal transfer pairs an outgoing entry of one bank with an incoming one of another, of
+    the same day and value (above 0), with as many pairs as possible. Pairs are never built: of
+    a day and value with ``o`` outgoing and ``i`` incoming entries, ``b`` of them at the bank that has most,
+    exactly ``min(o, i, o + i - b)`` can be paired.
+    """
+    is_in, is_out = F.col("way") == "IN", F.col("way") == "OUT"
+    by_bank = (account_entries.where(F.col("timestamp").isNotNull())
+               .groupBy(F.to_date("timestamp").alias("day"), "value", "account")
+               .agg(F.count(F.when(is_in, True)).alias("n_in"), F.count(F.when(is_out, True)).alias("n_out")))
+    by_value = by_bank.groupBy("day", "value").agg(F.sum("n_in").alias("n_in"), F.sum("n_out").alias("n_out"), F.max(F.col("n_in") + F.col("n_out")).alias("most"))
+    pairs = F.when(F.col("value") > 0, F.least("n_in", "n_out", F.col("n_in") + F.col("n_out") - F.col("most"))).otherwise(0)
+    total = lambda count: F.coalesce(F.sum(F.col("value").cast("decimal(19,0)") * F.col(count).cast("decimal(18,0)")), F.lit(0)).cast("decimal(38,0)")
+    months = (by_value.withColumn("pairs", pairs).groupBy(*_month_cols("day"))
+              .agg(total("n_in").alias("came"), total("n_out").alias("went"), F.sum("pairs").alias("transfers"), total("pairs").alias("transferred")))
+    exact = lambda column: column.cast("decimal(38,0)")
+    return months.select("year", "month", exact(F.col("came") - F.col("transferred")).alias("income"), exact(F.col("went") - F.col("transferred")).alias("spending"),
+                         exact(F.col("came") - F.col("went")).alias("net"), "transfers", "transferred")
+
+
+def stored_by_month(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows and total value of stored tables by UTC month; rows without a time fall in a null month."""
+    parts = [rows.select(F.lit(name).alias("table_name"), *(_month_cols() if "timestamp" in rows.columns else (F.lit(None).cast("int").alias(c) for c in ("year", "month"))),
+                         (F.col("value") if "value" in rows.columns else F.lit(None)).cast("decimal(28,0)").alias("value")) for name, rows in tables.items()]
+    return (reduce(DataFrame.unionByName, parts).groupBy("table_name", "year", "month")
+            .agg(F.count(F.lit(1)).alias("stored"), F.sum("value").cast("decimal(38,0)").alias("total")))

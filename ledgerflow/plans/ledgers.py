@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.operators import invoices, normalize, reports
+from ledgerflow.operators import invoices, merchants, normalize, reports, travel
 from ledgerflow.plans import feeds
 from ledgerflow.session import work_dir
 from ledgerflow.sinks import publish, tables
@@ -153,3 +153,27 @@ def publish_frauds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return _published(publish.error_messages(feeds.raw_feed_errors(spark, data_dir)), "error_topic")
+
+
+# -- households, merchants and alerts ---------------------------------------
+
+def household_cash_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.household_cash_flow(account_entries(spark, data_dir))
+
+
+def recurring_card_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+    return merchants.recurring_card_charges(feeds.card_feed(spark, data_dir))
+
+
+def merchant_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    return merchants.merchant_directory(feeds.card_feed(spark, data_dir))
+
+
+def common_purchase_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    return merchants.common_purchase_points(feeds.card_feed(spark, data_dir))
+
+
+def alert_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts that the card feed implies against those on the topic of alerts delivered for it."""
+    delivered = decode.scan_fraud_topic(read_topic(spark, topic_path(data_dir, "travel_alert_topic"))).where("NOT malformed")
+    return reports.alert_delivery_audit(travel.detect_impossible_travel(feeds.card_feed(spark, data_dir)), delivered)

@@ -12,6 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.operators import reports
+from ledgerflow.schemas import TABLES
 from ledgerflow.session import ensure_utc, work_dir
 from ledgerflow.sinks import tables
 from ledgerflow.sources import decode
@@ -149,3 +151,20 @@ def stream_monthly_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
                                         os.path.join(work, "checkpoints"), state_partitions=_cores(spark))
     jobs.await_all([query])
     return spark.read.parquet(os.path.join(work, "monthly_invoices"))
+
+
+def feeds_to_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams the three raw feeds into the four tables and reports what is stored by month."""
+    ensure_utc(spark)
+    work = work_dir(spark, "feeds_to_tables")
+    target = os.path.join(work, "tables")
+    jobs.await_all(jobs.run_feeds_to_tables(spark, _feeds(data_dir), target, os.path.join(work, "checkpoints")))
+    return reports.stored_by_month({name: tables.read_table(spark, target, name) for name in TABLES})
+
+
+def unusual_purchase_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams the card feed and returns the purchases far above what their account spent before."""
+    ensure_utc(spark)
+    work = work_dir(spark, "unusual_purchases")
+    jobs.await_all([jobs.start_unusual_purchases(spark, topic_path(data_dir, "card_feed"), work, os.path.join(work, "checkpoints"))])
+    return spark.read.option("recursiveFileLookup", "true").parquet(os.path.join(work, "unusual_purchases"))

@@ -11,6 +11,8 @@ exposes the tables to SQL, with their fixed schemas even while empty.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,17 +77,55 @@ def register_tables(spark: SparkSession, target: str) -> dict[str, DataFrame]:
     return views
 
 
-def store_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None,
-               batch_size: int = 1000, at: dt.datetime | None = None) -> None:
-    """Append rows to a table in a SQL database through JDBC, stamped with ``created_at``.
+#: Writes one batch of rows: the rows, the table's name, who writes, and the batch's number.
+TableWriter = Callable[[DataFrame, str, str, int], None]
 
-    Rows are sent in batches of ``batch_size`` per task. JDBC appends are
-    at-least-once: a retried task can insert its rows again, so the Parquet
-    tables above are the exactly-once store. ``frauds.source_events`` needs a
-    database with array columns. Needs the database's JDBC driver on the
-    classpath.
+
+def writer_to(target: str | TableWriter) -> TableWriter:
+    """A writer into the Parquet tables below a folder; a writer is returned as it is."""
+    return target if callable(target) else lambda rows, table, writer, batch_id: store(rows, target, table, writer, batch_id)
+
+
+@dataclass(frozen=True)
+class Database:
+    """The four tables in a SQL database: how to run a statement there, and how to append rows to a table.
+
+    As a :data:`TableWriter` it stores a batch under its name in ``load_batch``, after it has
+    removed what an earlier, broken run of that batch left. So a repeated batch gives its rows
+    once. The tables have the columns of ``schemas.TABLES`` and ``load_batch`` and ``load_row``;
+    a unique index on these two also refuses the rows of a task that Spark ran twice.
     """
-    columns = [f.name for f in TABLES[table].fields if f.name != "created_at"]
-    rows = stamp_created_at(df.select(*columns), at)
-    options = {"batchsize": str(batch_size), **(properties or {})}
-    rows.write.mode("append").jdbc(url, table, properties=options)
+
+    execute: Callable[[str], None]
+    append: Callable[[DataFrame, str], None]
+
+    def __call__(self, rows: DataFrame, table: str, writer: str, batch_id: int) -> None:
+        label = f"{writer}-{batch_id:012d}"
+        columns = [f.name for f in TABLES[table].fields if f.name != "created_at"]
+        labelled = stamp_created_at(rows.select(*columns)).withColumns({"load_batch": F.lit(label), "load_row": F.monotonically_increasing_id()})
+        self.execute(f"DELETE FROM {table} WHERE load_batch = '{label}'")
+        self.append(labelled, table)
+
+
+def jdbc_database(spark: SparkSession, url: str, properties: dict[str, str], batch_size: int = 1000) -> Database:
+    """A database reached through JDBC, with ``properties`` such as user, password and driver.
+
+    The driver must be on the classpath, and ``frauds.source_events`` needs array columns.
+    """
+    def execute(statement: str) -> None:
+        jvm = spark.sparkContext._jvm
+        if "driver" in properties:
+            jvm.java.lang.Class.forName(properties["driver"])
+        settings = jvm.java.util.Properties()
+        for name, value in properties.items():
+            settings.setProperty(name, value)
+        connection = jvm.java.sql.DriverManager.getConnection(url, settings)
+        try:
+            connection.createStatement().execute(statement)
+        finally:
+            connection.close()
+
+    def append(rows: DataFrame, table: str) -> None:
+        rows.write.mode("append").jdbc(url, table, properties={"batchsize": str(batch_size), **properties})
+
+    return Database(execute, append)
