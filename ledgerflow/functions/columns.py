@@ -61,8 +61,12 @@ def brazilian_amount_text(text: Column) -> Column:
 
 
 def cents_exact(amount: Column) -> Column:
-    """Major units to cents, ties toward +infinity, in exact decimal arithmetic; null beyond the range of a long."""
-    return F.floor(amount * F.lit(100) + F.lit(0.5).cast("decimal(2,1)")).try_cast("long")
+    """Major units to cents, ties toward +infinity, in exact decimal arithmetic; null beyond the range of a long.
+
+    With 17 digits before the point, all 18 after it survive the addition; multiplying first would round them.
+    """
+    raised = amount.try_cast("decimal(35,18)") + F.lit("0.005").cast("decimal(4,3)")
+    return (F.floor(raised, F.lit(2)) * 100).try_cast("long")
 
 
 def total_cents(value: Column) -> Column:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.columns import date_day_month_year, date_year_month_day
+from ledgerflow.functions.columns import cents_exact, date_day_month_year, date_year_month_day
 from ledgerflow.operators.normalize import CARD_PRESENT, statement_amount_valid
 
 ERROR_COLUMNS = ["seq", "timestamp", "step", "description", "metadata"]
@@ -80,7 +80,7 @@ def tagged_rejection_reason() -> Column:
         (F.col("strikethrough").isNull(), "missing:strikethrough"),
         (F.col("strikethrough"), None),
         (F.col("amount_text").isNull(), "missing:amount"),
-        (F.col("amount_invalid"), "invalid:amount"),
+        (F.col("amount_invalid") | cents_exact(F.col("amount")).isNull(), "invalid:amount"),
         (F.col("tags").isNull(), "missing:tags"),
         (F.col("postDate").isNull(), "missing:postDate"),
     ]))

@@ -66,7 +66,7 @@ def card_ledger_valid() -> Column:
 
 
 def tagged_ledger_valid() -> Column:
-    return (~F.col("malformed") & _false("strikethrough") & F.col("amount").isNotNull()
+    return (~F.col("malformed") & _false("strikethrough") & cents_exact(F.col("amount")).isNotNull()
             & F.col("tags").isNotNull() & F.col("postDate").isNotNull())
 
 

@@ -268,7 +268,7 @@ def card_refunds_by_merchant(card: DataFrame) -> DataFrame:
     purchases = rows.where(F.col("amount") > 0)
     refunds = (rows.where(F.col("amount") < 0)
                .select(*_month_cols("time"), "account", "seq", nfc_trim(F.col("description")).alias("merchant"),
-                       (-F.col("amount")).alias("refunded")))
+                       (-F.col("amount").cast("decimal(20,0)")).alias("refunded")))
     first_purchase = (purchases.where(F.col("account").isNotNull())
                       .groupBy("account", "description").agg(F.min("seq").alias("first_seq"))
                       .select("account", nfc_trim(F.col("description")).alias("merchant"), "first_seq")
@@ -277,14 +277,14 @@ def card_refunds_by_merchant(card: DataFrame) -> DataFrame:
                .withColumn("matched", F.col("first_seq") < F.col("seq")))
     refund_stats = matched.groupBy("year", "month", "merchant").agg(
         F.count(F.lit(1)).alias("refunds"),
-        F.sum("refunded").cast("long").alias("refunded"),
+        total_cents(F.col("refunded")).alias("refunded"),
         F.count(F.when(F.col("matched"), True)).alias("matched_refunds"),
     )
     spend = (purchases.groupBy(*_month_cols("time"), F.col("description"))
-             .agg(F.count(F.lit(1)).alias("purchases"), F.sum("amount").alias("spend"))
+             .agg(F.count(F.lit(1)).alias("purchases"), total_cents(F.col("amount")).alias("spend"))
              .select("year", "month", nfc_trim(F.col("description")).alias("merchant"), "purchases", "spend")
              .groupBy("year", "month", "merchant")
-             .agg(F.sum("purchases").cast("long").alias("purchases"), F.sum("spend").cast("long").alias("spend")))
+             .agg(F.sum("purchases").cast("long").alias("purchases"), total_cents(F.col("spend")).alias("spend")))
     return (refund_stats.join(spend, ["year", "month", "merchant"], "left")
             .select("year", "month", "merchant", "refunds", "refunded", "matched_refunds",
                     F.coalesce("purchases", F.lit(0)).cast("long").alias("purchases"),

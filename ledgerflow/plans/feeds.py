@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import errors, normalize
@@ -11,6 +11,11 @@ from ledgerflow.sources import decode
 from ledgerflow.sources.topics import read_topic, read_topic_since, topic_path
 
 
+def _shown_amount() -> Column:
+    """Amounts as the scans show them; the ledgers are computed from all digits."""
+    return F.col("amount").try_cast("decimal(20,6)").alias("amount")
+
+
 def card_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_utc(spark)
     return decode.scan_card_feed(read_topic(spark, topic_path(data_dir, "card_feed")))
@@ -58,7 +63,7 @@ def scan_card_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_tagged_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tagged_feed(spark, data_dir).select(*decode.TAGGED_FEED_COLUMNS)
+    return tagged_feed(spark, data_dir).select(*decode.TAGGED_FEED_COLUMNS).withColumn("amount", _shown_amount())
 
 
 def scan_statement_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +90,7 @@ def scan_error_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_cancelled_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalize.drop_cancelled(tagged_feed(spark, data_dir)).select(
-        "seq", "strikethrough", "amount", "tags", "postDate", "title", "footer", "detail")
+        "seq", "strikethrough", _shown_amount(), "tags", "postDate", "title", "footer", "detail")
 
 
 def drop_statement_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,7 @@
 JSON field names are the feeds' external interface and are kept exactly. Every field is
 nullable. Fields that need a strict type (numbers, booleans, nested objects) are
 declared with it, so that a quoted number or boolean makes the decoder flag the
-record. ``TEXT`` fields keep their JSON type, so that a number in place of a text flags
-the record too; plain strings take any JSON value as its text.
+record. Strings take any JSON value as its text; the decoders check the type of those that must be texts.
 """
 
 from __future__ import annotations
@@ -12,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import types as T
 
 CORRUPT = "_corrupt_record"
-TEXT = T.VariantType()
 
 TOPIC = T.StructType([
     T.StructField("seq", T.LongType()),
@@ -22,16 +20,16 @@ TOPIC = T.StructType([
 
 # Raw card purchases; amount is integer cents, time an ISO-8601 instant.
 CARD_FEED = T.StructType([
-    T.StructField("account", TEXT),
-    T.StructField("time", TEXT),
-    T.StructField("title", TEXT),
+    T.StructField("account", T.StringType()),
+    T.StructField("time", T.StringType()),
+    T.StructField("title", T.StringType()),
     T.StructField("amount", T.LongType()),
-    T.StructField("description", TEXT),
+    T.StructField("description", T.StringType()),
     T.StructField("details", T.StructType([
-        T.StructField("status", TEXT),
+        T.StructField("status", T.StringType()),
         T.StructField("lat", T.DoubleType()),
         T.StructField("lon", T.DoubleType()),
-        T.StructField("subcategory", TEXT),
+        T.StructField("subcategory", T.StringType()),
     ])),
 ])
 
@@ -61,31 +59,31 @@ STATEMENT_FEED = T.StructType([
 
 # Processed topics as written by the ledger, alert and error publishers.
 CARD_ENTRY_MESSAGE = T.StructType([
-    T.StructField("timestamp", TEXT),
+    T.StructField("timestamp", T.StringType()),
     T.StructField("value", T.LongType()),
-    T.StructField("label", TEXT),
-    T.StructField("description", TEXT),
+    T.StructField("label", T.StringType()),
+    T.StructField("description", T.StringType()),
 ])
 
 ACCOUNT_ENTRY_MESSAGE = T.StructType([
-    T.StructField("timestamp", TEXT),
+    T.StructField("timestamp", T.StringType()),
     T.StructField("value", T.LongType()),
-    T.StructField("way", TEXT),
-    T.StructField("source", TEXT),
-    T.StructField("account", TEXT),
-    T.StructField("description", TEXT),
+    T.StructField("way", T.StringType()),
+    T.StructField("source", T.StringType()),
+    T.StructField("account", T.StringType()),
+    T.StructField("description", T.StringType()),
 ])
 
 FRAUD_MESSAGE = T.StructType([
-    T.StructField("policy", TEXT),
+    T.StructField("policy", T.StringType()),
     T.StructField("source_events", T.ArrayType(T.StringType())),
 ])
 
 ERROR_MESSAGE = T.StructType([
-    T.StructField("timestamp", TEXT),
-    T.StructField("step", TEXT),
-    T.StructField("description", TEXT),
-    T.StructField("metadata", TEXT),
+    T.StructField("timestamp", T.StringType()),
+    T.StructField("step", T.StringType()),
+    T.StructField("description", T.StringType()),
+    T.StructField("metadata", T.StringType()),
 ])
 
 # Ledger rows and stored tables.

@@ -14,6 +14,7 @@ null. Text values are kept exactly.
 from __future__ import annotations
 
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +32,22 @@ _PARSED = "_parsed"
 _VALUE = "v"
 _END = "end"
 
+#: Among texts joined by NUL, one that a number, boolean, array or object may have been read as.
+_MAYBE_NO_TEXT = r"(?:^|\x00)(?:[\[{]|(?:-?[0-9][0-9.eE+-]*+|true|false)(?:\x00|$))"
+
+
+def _wrapped() -> Column:
+    return F.concat(F.lit('{"%s":[' % _VALUE), F.col("payload"), F.lit('],"%s":1}' % _END))
+
+
+def _closes_wrapper() -> Column:
+    """Whether a payload ends the array around it and adds keys of its own.
+
+    An object can do that only with ``}]`` in it, so other payloads are not parsed again here.
+    """
+    is_object, may_close = F.col("payload").rlike(r"^\s*\{"), F.col("payload").rlike(r"\}\s*\]")
+    return F.when(F.contains("payload", F.lit("]")), ~is_object | (may_close & (F.size(F.json_object_keys(_wrapped())) != 2)))
+
 
 def _parse(topic: DataFrame, schema: T.StructType) -> DataFrame:
     """Parse each payload once, as the value of a wrapping object with a closing sentinel.
@@ -46,8 +63,7 @@ def _parse(topic: DataFrame, schema: T.StructType) -> DataFrame:
         T.StructField(_END, T.IntegerType()),
         T.StructField(schemas.CORRUPT, T.StringType()),
     ])
-    text = F.concat(F.lit('{"%s":[' % _VALUE), F.col("payload"), F.lit('],"%s":1}' % _END))
-    parsed = F.from_json(text, wrapped, {
+    parsed = F.from_json(_wrapped(), wrapped, {
         "columnNameOfCorruptRecord": schemas.CORRUPT, "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
     # The one-element explode is a fence: predicates on decoded fields cannot be
     # pushed below a generator, so the optimizer never copies the parse into a
@@ -61,7 +77,7 @@ def _decoded(topic: DataFrame, schema: T.StructType, fields: dict[str, Column],
     parsed = _parse(topic, schema)
     malformed = (F.col(_PARSED).isNull() | F.col(f"{_PARSED}.{schemas.CORRUPT}").isNotNull()
                  | (F.size(F.col(f"{_PARSED}.{_VALUE}")) != 1) | F.get(F.col(f"{_PARSED}.{_VALUE}"), F.lit(0)).isNull() | F.col(f"{_PARSED}.{_END}").isNull())
-    for failed in ([] if extra_malformed is None else [extra_malformed]) + [~_is_text(name) for name in text_fields]:
+    for failed in [_closes_wrapper(), *([] if extra_malformed is None else [extra_malformed]), *([_has_other_type(text_fields)] if text_fields else [])]:
         malformed = malformed | F.coalesce(failed, F.lit(False))
     flagged = parsed.select("seq", "published_at", "payload", F.col(_PARSED), malformed.alias("malformed"))
     return flagged.select(
@@ -74,14 +90,14 @@ def _p(name: str) -> Column:
     return reduce(lambda column, field: column[field], name.split("."), F.get(F.col(f"{_PARSED}.{_VALUE}"), F.lit(0)))
 
 
-def _text(name: str) -> Column:
-    """A text field's value; a JSON null gives null."""
-    return F.try_variant_get(_p(name), "$", "string")
-
+def _has_other_type(names: tuple[str, ...]) -> Column:
+    """Whether a field that must be a text holds a number, boolean, array or object.
 
-def _is_text(name: str) -> Column:
-    """Whether a field holds a JSON text or null; null if the key is absent."""
-    return F.schema_of_variant(_p(name)).isin("STRING", "VOID")
+    The payload is read again for its types only where a field's text looks like one of these.
+    """
+    message = F.try_parse_json("payload")
+    other = [F.coalesce(~F.schema_of_variant(F.try_variant_get(message, f"$.{name}", "variant")).isin("STRING", "VOID"), F.lit(False)) for name in names]
+    return F.when(F.concat_ws("\x00", *map(_p, names)).rlike(_MAYBE_NO_TEXT), reduce(or_, other))
 
 
 def scan_card_feed(topic: DataFrame) -> DataFrame:
@@ -92,19 +108,19 @@ def scan_card_feed(topic: DataFrame) -> DataFrame:
     Columns: seq, payload, malformed, account, time, title, amount, description,
     status, lat, lon, subcategory.
     """
-    time_text = _text("time")
+    time_text = _p("time")
     bad_time = time_text.isNotNull() & (~time_text.rlike(ISO_INSTANT_PATTERN) | iso_instant(time_text).isNull())
     return _decoded(topic, schemas.CARD_FEED, {
-        "account": _text("account"),
+        "account": _p("account"),
         "time": iso_instant(time_text),
-        "title": _text("title"),
+        "title": _p("title"),
         "amount": _p("amount"),
-        "description": _text("description"),
-        "status": _text("details.status"),
+        "description": _p("description"),
+        "status": _p("details.status"),
         "lat": _p("details.lat"),
         "lon": _p("details.lon"),
-        "subcategory": _text("details.subcategory"),
-    }, extra_malformed=bad_time, text_fields=("account", "time", "title", "description", "details.status", "details.subcategory"))
+        "subcategory": _p("details.subcategory"),
+    }, extra_malformed=bad_time, text_fields=("account", "title", "description", "details.status", "details.subcategory"))
 
 
 def scan_tagged_feed(topic: DataFrame) -> DataFrame:
@@ -115,7 +131,7 @@ def scan_tagged_feed(topic: DataFrame) -> DataFrame:
     flagging the whole message. ``amount_text`` keeps the text for the
     single-precision mode.
     """
-    amount_text, amount_kind = _text("amount"), F.schema_of_variant(_p("amount"))
+    amount_text, amount_kind = F.try_variant_get(_p("amount"), "$", "string"), F.schema_of_variant(_p("amount"))
     amount = (F.when(amount_kind == "STRING", decimal_or_null(amount_text))
               .when(amount_kind != "BOOLEAN", F.try_variant_get(_p("amount"), "$", "decimal(38,18)")))
     return _decoded(topic, schemas.TAGGED_FEED, {
@@ -149,31 +165,31 @@ def scan_statement_feed(topic: DataFrame) -> DataFrame:
 def scan_card_entry_topic(topic: DataFrame) -> DataFrame:
     """Card ledger messages; ``timestamp_text`` is kept to tell absent from unreadable."""
     return _decoded(topic, schemas.CARD_ENTRY_MESSAGE, {
-        "timestamp": topic_timestamp(_text("timestamp")),
+        "timestamp": topic_timestamp(_p("timestamp")),
         "value": _p("value"),
-        "label": _text("label"),
-        "description": _text("description"),
-        "timestamp_text": _text("timestamp"),
+        "label": _p("label"),
+        "description": _p("description"),
+        "timestamp_text": _p("timestamp"),
     }, text_fields=("timestamp", "label", "description"))
 
 
 def scan_account_entry_topic(topic: DataFrame) -> DataFrame:
     """Account ledger messages, values exactly as given (no case folding)."""
     return _decoded(topic, schemas.ACCOUNT_ENTRY_MESSAGE, {
-        "timestamp": topic_timestamp(_text("timestamp")),
+        "timestamp": topic_timestamp(_p("timestamp")),
         "value": _p("value"),
-        "way": _text("way"),
-        "source": _text("source"),
-        "account": _text("account"),
-        "description": _text("description"),
-        "timestamp_text": _text("timestamp"),
+        "way": _p("way"),
+        "source": _p("source"),
+        "account": _p("account"),
+        "description": _p("description"),
+        "timestamp_text": _p("timestamp"),
     }, text_fields=("timestamp", "way", "source", "account", "description"))
 
 
 def scan_fraud_topic(topic: DataFrame) -> DataFrame:
     """Alert messages: policy and its evidence array, elements in order."""
     return _decoded(topic, schemas.FRAUD_MESSAGE, {
-        "policy": _text("policy"),
+        "policy": _p("policy"),
         "source_events": _p("source_events"),
     }, text_fields=("policy",))
 
@@ -181,11 +197,11 @@ def scan_fraud_topic(topic: DataFrame) -> DataFrame:
 def scan_error_topic(topic: DataFrame) -> DataFrame:
     """Rejected-record messages; metadata is the raw rejected text, kept as given."""
     return _decoded(topic, schemas.ERROR_MESSAGE, {
-        "timestamp": topic_timestamp(_text("timestamp")),
-        "step": _text("step"),
-        "description": _text("description"),
-        "metadata": _text("metadata"),
-        "timestamp_text": _text("timestamp"),
+        "timestamp": topic_timestamp(_p("timestamp")),
+        "step": _p("step"),
+        "description": _p("description"),
+        "metadata": _p("metadata"),
+        "timestamp_text": _p("timestamp"),
     }, text_fields=("timestamp", "step", "description", "metadata"))
 
 
