@@ -9,12 +9,12 @@ from ledgerflow.schemas import TOPIC
 
 EPOCH = datetime(2024, 1, 5, 9, 0, 0, tzinfo=timezone.utc)
 
-# Airport coordinates used by the travel cases (degrees).
+# City centres used by the travel cases (degrees, rounded).
 PLACES = {
-    "CGH": (-23.6282212, -46.6619152),
-    "GIG": (-22.80526, -43.2592042),
-    "POA": (-29.9994122, -51.2025821),
-    "FOR": (-3.7708695, -38.5430269),
+    "OSLO": (59.913, 10.752),
+    "GOTHENBURG": (57.709, 11.975),
+    "BERLIN": (52.52, 13.405),
+    "LISBON": (38.722, -9.139),
 }
 
 

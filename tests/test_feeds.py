@@ -10,7 +10,7 @@ from tests.helpers import topic
 
 # Sample messages of the three feeds, made up for the tests.
 CARD = {"account": "acct-1", "time": "2024-01-05T09:00:00.000Z", "title": "food", "amount": 1250,
-        "description": "Café", "details": {"status": "settled", "lat": -23.6282212, "lon": -46.6619152,
+        "description": "Café", "details": {"status": "settled", "lat": 59.913, "lon": 10.752,
                                            "subcategory": "card_present"}, "tokenized": False}
 TAGGED = {"tags": ["money-in"], "footer": "Pix", "title": "Salary", "detail": "March", "postDate": "2023-03-05",
           "amount": 19.99, "strikethrough": False}
@@ -48,7 +48,8 @@ def test_card_without_details_keeps_ledger_row_and_reports_travel_error(spark):
     None, "", "{bad", "null", "[]", '{"account": "a", "am', "﻿" + json.dumps(CARD), "{}}",
     json.dumps(CARD) + " x", json.dumps(CARD) + "]", json.dumps(CARD) + "," + json.dumps(CARD),
     changed(CARD, amount="1250"), changed(CARD, amount=12.5), '{"amount": 1e3}',
-    changed(CARD, time="05/01/2024 09:00"), changed(CARD, account=5), changed(CARD, title={"a": 1}),
+    changed(CARD, time="05/01/2024 09:00"), changed(CARD, account=5), changed(CARD, title={"a": 1}), changed(CARD, description=True),
+    json.dumps(CARD) + '],"x":[1', '],"v":[' + json.dumps(CARD), json.dumps(CARD) + '],"v":[{}',
 ])
 def test_card_malformed_forms(spark, payload):
     # Deliberately broken messages, made up for the test.
@@ -238,3 +239,21 @@ def test_monthly_total_passes_the_range_of_a_long_on_the_way(spark):
     amounts = [2**63 - 1, 1000, -5000]
     card = card_rows(spark, [changed(CARD, amount=a) for a in amounts])
     assert [r.total for r in monthly_invoices(normalize.normalize_card(card)).collect()] == [sum(amounts)]
+
+
+def test_texts_that_look_like_other_types(spark):
+    card = card_rows(spark, [changed(CARD, account="12", title="true", description="[1] }]")])
+    assert [(r.malformed, r.account, r.title, r.description) for r in card.collect()] == [(False, "12", "true", "[1] }]")]
+
+
+@pytest.mark.parametrize("amount,cents", [
+    ("0.00499999999999999", 0), ("0.004999999999999999", 0), ("0.005", 1), ("-0.005", 0), ("-0.005000000000000001", -1), ("92233720368547758.07", 2**63 - 1)])
+def test_cents_round_exactly(spark, amount, cents):
+    payload = changed(TAGGED).replace("19.99", amount)
+    assert [r.value for r in tagged_ledger(spark, [payload]).collect()] == [cents]
+
+
+def test_tagged_amount_beyond_the_ledgers_range_is_rejected(spark):
+    tagged = decode.scan_tagged_feed(topic(spark, [changed(TAGGED, amount=999999999999999999)]))
+    assert normalize.normalize_tagged(tagged).count() == 0
+    assert [r.description for r in errors.tagged_feed_errors(tagged).collect()] == ["invalid:amount"]

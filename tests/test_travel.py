@@ -11,17 +11,17 @@ from tests.helpers import purchase, topic
 
 # Purchase sequences (place, seconds) with the alert count in default and whole-unit mode.
 CASES = {
-    "fast_trip": ([("CGH", 0), ("FOR", 3600)], 1, 1),
-    "plausible_trip": ([("CGH", 0), ("GIG", 3600)], 0, 0),
-    "whole_hours_overstate": ([("CGH", 0), ("POA", 7140)], 0, 1),
-    "under_an_hour": ([("CGH", 0), ("FOR", 1800)], 1, 0),
-    "anchor_stays_at_first_of_a_stay": ([("CGH", 0), ("CGH", 36000), ("FOR", 39600)], 0, 0),
-    "sub_second_purchase_skipped": ([("CGH", 0), ("FOR", 0.5), ("FOR", 3600)], 1, 1),
-    "both_later_purchases_skipped": ([("CGH", 0), ("FOR", 0), ("CGH", 3600)], 0, 0),
-    "late_purchase_becomes_anchor": ([("CGH", 7200), ("FOR", 0), ("CGH", 3600)], 1, 1),
-    "alerting_purchase_becomes_anchor": ([("CGH", 0), ("FOR", 3600), ("CGH", 7200)], 2, 2),
-    "just_above_limit": ([("CGH", 0), ("FOR", 14243)], 1, 1),
-    "just_below_limit": ([("CGH", 0), ("FOR", 14244)], 0, 1),
+    "fast_trip": ([("OSLO", 0), ("LISBON", 3600)], 1, 1),
+    "plausible_trip": ([("OSLO", 0), ("GOTHENBURG", 3600)], 0, 0),
+    "whole_hours_overstate": ([("OSLO", 0), ("BERLIN", 7140)], 0, 1),
+    "under_an_hour": ([("OSLO", 0), ("LISBON", 1800)], 1, 0),
+    "anchor_stays_at_first_of_a_stay": ([("OSLO", 0), ("OSLO", 36000), ("LISBON", 39600)], 0, 0),
+    "sub_second_purchase_skipped": ([("OSLO", 0), ("LISBON", 0.5), ("LISBON", 3600)], 1, 1),
+    "both_later_purchases_skipped": ([("OSLO", 0), ("LISBON", 0), ("OSLO", 3600)], 0, 0),
+    "late_purchase_becomes_anchor": ([("OSLO", 7200), ("LISBON", 0), ("OSLO", 3600)], 1, 1),
+    "alerting_purchase_becomes_anchor": ([("OSLO", 0), ("LISBON", 3600), ("OSLO", 7200)], 2, 2),
+    "just_above_limit": ([("OSLO", 0), ("LISBON", 16429)], 1, 1),
+    "just_below_limit": ([("OSLO", 0), ("LISBON", 16430)], 0, 1),
 }
 
 
@@ -34,18 +34,18 @@ def test_travel_cases(spark, case):
 
 
 def test_online_purchase_is_ignored(spark):
-    card = scan_card_feed(topic(spark, [purchase("CGH", 0), purchase("FOR", 3600, subcategory="card_not_present")]))
+    card = scan_card_feed(topic(spark, [purchase("OSLO", 0), purchase("LISBON", 3600, subcategory="card_not_present")]))
     assert travel.detect_impossible_travel(card).count() == 0
 
 
 def test_state_is_per_account(spark):
-    card = scan_card_feed(topic(spark, [purchase("CGH", 0, account="a"), purchase("FOR", 3600, account="b")]))
+    card = scan_card_feed(topic(spark, [purchase("OSLO", 0, account="a"), purchase("LISBON", 3600, account="b")]))
     assert travel.detect_impossible_travel(card).count() == 0
 
 
 def test_evidence_lists_current_purchase_first(spark):
-    card = scan_card_feed(topic(spark, [purchase("CGH", 0, title="food", description="first"),
-                                        purchase("FOR", 3600, title=None, description="second")]))
+    card = scan_card_feed(topic(spark, [purchase("OSLO", 0, title="food", description="first"),
+                                        purchase("LISBON", 3600, title=None, description="second")]))
     row = travel.detect_impossible_travel(card).collect()[0]
     assert row.policy == "speed_geolocation"
     assert row.source_events == ["(null) second", "(food) first"]
@@ -157,9 +157,9 @@ def test_head_summary_transfers_any_incoming_anchor(events, in_half, in_place):
 
 
 def test_event_time_order(spark):
-    # Made-up purchases arriving out of time order. By arrival: CGH@7200, FOR@0, CGH@3600 gives two legs.
-    # By event time: FOR@0, CGH@3600 (a leg), CGH@7200 (same place as its anchor, skipped).
-    card = scan_card_feed(topic(spark, [purchase("CGH", 7200), purchase("FOR", 0), purchase("CGH", 3600)]))
+    # Made-up purchases arriving out of time order. By arrival: OSLO@7200, LISBON@0, OSLO@3600 gives two legs.
+    # By event time: LISBON@0, OSLO@3600 (a leg), OSLO@7200 (same place as its anchor, skipped).
+    card = scan_card_feed(topic(spark, [purchase("OSLO", 7200), purchase("LISBON", 0), purchase("OSLO", 3600)]))
     by_arrival = travel.pair_with_anchor(card).select("seq", "anchor_seq").collect()
     by_time = travel.pair_with_anchor(card, order_by="time").select("seq", "anchor_seq").collect()
     assert sorted(tuple(r) for r in by_arrival) == [(1, 0), (2, 1)]
