@@ -262,10 +262,10 @@ def start_store(spark: SparkSession, table: str, topic: str | DataFrame, target:
 def run_storage(spark: SparkSession, topics: Topics | dict[str, DataFrame], target: str | tables.TableWriter, rejected_topic: str, checkpoint: str,
                 available_now: bool = True, interval: str = "10 seconds",
                 max_files: int | None = None) -> list[StreamingQuery]:
-    """The storage job: the four processed topics, or one stream for each table, into the four tables."""
+    """The storage job: the four processed topics into the four tables, or the given streams into the tables that name them."""
     return [start_store(spark, table, topics[table] if isinstance(topics, dict) else getattr(topics, attr), target, rejected_topic, checkpoint,
                         available_now, interval, max_files=max_files)
-            for table, (_, attr, _) in STORAGE.items()]
+            for table, (_, attr, _) in STORAGE.items() if not isinstance(topics, dict) or table in topics]
 
 
 # -- feeds straight to tables ------------------------------------------------
