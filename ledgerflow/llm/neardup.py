@@ -8,8 +8,8 @@ is exact and goes in four steps:
 2. For the sets left, shingles are ordered by rarity. Each set indexes the shortest prefix
    that any similar set must meet: single shingles where they are rare, pairs of shingles
    where they are frequent, with the prefix extended to match.
-3. Sets under one key are compared with a few pivots at a time, and never if they are known
-   to be connected. A large group of near copies so costs one comparison a member, not one a pair.
+3. Sets under one key are compared with the most central of them, and what that leaves
+   unconnected with the rest. A large group of near copies so costs one comparison a member, not one a pair.
 4. Links are joined to connected components.
 
 Arrays of hashes travel in packed rows, one for each part of the input and each bucket.
@@ -23,7 +23,7 @@ from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F, Window as W
+from pyspark.sql import Column, DataFrame, functions as F, Window as W
 
 from ledgerflow.llm.components import connected_components
 from ledgerflow.llm.packing import packed, unpacked
@@ -37,8 +37,8 @@ PERCENT = 75
 FREQUENT = 256
 #: Frequent shingles of a set fall into slices of about this many; pairs form within a slice.
 SLICE = 16
-#: Each round of comparisons takes so many times the pivots of the one before.
-PIVOT_GROWTH = 16
+#: Of its keys, each set carries so many along to tell under which one a pair is to be compared.
+LOWEST_KEYS = 8
 #: Extra shared shingles that the first step asks for, as a part of the set.
 EXTRA = 10
 #: Words of 64 bits in the map that marks documents to index: 16 MB at most, and room for about 10 million documents.
@@ -257,40 +257,46 @@ def _similar(pairs: DataFrame, index: DataFrame, percent: int) -> DataFrame:
 
 
 def link_classes(index: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """Connected components of similar classes: ``node, component``. Classes without links are left out."""
+    """Connected components of similar classes: ``node, component``. Classes without links are left out.
+
+    First each key's most central class is compared with the others, which connects most of a
+    large group. What then lies outside the largest component under a key is compared with all
+    classes under it that are not connected with it yet.
+    """
     postings = staged(_postings(index), "different-keys")
-    classes = index.select("class", *ODD_BINS)
-    links = components = None
-    first, last = 0, 1
-    while True:
-        named = classes.withColumn("component", F.col("class"))
-        if components is not None:
-            named = classes.join(components, F.col("class") == F.col("node"), "left").select(*classes.columns, F.coalesce("component", "class").alias("component"))
-        labelled = postings.join(named, "class")
-        open_keys = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.max("at").alias("end")).where((F.col("low") < F.col("high")) & (F.col("end") > first))
-        labelled = staged(labelled.join(open_keys.select("key"), "key", "left_semi"), "open-keys")
-        if labelled.isEmpty():
-            break
-        # Once written, few pairs are known to be few, and the sets stay where they are.
-        pairs = staged(_candidates(labelled, first, last, percent), "pairs")
-        found = staged(_similar(pairs, index, percent), "similar")
-        if not found.isEmpty():
-            links = found if links is None else links.unionByName(found)
-            components = staged(connected_components(links), "components")
-        postings = labelled.drop("component", *ODD_BINS)
-        first, last = last, last * PIVOT_GROWTH
-    return components if components is not None else connected_components(postings.limit(0).select(F.col("class").alias("a"), F.col("class").alias("b")))
-
-
-def _candidates(postings: DataFrame, first: int, last: int, percent: int) -> DataFrame:
-    """Pairs of the classes numbered from ``first`` to below ``last`` under a key with those after them, as far as
-    they may be similar and are not connected yet: ``a, b``."""
-    pivots = postings.where(F.col("at").between(first, last - 1)).select("key", *(F.col(c).alias(f"{c}_a") for c in ("class", "n", "shared", "at", "component", *ODD_BINS)))
+    lowest = postings.groupBy("class").agg(F.slice(F.array_sort(F.collect_list("key")), 1, LOWEST_KEYS).alias("lowest"))
+    classes = staged(index.select("class", *ODD_BINS).join(lowest, "class"), "classes-with-keys")
+    first = postings.join(classes, "class").withColumn("component", F.col("class"))
+    links = _linked(_candidates(first.where("at = 0"), first, percent), index, percent)
+    components = staged(connected_components(links), "components")
+
+    found = classes.join(components, F.col("class") == F.col("node"), "left").withColumn("component", F.coalesce("component", "class")).drop("node")
+    labelled = postings.join(found, "class")
+    largest = (labelled.groupBy("key", "component").count().groupBy("key")
+               .agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("components")).where("components > 1").drop("components"))
+    still_open = staged(labelled.join(largest, "key"), "open-keys")
+    # Two classes outside the largest component meet once, and all pairs only under the lowest key that both are known to have.
+    once = (F.col("component") == F.col("largest")) | (F.col("class") > F.col("class_a"))
+    lowest_common = F.coalesce(F.array_min(F.array_intersect("lowest", "lowest_a")), F.col("key"))
+    others = _candidates(still_open.where("component != largest"), still_open, percent, once & (lowest_common >= F.col("key")))
+    more = _linked(others, index, percent)
+    return components if more.isEmpty() else staged(connected_components(links.unionByName(more)), "components")
+
+
+def _linked(pairs: DataFrame, index: DataFrame, percent: int) -> DataFrame:
+    """The similar ones of some pairs. Once written, few pairs are known to be few, and the sets stay where they are."""
+    return staged(_similar(staged(pairs, "pairs"), index, percent), "similar")
+
+
+def _candidates(pivots: DataFrame, postings: DataFrame, percent: int, chosen: Column | None = None) -> DataFrame:
+    """Pairs of a pivot with another class under its key that may be similar and is not connected with it: ``a, b``."""
+    names = ("class", "n", "shared", "component", "lowest", *ODD_BINS)
+    pivots = pivots.select("key", *(F.col(c).alias(f"{c}_a") for c in names))
     # Shingles that no other class holds are in neither's intersection, which rules out most copies of copies.
     differing = reduce(add, (F.bit_count(F.col(c).bitwiseXOR(F.col(f"{c}_a"))) for c in ODD_BINS))
     common = F.least("shared", "shared_a", F.floor((F.col("shared") + F.col("shared_a") - differing) / 2))
-    possible = 100 * common >= percent * (F.col("n") + F.col("n_a") - common)
-    pairs = postings.join(pivots, "key").where((F.col("at") > F.col("at_a")) & (F.col("component") != F.col("component_a")) & possible)
+    possible = (F.col("component") != F.col("component_a")) & (100 * common >= percent * (F.col("n") + F.col("n_a") - common))
+    pairs = postings.join(pivots, "key").where(possible if chosen is None else possible & chosen)
     return pairs.select(F.col("class_a").alias("a"), F.col("class").alias("b")).distinct()
 
 

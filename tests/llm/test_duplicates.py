@@ -19,6 +19,11 @@ def _texts():
             for _ in range(copy):
                 own[rng.randrange(len(own))] = rng.choice(words)
             texts.append(" ".join(own))
+    # Texts that drift away from the first step by step, each close to the one before only; all hold one passage.
+    drifting, passage = [rng.choice(words) for _ in range(30)], [f"p{k}" for k in range(40)]
+    for _ in range(15):
+        drifting[rng.randrange(30)] = rng.choice(words)
+        texts.append(" ".join(passage + drifting))
     for size in (5, 6, 7, 8):
         base = [f"s{size}w{k}" for k in range(size)]
         texts += [" ".join(own) for own in (base, [*base, "more"], ["more", *base])]
