@@ -6,6 +6,8 @@ Run it with ``run(spark, data_dir)``, where ``data_dir`` holds ``documents.parqu
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerflow.llm.decontamination import contamination_report
@@ -16,15 +18,25 @@ from ledgerflow.llm.neardup import group_near_duplicates
 from ledgerflow.llm.staging import staged
 
 
+#: Columns that the operators read or renew. All others pass under names of their own, so that no result replaces them.
+READ = ("doc_id", "text", "lang", "source", "n_chars")
+
+
+def _apply(operator: Callable[[DataFrame], DataFrame], docs: DataFrame) -> DataFrame:
+    """The rows that an operator leaves of ``docs``, with the columns of ``docs``."""
+    names = {c: c if c in READ else f"kept_column_{i}" for i, c in enumerate(docs.columns)}
+    left = operator(docs.select(*(F.col(f"`{c}`").alias(name) for c, name in names.items())))
+    return left.select(*(F.col(name).alias(c) for c, name in names.items()))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without a recognisable language, such as those without letters."""
-    found = identify_languages(docs, fit_language_model(docs))
-    return found.where(F.col("lang_pred") != UNDETERMINED).select(docs.columns)
+    return _apply(lambda rows: identify_languages(rows, fit_language_model(rows)).where(F.col("lang_pred") != UNDETERMINED), docs)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave each repeated line in one document only. A document that loses all its lines stays, with an empty text."""
-    return drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    return _apply(lambda rows: drop_repeated_lines(rows).withColumn("n_chars", F.length("text").cast("long")), docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -40,9 +52,14 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Add ``copies``, how often the mix takes each document, and drop those it does not take or that have no id."""
-    copies = mix_sources(docs).groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies > 0")
-    return docs.join(copies, "doc_id").select(*docs.columns, "copies")
+    """Add ``copies``, how often the mix takes each document, and drop those it does not take or that have no id.
+
+    Where the documents have a column of that name already, the new one is ``copies_taken``.
+    """
+    name = "copies_taken" if "copies" in docs.columns else "copies"
+    known = docs.select([c for c in docs.columns if c in READ])
+    taken = mix_sources(known).groupBy("doc_id").agg(F.max("copies").alias(name)).where(F.col(name) > 0)
+    return docs.join(taken, "doc_id").select(*docs.columns, name)
 
 
 STAGES = [
