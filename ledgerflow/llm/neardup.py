@@ -214,7 +214,7 @@ def index_classes(docs: DataFrame, chosen: DataFrame, percent: int = PERCENT) ->
 
 
 def _postings(index: DataFrame) -> DataFrame:
-    """The classes under each key that has several, numbered from the most central: ``key, class, n, shared, at``.
+    """The classes under each key that has several, with the most central of them: ``key, class, pivot``.
 
     Near copies meet under many keys. Of the keys with the same classes, one stays.
     """
@@ -224,15 +224,15 @@ def _postings(index: DataFrame) -> DataFrame:
             counts = np.array([len(keys) // 8 for keys in batch.column("keys").to_pylist()], np.int64)
             keys = np.frombuffer(b"".join(batch.column("keys").to_pylist()), np.int64)
             row = pa.array(np.repeat(np.arange(len(counts)), counts))
-            yield pa.RecordBatch.from_arrays([pa.array(keys), batch.column("class").take(row), *(batch.column(c).take(row) for c in ("n", "shared", "central"))], ["key", "class", "n", "shared", "central"])
+            yield pa.RecordBatch.from_arrays([pa.array(keys), *(batch.column(c).take(row) for c in ("class", "central"))], ["key", "class", "central"])
 
-    listed = index.select("class", "n", "shared", "central", "keys").mapInArrow(unpack, "key long, class long, n long, shared long, central double")
+    listed = index.select("class", "central", "keys").mapInArrow(unpack, "key long, class long, central double")
     by_key = W.partitionBy("key")
-    numbered = listed.select("key", "class", "n", "shared", (F.row_number().over(by_key.orderBy(F.desc("central"), "class")) - 1).alias("at"),
-                             F.count("*").over(by_key).alias("listed"), F.bit_xor(F.xxhash64("class")).over(by_key).alias("classes"))
-    postings = staged(numbered.where("listed > 1"), "shingle-keys")
-    different = postings.where("at = 0").groupBy("listed", "classes").agg(F.min("key").alias("key"))
-    return postings.join(different, "key", "left_semi").select("key", "class", "n", "shared", "at")
+    known = listed.select("key", "class", F.max_by("class", F.struct("central", "class")).over(by_key).alias("pivot"),
+                          F.count("*").over(by_key).alias("listed"), F.bit_xor(F.xxhash64("class")).over(by_key).alias("classes"))
+    postings = staged(known.where("listed > 1"), "shingle-keys")
+    different = postings.where("class = pivot").groupBy("listed", "classes").agg(F.min("key").alias("key"))
+    return postings.join(different, "key", "left_semi").select("key", "class", "pivot")
 
 
 def _similar(pairs: DataFrame, index: DataFrame, percent: int) -> DataFrame:
@@ -264,40 +264,45 @@ def link_classes(index: DataFrame, percent: int = PERCENT) -> DataFrame:
     classes under it that are not connected with it yet.
     """
     postings = staged(_postings(index), "different-keys")
-    lowest = postings.groupBy("class").agg(F.slice(F.array_sort(F.collect_list("key")), 1, LOWEST_KEYS).alias("lowest"))
-    classes = staged(index.select("class", *ODD_BINS).join(lowest, "class"), "classes-with-keys")
-    first = postings.join(classes, "class").withColumn("component", F.col("class"))
-    links = _linked(_candidates(first.where("at = 0"), first, percent), index, percent)
+    keys = postings.groupBy("class").agg(F.array_sort(F.collect_list("key")).alias("keys"))
+    classes = staged(index.select("class", "n", "shared", *ODD_BINS).join(keys, "class"), "classes-with-keys")
+    central = postings.where("class != pivot").select(F.col("pivot").alias("a"), F.col("class").alias("b")).distinct()
+    facts = classes.drop("keys")
+    near = central.join(facts.withColumnRenamed("class", "b"), "b").join(_renamed(facts).withColumnRenamed("class_a", "a"), "a").where(_may_be_similar(percent))
+    links = _linked(near.select("a", "b"), index, percent)
     components = staged(connected_components(links), "components")
 
+    # Classes learn their components before their keys are listed again, so this join has one row a class.
     found = classes.join(components, F.col("class") == F.col("node"), "left").withColumn("component", F.coalesce("component", "class")).drop("node")
-    labelled = postings.join(found, "class")
+    labelled = staged(found.withColumn("lowest", F.slice("keys", 1, LOWEST_KEYS)).withColumn("key", F.explode("keys")).drop("keys"), "labelled-keys")
     largest = (labelled.groupBy("key", "component").count().groupBy("key")
                .agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("components")).where("components > 1").drop("components"))
-    still_open = staged(labelled.join(largest, "key"), "open-keys")
+    outside = staged(labelled.join(largest, "key").where("component != largest"), "outside-components")
     # Two classes outside the largest component meet once, and all pairs only under the lowest key that both are known to have.
-    once = (F.col("component") == F.col("largest")) | (F.col("class") > F.col("class_a"))
+    once = (F.col("component") == F.col("largest_a")) | (F.col("class") > F.col("class_a"))
     lowest_common = F.coalesce(F.array_min(F.array_intersect("lowest", "lowest_a")), F.col("key"))
-    others = _candidates(still_open.where("component != largest"), still_open, percent, once & (lowest_common >= F.col("key")))
+    open_pairs = (F.col("component") != F.col("component_a")) & _may_be_similar(percent) & once & (lowest_common >= F.col("key"))
+    others = labelled.join(_renamed(outside, "key"), "key").where(open_pairs).select(F.col("class_a").alias("a"), F.col("class").alias("b")).distinct()
     more = _linked(others, index, percent)
     return components if more.isEmpty() else staged(connected_components(links.unionByName(more)), "components")
 
 
-def _linked(pairs: DataFrame, index: DataFrame, percent: int) -> DataFrame:
-    """The similar ones of some pairs. Once written, few pairs are known to be few, and the sets stay where they are."""
-    return staged(_similar(staged(pairs, "pairs"), index, percent), "similar")
+def _renamed(df: DataFrame, *kept: str) -> DataFrame:
+    """Columns for the first of two classes: all but ``kept`` get the ending ``_a``."""
+    return df.select(*(F.col(c).alias(c if c in kept else f"{c}_a") for c in df.columns))
 
 
-def _candidates(pivots: DataFrame, postings: DataFrame, percent: int, chosen: Column | None = None) -> DataFrame:
-    """Pairs of a pivot with another class under its key that may be similar and is not connected with it: ``a, b``."""
-    names = ("class", "n", "shared", "component", "lowest", *ODD_BINS)
-    pivots = pivots.select("key", *(F.col(c).alias(f"{c}_a") for c in names))
+def _may_be_similar(percent: int) -> Column:
+    """Whether two classes may be similar, by the sizes of their sets and their odd bins."""
     # Shingles that no other class holds are in neither's intersection, which rules out most copies of copies.
     differing = reduce(add, (F.bit_count(F.col(c).bitwiseXOR(F.col(f"{c}_a"))) for c in ODD_BINS))
     common = F.least("shared", "shared_a", F.floor((F.col("shared") + F.col("shared_a") - differing) / 2))
-    possible = (F.col("component") != F.col("component_a")) & (100 * common >= percent * (F.col("n") + F.col("n_a") - common))
-    pairs = postings.join(pivots, "key").where(possible if chosen is None else possible & chosen)
-    return pairs.select(F.col("class_a").alias("a"), F.col("class").alias("b")).distinct()
+    return 100 * common >= percent * (F.col("n") + F.col("n_a") - common)
+
+
+def _linked(pairs: DataFrame, index: DataFrame, percent: int) -> DataFrame:
+    """The similar ones of some pairs. Once written, few pairs are known to be few, and the sets stay where they are."""
+    return staged(_similar(staged(pairs, "pairs"), index, percent), "similar")
 
 
 def group_near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
