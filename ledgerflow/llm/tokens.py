@@ -8,11 +8,11 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame
 
 from ledgerflow.llm.textarrays import Texts, chunks
@@ -22,6 +22,8 @@ from ledgerflow.session import ship_package
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Which section gets a token that lies in several: that of its first byte, of its last byte, or of most of its bytes (of equals the first).
 RULES = ("first", "last", "most")
+#: The pattern's look-ahead fails within longer runs of blanks.
+_LONG_BLANK = re.compile(r"[^\S\x1c-\x1f]{5000,}")
 _ENCODERS: dict[int, tuple[tiktoken.Encoding, np.ndarray]] = {}
 
 
@@ -33,6 +35,8 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 def _encoder(ranks: dict[bytes, int]) -> tuple[tiktoken.Encoding, np.ndarray]:
     """The encoder and every token's length in bytes; a worker process builds them once."""
+    import tiktoken
+
     key = hash(frozenset(ranks.items()))
     if key not in _ENCODERS:
         lengths = np.zeros(max(ranks.values()) + 1, np.int64)
@@ -41,6 +45,16 @@ def _encoder(ranks: dict[bytes, int]) -> tuple[tiktoken.Encoding, np.ndarray]:
     return _ENCODERS[key]
 
 
+def encode_whole(encoder: tiktoken.Encoding, text: str) -> np.ndarray:
+    """The tokens of a text. Very long runs of blanks are cut off where the pattern cuts them: before their last blank, if a word follows."""
+    parts, at = [], 0
+    for run in _LONG_BLANK.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        parts += [encoder.encode_to_numpy(text[at : run.start()]), np.array(encoder._encode_single_piece(text[run.start() : end]), np.uint32)]
+        at = end
+    return np.concatenate([*parts, encoder.encode_to_numpy(text[at:])])
+
+
 def allocate(token_ends: np.ndarray, section_ends: np.ndarray, rule: str) -> tuple[np.ndarray, np.ndarray]:
     """The section of each token, and which tokens lie in more than one. Both kinds of span leave no gaps."""
     token_starts = np.concatenate(([0], token_ends[:-1]))
@@ -79,7 +93,7 @@ def count_section_tokens(docs: DataFrame, rank_file: str, rule: str = "most") ->
 
 
 def _sections(doc_ids: pa.Array, texts: Texts, encoder: tiktoken.Encoding, lengths: np.ndarray, rule: str) -> pa.RecordBatch:
-    ids = [encoder.encode_to_numpy(bytes(texts.data[a:b]).decode()) for a, b in zip(texts.offsets[:-1], texts.offsets[1:])]
+    ids = [encode_whole(encoder, bytes(texts.data[a:b]).decode()) for a, b in zip(texts.offsets[:-1], texts.offsets[1:])]
     token_ends = np.cumsum(lengths[np.concatenate(ids)]) if ids else np.zeros(0, np.int64)
     breaks = texts.data == 0x0A
     breaks[texts.offsets[1:][np.diff(texts.offsets) > 0] - 1] = True
