@@ -89,17 +89,21 @@ def statement_ledger_valid() -> Column:
 
 # -- normalizers -----------------------------------------------------------
 
-def normalize_card(card: DataFrame) -> DataFrame:
-    """Card purchases to card entries: a rename, no filter by kind, no scaling."""
+def normalize_card(card: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Card purchases to card entries: a rename, no filter by kind, no scaling.
+
+    Here and below, ``carry`` names columns of the message that the entries keep as well.
+    """
     return card.where(card_ledger_valid()).select(
         F.col("time").alias("timestamp"),
         F.col("amount").alias("value"),
         F.col("title").alias("label"),
         F.col("description"),
+        *carry,
     )
 
 
-def normalize_tagged(tagged: DataFrame, bank: str = "nubank", compat: bool = False) -> DataFrame:
+def normalize_tagged(tagged: DataFrame, bank: str = "nubank", compat: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
     """First bank's entries to account entries.
 
     Cancelled entries are dropped; value is ``floor(amount * 100 + 0.5)`` in exact
@@ -113,10 +117,11 @@ def normalize_tagged(tagged: DataFrame, bank: str = "nubank", compat: bool = Fal
         F.col("title").alias("source"),
         F.lit(bank).alias("account"),
         part_text(F.col("footer"), F.col("detail")).alias("description"),
+        *carry,
     )
 
 
-def normalize_statement(statement: DataFrame, bank: str = "itau", compat: bool = False) -> DataFrame:
+def normalize_statement(statement: DataFrame, bank: str = "itau", compat: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
     """Second bank's statement lines to account entries.
 
     Balance lines and month headers are dropped. '1.234,56' is read with dots as
@@ -137,6 +142,7 @@ def normalize_statement(statement: DataFrame, bank: str = "itau", compat: bool =
         F.col("descricaoLancamento").alias("source"),
         F.lit(bank).alias("account"),
         part_text(F.col("indicadorOperacao"), F.col("descricaoDetalhadaLancamento")).alias("description"),
+        *carry,
     )
 
 

@@ -35,12 +35,12 @@ LEG_COLUMNS = ["seq", "account", "time", "lat", "lon", "title", "description",
                "anchor_seq", "anchor_time", "anchor_lat", "anchor_lon", "anchor_title", "anchor_description"]
 
 
-def travel_candidates(card: DataFrame) -> DataFrame:
-    """In-person purchases that the rule can score: account, coordinates and time present."""
+def travel_candidates(card: DataFrame, *more: str) -> DataFrame:
+    """In-person purchases that the rule can score: account, coordinates and time present. ``more`` names further columns to keep."""
     return (keep_card_present(card)
             .where(F.col("account").isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull()
                    & F.col("time").isNotNull())
-            .select("account", "seq", F.unix_micros("time").alias("t_us"), "lat", "lon", "title", "description"))
+            .select("account", "seq", F.unix_micros("time").alias("t_us"), "lat", "lon", "title", "description", *more))
 
 
 RANGE = "range_number"

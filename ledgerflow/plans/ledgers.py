@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.operators import invoices, merchants, normalize, reports, travel
+from ledgerflow.operators import closing, invoices, merchants, normalize, reports, travel, trips
 from ledgerflow.plans import feeds
 from ledgerflow.session import work_dir
-from ledgerflow.sinks import publish, tables
+from ledgerflow.sinks import closes, publish, tables
 from ledgerflow.sources import decode
 from ledgerflow.sources.topics import ALL_TOPICS, read_topic, topic_path
 
@@ -177,3 +177,17 @@ def alert_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts that the card feed implies against those on the topic of alerts delivered for it."""
     delivered = decode.scan_fraud_topic(read_topic(spark, topic_path(data_dir, "travel_alert_topic"))).where("NOT malformed")
     return reports.alert_delivery_audit(travel.detect_impossible_travel(feeds.card_feed(spark, data_dir)), delivered)
+
+
+def card_trip_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trips.card_trip_costs(feeds.card_feed(spark, data_dir))
+
+
+# -- month-end close --------------------------------------------------------
+
+def month_end_close_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closes all months of the card and bank ledgers into a new table and returns that table."""
+    target = work_dir(spark, "month_end_close")
+    booked = closing.booked_entries(feeds.card_feed(spark, data_dir), feeds.tagged_feed(spark, data_dir), feeds.statement_feed(spark, data_dir))
+    closes.close_months(booked, target)
+    return closes.closed_months(spark, target)
