@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.operators import closing, invoices, merchants, normalize, reports, travel, trips
+from ledgerflow.operators import closing, forecast, invoices, merchants, normalize, recovery, reports, travel, trips
 from ledgerflow.plans import feeds
 from ledgerflow.session import work_dir
 from ledgerflow.sinks import closes, publish, tables
@@ -183,6 +183,13 @@ def card_trip_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips.card_trip_costs(feeds.card_feed(spark, data_dir))
 
 
+def forecast_card_spend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores a forecast for every account and month, so that later spend can be held against it, and returns the table."""
+    target = work_dir(spark, "card_spend_forecasts")
+    forecast.forecast_card_spend(feeds.card_feed(spark, data_dir)).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
 # -- month-end close --------------------------------------------------------
 
 def month_end_close_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,3 +198,25 @@ def month_end_close_job(spark: SparkSession, data_dir: str) -> DataFrame:
     booked = closing.booked_entries(feeds.card_feed(spark, data_dir), feeds.tagged_feed(spark, data_dir), feeds.statement_feed(spark, data_dir))
     closes.close_months(booked, target)
     return closes.closed_months(spark, target)
+
+
+# -- second reading of rejected messages --------------------------------------
+
+def recover_into_tables(decoded: dict[str, DataFrame], target: str | tables.TableWriter, batch_id: int) -> DataFrame:
+    """Read the rejected messages of some feeds again, store what comes of them, and return one row per message.
+
+    Recovered entries go to the ledger tables and the rest to the errors. A run with the same
+    ``batch_id`` replaces the rows of the earlier one, so no entry is added twice.
+    """
+    write, outcomes = tables.writer_to(target), None
+    for name, feed in decoded.items():
+        found = recovery.recover_rejected(feed, name)
+        write(found.entries, "card_entries" if name == "card_feed" else "account_entries", f"recovered_{name}", batch_id)
+        write(found.errors, "errors", f"recovered_{name}", batch_id)
+        outcomes = found.outcomes if outcomes is None else outcomes.unionByName(found.outcomes)
+    return outcomes
+
+
+def recover_rejected_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    decoded = {"card_feed": feeds.card_feed(spark, data_dir), "tagged_feed": feeds.tagged_feed(spark, data_dir), "statement_feed": feeds.statement_feed(spark, data_dir)}
+    return recover_into_tables(decoded, work_dir(spark, "recovered_records"), 0)
