@@ -198,3 +198,18 @@ def test_monthly_totals_survive_restarts(spark, sf001):
                                                     state_partitions=4)])
     totals = spark.read.parquet(os.path.join(work, "monthly_invoices"))
     assert rows(totals) == rows(ledgers.monthly_invoices(spark, sf001))
+
+
+def test_backfilled_tables_hold_the_ledger_and_the_alerts(spark, sf001):
+    stored = storage.backfill_account_entries(spark, sf001)
+    assert rows(stored.drop("created_at")) == rows(feeds.merge_account_ledgers(spark, sf001))
+    alerts = storage.backfill_frauds(spark, sf001)
+    assert rows(alerts.drop("created_at")) == rows(travel.detect_impossible_travel(feeds.card_feed(spark, sf001)))
+    assert stored.where("created_at IS NULL").count() == alerts.where("created_at IS NULL").count() == 0
+
+
+def test_stored_alerts_and_errors_hold_every_readable_message(spark, sf001):
+    for load, scan, columns in ((streams.store_frauds_job, feeds.fraud_topic, ["policy", "source_events"]),
+                                (streams.store_errors_job, feeds.error_topic, ["timestamp", "step", "description", "metadata"])):
+        expected = rows(scan(spark, sf001).where("NOT malformed").select(*columns))
+        assert expected and rows(load(spark, sf001).select(*columns)) == expected
