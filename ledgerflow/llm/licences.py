@@ -11,6 +11,14 @@ import re
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+#: Licences that a file may name by an SPDX identifier alone.
+SPDX = ("0BSD", "AGPL-3.0-only", "AGPL-3.0-or-later", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "BSL-1.0", "CC-BY-4.0", "CC-BY-NC-4.0", "CC-BY-SA-4.0", "CC0-1.0",
+        "EPL-2.0", "GPL-2.0-only", "GPL-2.0-or-later", "GPL-3.0-only", "GPL-3.0-or-later", "ISC", "LGPL-2.1-only", "LGPL-2.1-or-later", "LGPL-3.0-only", "LGPL-3.0-or-later",
+        "MIT", "MPL-2.0", "Unlicense", "Zlib")
+
+#: What stands for a name of up to ``NAME_WORDS`` words in a known sentence.
+NAME, NAME_WORDS = "<name>", 15
+
 #: Known sentences by identifier, as their licences write them.
 SENTENCES = {
     "mit-short": "Released under the MIT License.",
@@ -22,7 +30,7 @@ SENTENCES = {
     "bsd-grant": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
     "bsd-source": "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
     "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.",
-    "bsd-endorse": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.",
+    "bsd-endorse": "Neither the name of <name> nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.",
     "apache-short": "Licensed under the Apache License, Version 2.0.",
     "apache-grant": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
     "apache-copy": "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
@@ -35,6 +43,14 @@ SENTENCES = {
     "cc-by-sa-short": "Licensed under CC BY-SA 4.0.",
     "cc-by-work": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
     "cc-by-nc-work": "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+    "mpl-grant": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "mpl-copy": "If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+    "lgpl21-grant": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.",
+    "agpl3-grant": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "boost-short": "Distributed under the Boost Software License, Version 1.0.",
+    "public-domain": "This is free and unencumbered software released into the public domain.",
+    "zlib-grant": "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following restrictions:",
+    **{f"spdx-{licence}": f"SPDX-License-Identifier: {licence}" for licence in SPDX},
 }
 
 #: Rules in the order in which they are tried: a licence, and the sentences that must follow one another.
@@ -59,10 +75,18 @@ RULES = (
     ("CC-BY-SA-4.0", "cc-by-sa-short"),
     ("CC-BY-4.0", "cc-by-work"),
     ("CC-BY-NC-4.0", "cc-by-nc-work"),
+    ("MPL-2.0", "mpl-grant mpl-copy"),
+    ("MPL-2.0", "mpl-grant"),
+    ("LGPL-2.1-or-later", "lgpl21-grant"),
+    ("AGPL-3.0-or-later", "agpl3-grant"),
+    ("BSL-1.0", "boost-short"),
+    ("Unlicense", "public-domain"),
+    ("Zlib", "zlib-grant"),
+    *((licence, f"spdx-{licence}") for licence in SPDX),
 )
 
 #: Every known sentence has one of these words, so other texts need no closer look.
-CUES = ("licen", "copyright", "permi", "software", "redistribut")
+CUES = ("licen", "copyright", "permi", "software", "distribut")
 
 
 def normalise(sentence: str) -> str:
@@ -73,13 +97,19 @@ def _sentence_ids(text: Column) -> Column:
     """Identifiers of the known sentences in order.
 
     A known sentence starts where a line or sentence does, ends where one does, and may be
-    wrapped over lines, with comment marks or blank lines between its words.
+    wrapped over lines, with comment marks or blank lines between its words. Names within known
+    sentences are replaced by a word of their own first.
     """
     known = F.create_map(*(F.lit(x) for name, sentence in SENTENCES.items() for x in (normalise(sentence), name)))
     # Of sentences that start alike, the longest counts.
     longest_first = sorted(map(normalise, SENTENCES.values()), key=len, reverse=True)
     pattern = "(?m)^ ?(" + "|".join(longest_first).replace(" ", r"[ \n]+") + ") ?$"
     lines = F.regexp_replace(F.regexp_replace(F.lower(text), r"(?<=[.!?:])\s+", "\n"), r"[^a-z0-9\n]+", " ")
+    gap = r"[ \n]+"
+    for before, after in (map(normalise, sentence.split(NAME)) for sentence in SENTENCES.values() if NAME in sentence):
+        # Five words after the name tell where it ends.
+        around = [f"({words.replace(' ', gap)})" for words in (before, " ".join(after.split()[:5]))]
+        lines = F.regexp_replace(lines, rf"{around[0]}{gap}(?:[a-z0-9]+{gap}){{0,{NAME_WORDS}}}?{around[1]}", f"$1 {normalise(NAME)} $2")
     return F.transform(F.regexp_extract_all(lines, F.lit(pattern), F.lit(1)), lambda s: F.element_at(known, F.regexp_replace(s, r"[ \n]+", " ")))
 
 

@@ -143,6 +143,22 @@ def test_wrapped_licence_sentences_below_other_lines(spark):
                     3: (["mit-grant", "mit-notice"], ["MIT"], 0), 4: (["gpl3-grant", "gpl-copy"], ["GPL-3.0-or-later"], 0), 5: ([], [], 0)}
 
 
+def test_licences_with_names_and_identifiers(spark):
+    bsd = "\n".join(licences.SENTENCES[k] for k in ("bsd-grant", "bsd-source", "bsd-binary"))
+    endorse = licences.SENTENCES["bsd-endorse"]
+    # Made-up holders and headers.
+    holders = ["the copyright holder", "Example Inc.", "the University of Example, its\n * Departments", "Ä"]
+    texts = [f"{bsd}\n{endorse.replace('<name>', holder)}" for holder in holders]
+    expected = [["BSD-3-Clause"]] * len(texts) + [["BSD-2-Clause"], ["MIT"], ["GPL-3.0-or-later"], ["MPL-2.0"], ["AGPL-3.0-or-later"], []]
+    texts += [f"{bsd}\n{endorse.replace('<name>', 'word ' * 16)}", "// SPDX-License-Identifier: MIT\nint x;", "# SPDX-License-Identifier: GPL-3.0-or-later",
+              "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not distributed with this\n * file, You can obtain one at https://mozilla.org/MPL/2.0/. */",
+              licences.SENTENCES["agpl3-grant"], "SPDX-License-Identifier: MITRE"]
+    rows = licences.scan_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [r.licences for r in sorted(rows)] == expected
+    assert {name for _, names in licences.RULES for name in names.split()} <= licences.SENTENCES.keys()
+    assert licences.scan_licences(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
 def test_benchmark_phrases(spark):
     item = "one two three four five six seven eight nine ten eleven twelve"
     docs = spark.createDataFrame([(1, f"x {item.upper()}, y"), (2, "nine ten eleven"), (3, "short item"), (4, None), (5, "a short, item b short item"), (6, "seven eight nine ten five six one two three four")], "doc_id long, text string")
