@@ -48,6 +48,7 @@ def unquoted(payload: Column, keys: tuple[str, ...], value: str) -> Column:
     """JSON text without the quotes around ``value`` where it stands under one of the keys.
 
     Quotes within a JSON text are escaped, so what only looks like such a key inside a text stays.
+    Keys and values that are written with escapes (``\\u0031``) stay quoted.
     """
     return F.regexp_replace(payload, rf'(?<!\\)"({"|".join(keys)})"([ \t\r\n]*:[ \t\r\n]*)"({value})"', '"$1"$2$3')
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.columns import total_cents
 from ledgerflow.functions.text import nfc_trim
+from ledgerflow.session import checkpoint_root
 from ledgerflow.operators.ranking import top_k_per_group
 
 # Width of a seq chunk for per-account prefix scans: a window never holds more rows.
@@ -156,8 +157,6 @@ def prior_max_by_key(df: DataFrame, key: str, order: str, value: str, chunk: int
     although two branches use it. The chunk maxima (one row per key and chunk)
     are scanned per key and joined back.
     """
-    from ledgerflow.session import checkpoint_root
-
     checkpoint_root(df.sparkSession)
     chunked = df.withColumn("_chunk", F.floor(F.col(order) / chunk))
     in_chunk = Window.partitionBy(key, "_chunk")
@@ -263,8 +262,10 @@ def card_refunds_by_merchant(card: DataFrame) -> DataFrame:
     to the first purchase per account and description, before the Python
     normalization; refunds are few and normalized directly.
     """
-    rows = card.where(~F.col("malformed") & F.col("amount").isNotNull() & F.col("time").isNotNull()
-                      & F.col("description").isNotNull())
+    checkpoint_root(card.sparkSession)
+    # The feed is decoded once for refunds, first purchases and spend.
+    rows = (card.where(~F.col("malformed") & (F.col("amount") != 0) & F.col("time").isNotNull() & F.col("description").isNotNull())
+            .select("seq", "account", "time", "description", "amount").checkpoint())
     purchases = rows.where(F.col("amount") > 0)
     refunds = (rows.where(F.col("amount") < 0)
                .select(*_month_cols("time"), "account", "seq", nfc_trim(F.col("description")).alias("merchant"),
