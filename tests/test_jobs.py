@@ -9,7 +9,7 @@ from ledgerflow.operators import normalize, travel
 from ledgerflow.plans import feeds, ledgers, storage, streams
 from ledgerflow.sinks import publish, tables
 from ledgerflow.sources import decode
-from ledgerflow.sources.topics import latest_positions, read_topic, read_topic_since, topic_path
+from ledgerflow.sources.topics import latest_positions, read_topic, read_topic_since, spread_over_cores, topic_path
 from ledgerflow.streaming import jobs
 
 
@@ -213,3 +213,16 @@ def test_stored_alerts_and_errors_hold_every_readable_message(spark, sf001):
                                 (streams.store_errors_job, feeds.error_topic, ["timestamp", "step", "description", "metadata"])):
         expected = rows(scan(spark, sf001).where("NOT malformed").select(*columns))
         assert expected and rows(load(spark, sf001).select(*columns)) == expected
+
+
+def test_a_task_gets_no_more_messages_as_a_topic_grows(spark):
+    topic = spread_over_cores(spark.range(0, 1_000_000, numPartitions=4).withColumnRenamed("id", "seq"))
+    shares = [r["count"] for r in topic.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == 1_000_000
+    assert max(shares) < 110_000
+
+
+def test_seq_is_dense_where_partitions_are_empty(spark):
+    messages = spark.range(0, 60, numPartitions=6).where("id >= 20 AND id NOT BETWEEN 30 AND 49").select(F.col("id").cast("string").alias("payload"))
+    rows = publish.as_topic_rows(messages).orderBy("seq").collect()
+    assert [(r.seq, r.payload) for r in rows] == list(enumerate(map(str, [*range(20, 30), *range(50, 60)])))
