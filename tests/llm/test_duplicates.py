@@ -1,10 +1,12 @@
 """Near duplicates and repeated passages against brute force on small made-up texts."""
 
+import os
 import random
 
 import numpy as np
 
 from ledgerflow.llm import neardup, substrings
+from ledgerflow.session import checkpoint_root
 
 
 def _texts():
@@ -92,6 +94,30 @@ def test_passages_match_a_plain_loop(spark):
     assert found == expected
 
 
+def test_passages_of_texts_that_share_little_need_little_disk(spark):
+    rng = np.random.default_rng(8)
+    texts = ["".join(map(chr, rng.integers(97, 123, 5000))) for _ in range(40)]
+    texts[30] = texts[30][:3000] + texts[7][1000:1200]
+    before = _stored_bytes(spark)
+    found = {r.doc_id: r.n_removed for r in substrings.passage_report(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect() if r.n_removed}
+    assert found == {30: 200}
+    assert _stored_bytes(spark) - before < sum(map(len, texts))
+
+
+def _stored_bytes(spark):
+    root = checkpoint_root(spark).removeprefix("file:")
+    return sum(os.path.getsize(os.path.join(folder, name)) for folder, _, names in os.walk(root) for name in names)
+
+
+def test_places_order_strings_at_any_offset():
+    data = np.random.default_rng(6).integers(0, 2, 3000).astype(np.uint8) * 255
+    data[1600:1900] = data[:300]
+    begin = np.arange(0, 2951, 2)
+    strings = [data[at : at + 50].tobytes() for at in begin]
+    ordered = sorted(strings)
+    assert substrings.places(data, begin).tolist() == [ordered.index(string) for string in strings]
+
+
 def test_differing_bins_never_exceed_differing_shingles():
     rng = np.random.default_rng(5)
     for size in (0, 1, 30, 400, 5000):
