@@ -9,6 +9,7 @@ and order. Copies have usual characters but well-known words, so for words only
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +26,11 @@ MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 REPEAT_WINDOW = 8
 BAND_WIDTH = 6.0
-#: Tokens that are counted and scored together, unless one word has more.
+#: Tokens that are counted and scored together, about.
 BUCKET_TOKENS = 1 << 21
+#: Tokens that are looked at to find the common words.
+SAMPLED_TOKENS = 1 << 22
+TURNS = 4
 _PENDING = 4_000_000
 
 _MARKS = np.zeros(256, bool)
@@ -137,33 +141,107 @@ def score_documents(docs: DataFrame, models: dict[str | None, KneserNey]) -> Dat
         score, f"key long, doc_id {kind}, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_tokens long, log_perplexity double")
 
 
-def score_words(docs: DataFrame, totals: dict[str | None, int]) -> DataFrame:
-    """The log of the perplexity of every text with words, by the word model: ``key, log_word_perplexity``.
+class Buckets:
+    """How tokens are dealt into buckets of about ``BUCKET_TOKENS``. ``totals`` are the tokens of each language.
 
-    ``totals`` are the tokens of each language.
+    A word's tokens share a bucket, which counts them. A common word, named with its count in
+    ``common``, would outgrow any: its tokens are dealt by pair, each with the word's count.
     """
-    ship_package(docs.sparkSession)
-    sizes = np.array(list(totals.values()), np.int64)
-    buckets = 1 + sizes // BUCKET_TOKENS
-    first = np.concatenate(([0], np.cumsum(buckets)))
-    number = {lang: k for k, lang in enumerate(totals)}
 
+    def __init__(self, totals: dict[str | None, int], common: dict[int, int] | None = None):
+        self.number = {lang: k for k, lang in enumerate(totals)}
+        self.sizes = np.array(list(totals.values()), np.int64)
+        self.buckets = 1 + self.sizes // BUCKET_TOKENS
+        self.first = np.concatenate(([0], np.cumsum(self.buckets)))
+        self.common = np.array(sorted(common or {}), np.int64)
+        self.counts = np.array([common[name] for name in self.common.tolist()] if common else [], np.int64)
+
+    def languages(self, batch: pa.RecordBatch) -> np.ndarray:
+        return np.array([self.number[x] for x in batch.column("lang").to_pylist()], np.int64)
+
+    def deal(self, lang: np.ndarray, text: np.ndarray, words: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each token's bucket, and its word's code there: a hash, or for common words how often other texts have it."""
+        spread = lambda hashes: self.first[lang] + (hashes % self.buckets[lang].astype(np.uint64)).astype(np.int64)
+        bucket, code = spread(words), (words >> np.uint64(32)).astype(np.uint32)
+        if len(self.common):
+            names = _names(words, lang)
+            at = np.minimum(np.searchsorted(self.common, names), len(self.common) - 1)
+            is_common = self.common[at] == names
+            at = at[is_common]
+            _, which, own = np.unique(text[is_common] * len(self.common) + at, return_inverse=True, return_counts=True)
+            code[is_common] = np.minimum(self.counts[at] - own[which], (1 << 32) - 1)
+            bucket[is_common] = self.first[-1] + spread(pairs)[is_common]
+        return bucket, code
+
+    def of(self, bucket: int) -> tuple[int, bool]:
+        """The tokens of a bucket's language, and whether it holds common words."""
+        by_word = bucket % int(self.first[-1])
+        return int(self.sizes[np.searchsorted(self.first, by_word, side="right") - 1]), bucket != by_word
+
+
+def _names(words: np.ndarray, lang: np.ndarray) -> np.ndarray:
+    """One number for a word in a language."""
+    return mix(words + mix(lang.astype(np.uint64) + np.uint64(1))).view(np.int64)
+
+
+def common_words(docs: DataFrame, totals: dict[str | None, int]) -> dict[int, int]:
+    """The exact counts of words that would fill a good part of a bucket. A sample of the documents tells which to count."""
+    total, least = sum(totals.values()), BUCKET_TOKENS // 16
+    if total <= BUCKET_TOKENS:
+        return {}
+    layout = Buckets(totals)
+
+    def counted(rows: DataFrame, chosen: np.ndarray | None = None) -> DataFrame:
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch, texts in chunks(batches):
+                words, _, text = token_pairs(texts)
+                names, n = np.unique(_names(words, layout.languages(batch)[text]), return_counts=True)
+                known = np.ones(len(names), bool) if chosen is None else np.isin(names, chosen)
+                yield pa.RecordBatch.from_pydict({"name": names[known], "n": n[known]})
+
+        return rows.select("lang", "text").mapInArrow(count, "name long, n long").groupBy("name").agg(F.sum("n").alias("n"))
+
+    share = min(1.0, SAMPLED_TOKENS / total)
+    likely = counted(docs.sample(share, seed=1) if share < 1 else docs).where(F.col("n") > share * least / 2).collect()
+    return {r.name: r.n for r in counted(docs, np.array([r.name for r in likely], np.int64)).where(F.col("n") > least).collect()}
+
+
+def deal_tokens(docs: DataFrame, layout: Buckets, turn: int = 0, turns: int = 1) -> DataFrame:
+    """The tokens of every ``turns``-th bucket, in packed rows."""
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in chunks(batches):
             words, pairs, text = token_pairs(texts)
-            lang = np.array([number[x] for x in batch.column("lang").to_pylist()], np.int64)[text]
-            bucket = first[lang] + (words % buckets[lang].astype(np.uint64)).astype(np.int64)
+            bucket, code = layout.deal(layout.languages(batch)[text], text, words, pairs)
+            now = bucket % turns == turn
             keys = batch.column("key").to_numpy().view(np.uint64)
-            yield packed(bucket, keys[text], {"words": (words >> np.uint64(32)).astype(np.uint32), "pairs": (pairs >> np.uint64(32)).astype(np.uint32)})
+            yield packed(bucket[now], keys[text[now]], {"words": code[now], "pairs": (pairs[now] >> np.uint64(32)).astype(np.uint32)})
+
+    return docs.select("key", "lang", "text").mapInArrow(deal, "bucket int, owners binary, counts binary, words binary, pairs binary")
+
+
+def score_words(docs: DataFrame, totals: dict[str | None, int]) -> DataFrame:
+    """The log of the perplexity of every text with words, by the word model: ``key, log_word_perplexity``.
+
+    ``totals`` are the tokens of each language. Large corpora take ``TURNS`` turns, each with its
+    share of the buckets, so that only a part of all tokens lies on disk at a time.
+    """
+    ship_package(docs.sparkSession)
+    layout = Buckets(totals, common_words(docs, totals))
+    turns = min(TURNS, 1 + sum(totals.values()) // BUCKET_TOKENS)
 
     def score(table: pa.Table) -> pa.Table:
         owner, word, pair = unpacked(table, words=np.uint32, pairs=np.uint32)
-        total = sizes[np.searchsorted(first, table.column("bucket")[0].as_py(), side="right") - 1]
+        total, common = layout.of(table.column("bucket")[0].as_py())
         keys, at = np.unique(owner, return_inverse=True)
-        return pa.table({"key": keys.view(np.int64), "log": np.bincount(at, log_terms(owner, word, pair, total)), "n": np.bincount(at)})
+        return pa.table({"key": keys.view(np.int64), "log": np.bincount(at, log_terms(owner, word, pair, total, common)), "n": np.bincount(at)})
+
+    def sums(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("key").agg(F.sum("log").alias("log"), F.sum("n").alias("n"))
 
-    dealt = docs.select("key", "lang", "text").mapInArrow(deal, "bucket int, owners binary, counts binary, words binary, pairs binary")
-    return dealt.groupBy("bucket").applyInArrow(score, "key long, log double, n long").groupBy("key").agg((-F.sum("log") / F.sum("n")).alias("log_word_perplexity"))
+    parts = [sums(deal_tokens(docs, layout, turn, turns).groupBy("bucket").applyInArrow(score, "key long, log double, n long")) for turn in range(turns)]
+    if turns > 1:
+        parts = [staged(part, "quality-words", free_shuffles=True) for part in parts]
+    return sums(reduce(DataFrame.unionAll, parts)).select("key", (-F.col("log") / F.col("n")).alias("log_word_perplexity"))
 
 
 def judge_quality(docs: DataFrame, band_width: float = BAND_WIDTH) -> DataFrame:

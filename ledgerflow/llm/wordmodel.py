@@ -6,8 +6,9 @@ Of ``N`` tokens of a language, ``n(w)`` are the word ``w``, and ``n(c w)`` follo
     p(w | c) = (n(c w) + PAIR * p(w)) / (n(c) + PAIR)
 
 The logarithm has one term for the pair and one for ``c``, so each token needs only the counts
-of its own word. All tokens of a word meet in one bucket, and the model, which grows with the
-corpus, is never gathered. A document's own tokens are left out of the counts that score it.
+of its own word. All tokens of a word meet in one bucket, those of a common word in several with
+its count at hand, and the model, which grows with the corpus, is never gathered. A document's
+own tokens are left out of the counts that score it.
 """
 
 from __future__ import annotations
@@ -74,7 +75,10 @@ def _others(owner: np.ndarray, value: np.ndarray) -> np.ndarray:
     return found
 
 
-def log_terms(owner: np.ndarray, word: np.ndarray, pair: np.ndarray, total: int) -> np.ndarray:
-    """What each token adds to its text's log-probability: as a word, and as the context of the next one."""
-    words, pairs = _others(owner, word), _others(owner, pair)
+def log_terms(owner: np.ndarray, word: np.ndarray, pair: np.ndarray, total: int, counted: bool = False) -> np.ndarray:
+    """What each token adds to its text's log-probability: as a word, and as the context of the next one.
+
+    ``counted`` says that ``word`` is already how often other texts have the word.
+    """
+    words, pairs = word.astype(np.int64) if counted else _others(owner, word), _others(owner, pair)
     return np.log(pairs + PAIR * (words + NEW) / (total + NEW * total)) - np.log(words + PAIR)

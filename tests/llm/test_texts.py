@@ -59,6 +59,24 @@ def test_word_perplexity_matches_plain_counts(spark):
     assert found[3] > found[1]
 
 
+def test_common_words_share_no_bucket_and_keep_their_scores(spark, monkeypatch):
+    # Made-up texts in which every other word is the same.
+    rng = np.random.default_rng(3)
+    texts = [" ".join(f"the w{x}" for x in rng.integers(0, 300, 50)) for _ in range(80)]
+    docs = spark.createDataFrame([(k, t, "en") for k, t in enumerate(texts)], "key long, text string, lang string")
+    totals = {"en": 80 * 101}
+    whole = {r.key: r.log_word_perplexity for r in quality.score_words(docs, totals).collect()}
+    monkeypatch.setattr(quality, "BUCKET_TOKENS", 800)
+    layout = quality.Buckets(totals, quality.common_words(docs, totals))
+    assert sorted(layout.counts)[-1] == 80 * 50
+    moved = [{r.bucket: r.n for r in quality.deal_tokens(docs, layout, turn, 4).groupBy("bucket").agg((F.sum(F.length("pairs")) / 4).alias("n")).collect()}
+             for turn in range(4)]
+    assert sum(sum(part.values()) for part in moved) == totals["en"]
+    assert max(max(part.values()) for part in moved) < 1600
+    assert max(sum(part.values()) for part in moved) < totals["en"] / 2
+    assert {r.key: r.log_word_perplexity for r in quality.score_words(docs, totals).collect()} == pytest.approx(whole)
+
+
 def test_repeated_lines_stay_in_the_first_document(odd_docs):
     found = lines.drop_repeated_lines(odd_docs)
     assert found.columns == ["doc_id", "text", "lang", "source", "score", "n_lines", "n_dropped"]
