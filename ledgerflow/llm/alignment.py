@@ -22,13 +22,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window, functions as F
 
 from ledgerflow.llm.staging import staged
-from ledgerflow.llm.textarrays import ranges
+from ledgerflow.llm.textarrays import chunks
 from ledgerflow.session import ship_package
 
 #: How a byte-level vocabulary splits a text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A text with a longer run of blanks goes to the slower encoder, as the pattern's look-ahead has a limit.
-LONG_BLANK = re.compile(r"\s{5000}")
+LONG = 5000
+LONG_BLANK = re.compile(rf"\s{{{LONG}}}")
 #: Documents whose texts have about this many bytes share one table of linked tokens.
 PART_BYTES = 8 << 20
 PAIR_BITS = 16
@@ -62,6 +63,7 @@ class TokenizerPair:
             self.a_bytes[rank] = token
         self.b_bytes = [self._piece_bytes(i) for i in range(self.pieces.get_piece_size())]
         self.a_lengths, self.b_lengths = (np.array([len(t) for t in tokens]) for tokens in (self.a_bytes, self.b_bytes))
+        self.numerals = Numerals(max(len(self.a_bytes), len(self.b_bytes)))
 
     def _piece_bytes(self, token: int) -> bytes:
         piece = self.pieces.id_to_piece(token)
@@ -72,9 +74,9 @@ class TokenizerPair:
         if not text:
             return [], []
         whole = " " + text
-        a = self.safe.encode(whole, add_special_tokens=False).ids if LONG_BLANK.search(whole) else self.fast.encode_ordinary(whole)
+        a = self.safe.encode(whole, add_special_tokens=False).ids if len(whole) >= LONG and LONG_BLANK.search(whole) else self.fast.encode_ordinary(whole)
         b = self.pieces.encode(text, num_threads=1)
-        same = whole.encode() == b"".join([self.a_bytes[i] for i in a]) == b"".join([self.b_bytes[i] for i in b])
+        same = whole.encode() == b"".join(map(self.a_bytes.__getitem__, a)) == b"".join(map(self.b_bytes.__getitem__, b))
         return (a, b) if same else ([], [])
 
 
@@ -84,34 +86,44 @@ def _tokenizers(byte_vocabulary: str, piece_model: bytes) -> TokenizerPair:
     return TokenizerPair(byte_vocabulary, piece_model)
 
 
-def groups_of(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The group of each A token and of each B token, where both cover the same bytes without gaps."""
-    starts = np.concatenate([np.concatenate(([0], ends[:-1]))[: len(ends)] for ends in (a_ends, b_ends)])
-    ends = np.concatenate((a_ends, b_ends))
-    is_b = np.arange(len(ends)) >= len(a_ends)
-    order = np.lexsort((is_b, starts))
-    reach = np.maximum.accumulate(ends[order])
-    begins = starts[order[1:]] >= reach[:-1]
-    group = np.concatenate(([0], np.cumsum(begins)))[: len(order)]
-    return group[~is_b[order]], group[is_b[order]]
+class Overlaps:
+    """How two tokenizers cut the same bytes, from the ends of their tokens. Several texts may follow each other.
+
+    All ends of both cut the bytes into intervals. Each interval is what one A token and one B
+    token share, so it is a link; a group ends where both have an end.
+    """
+
+    def __init__(self, a_ends: np.ndarray, b_ends: np.ndarray):
+        size = int(a_ends[-1]) + 1 if len(a_ends) else 0
+        a_border, b_border = np.zeros(size, bool), np.zeros(size, bool)
+        a_border[a_ends] = b_border[b_ends] = True
+        #: Whether a token is the last one of its group.
+        self.a_last, self.b_last = b_border[a_ends], a_border[b_ends]
+        #: Where each link ends, and its A and B tokens.
+        self.ends = np.flatnonzero(a_border | b_border)
+        self.a_at, self.b_at = (np.cumsum(x) - x for x in (a_border[self.ends], b_border[self.ends]))
+
+    def in_order(self) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the A and the B tokens where each group lists its A tokens, then its B tokens."""
+        a_until, b_until = (np.concatenate(([0], np.flatnonzero(last) + 1)) for last in (self.a_last, self.b_last))
+        a_group, b_group = (np.cumsum(last) - last for last in (self.a_last, self.b_last))
+        return np.arange(len(a_group)) + b_until[a_group], np.arange(len(b_group)) + a_until[b_group + 1]
 
 
-def links_of(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Numbers of the A and B tokens that share bytes, one entry for each two of them."""
-    first = np.searchsorted(b_ends, np.concatenate(([0], a_ends[:-1]))[: len(a_ends)], side="right")
-    counts = np.searchsorted(b_ends, a_ends, side="left") + 1 - first
-    return np.repeat(np.arange(len(a_ends)), counts), ranges(first, counts)
+class Numerals:
+    """Decimal numbers below ``count`` as bytes, with room for a separator after each."""
 
+    def __init__(self, count: int):
+        width = len(str(count)) + 1
+        self.digits = np.array([str(i) for i in range(count)], f"S{width}").view(np.uint8).reshape(count, width)
+        self.lengths = np.count_nonzero(self.digits, axis=1)
 
-def groups_text(a: list[int], b: list[int], a_group: np.ndarray, b_group: np.ndarray) -> str:
-    """Groups as text: A tokens by commas, a bar, B tokens by commas, and a semicolon between groups."""
-    parts = np.empty(len(a) + len(b), object)
-    last = lambda group: np.append(group[1:] != group[:-1], True)
-    a_at = np.arange(len(a)) + np.searchsorted(b_group, a_group, side="left")
-    b_at = np.arange(len(b)) + np.searchsorted(a_group, b_group, side="right")
-    for at, tokens, group, end in ((a_at, a, a_group, "|"), (b_at, b, b_group, ";")):
-        parts[at] = [f"{token}{end if ends else ','}" for token, ends in zip(tokens, last(group).tolist())]
-    return "".join(parts.tolist())[:-1]
+    def joined(self, numbers: np.ndarray, separators: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes of all numbers, each with its separator, and where each ends."""
+        lengths = self.lengths[numbers]
+        text = self.digits[numbers]
+        text[np.arange(len(numbers)), lengths] = separators
+        return text[text != 0], np.cumsum(lengths + 1)
 
 
 class _Part:
@@ -120,18 +132,32 @@ class _Part:
     def __init__(self, number: int):
         self.number, self.size, self.rows, self.pairs, self.times = number, 0, [], [], []
 
-    def add(self, doc_id: object, text: str | None, tokenizers: TokenizerPair) -> None:
-        a, b = tokenizers.encode(text)
-        a_ids, b_ids = np.array(a, np.int64), np.array(b, np.int64)
-        a_ends, b_ends = np.cumsum(tokenizers.a_lengths[a_ids]), np.cumsum(tokenizers.b_lengths[b_ids])
-        a_group, b_group = groups_of(a_ends, b_ends)
-        a_at, b_at = links_of(a_ends, b_ends)
-        pairs, times = np.unique(a_ids[a_at] << PAIR_BITS | b_ids[b_at], return_counts=True)
-        digest = hashlib.sha256(groups_text(a, b, a_group, b_group).encode()).hexdigest() if a else ""
-        self.rows.append((doc_id, len(a), len(b), int(a_group[-1]) + 1 if a else 0, len(a_at), digest))
-        self.pairs.append(pairs)
-        self.times.append(times)
-        self.size += len(text or "")
+    def add(self, doc_ids: list, texts: list[str | None], tokenizers: TokenizerPair) -> None:
+        encoded = [tokenizers.encode(text) for text in texts]
+        n_a, n_b = (np.array([len(tokens[k]) for tokens in encoded], np.int64) for k in (0, 1))
+        a, b = (np.concatenate([np.array(tokens[k], np.int64) for tokens in encoded]) for k in (0, 1))
+        a_ends, b_ends = np.cumsum(tokenizers.a_lengths[a]), np.cumsum(tokenizers.b_lengths[b])
+        found = Overlaps(a_ends, b_ends)
+        # Each text ends at a border of both tokenizers, so no group or link reaches into the next one.
+        until_a, until_b = np.concatenate(([0], np.cumsum(n_a))), np.concatenate(([0], np.cumsum(n_b)))
+        groups = np.diff(np.concatenate(([0], np.cumsum(found.a_last)))[until_a])
+        link_edges = np.searchsorted(found.ends, np.concatenate(([0], a_ends))[until_a], side="right")
+
+        numbers, separators = np.empty(len(a) + len(b), np.int64), np.empty(len(a) + len(b), np.uint8)
+        for at, tokens, last, end in zip(found.in_order(), (a, b), (found.a_last, found.b_last), b"|;"):
+            numbers[at], separators[at] = tokens, np.where(last, end, ord(","))
+        listed, ends = tokenizers.numerals.joined(numbers, separators)
+        text_edges = np.concatenate(([0], ends))[until_a + until_b].tolist()
+
+        linked = a[found.a_at] << PAIR_BITS | b[found.b_at]
+        edges = link_edges.tolist()
+        for k, row in enumerate(zip(doc_ids, n_a.tolist(), n_b.tolist(), groups.tolist(), np.diff(link_edges).tolist())):
+            pairs, times = np.unique(linked[edges[k] : edges[k + 1]], return_counts=True)
+            digest = hashlib.sha256(listed[text_edges[k] : text_edges[k + 1] - 1]).hexdigest() if row[1] else ""
+            self.rows.append((*row, digest))
+            self.pairs.append(pairs)
+            self.times.append(times)
+        self.size += sum(len(text or "") for text in texts)
 
     def batch(self, schema: pa.Schema) -> pa.RecordBatch:
         """One row a document; the first of them also lists the part's linked tokens."""
@@ -160,13 +186,12 @@ def encoded_parts(docs: DataFrame, byte_vocabulary: str, piece_model: str) -> Da
         tokenizers = _tokenizers(*files.value)
         number = TaskContext.get().partitionId() << 32
         part = _Part(number)
-        for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                part.add(doc_id, text.as_py(), tokenizers)
-                if part.size >= PART_BYTES:
-                    yield part.batch(schema)
-                    number += 1
-                    part = _Part(number)
+        for batch, _ in chunks(batches):
+            part.add(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), tokenizers)
+            if part.size >= PART_BYTES:
+                yield part.batch(schema)
+                number += 1
+                part = _Part(number)
         if part.rows:
             yield part.batch(schema)
 

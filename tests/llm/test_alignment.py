@@ -63,3 +63,13 @@ def test_empty_table_gives_no_rows(spark):
 def test_both_encoders_of_the_byte_vocabulary_agree(tokenizers):
     for text in filter(None, TEXTS):
         assert tokenizers.fast.encode_ordinary(text.strip()) == tokenizers.safe.encode(text.strip(), add_special_tokens=False).ids
+
+
+def test_texts_aligned_together_do_not_mix(tokenizers):
+    together, alone = alignment._Part(0), alignment._Part(0)
+    together.add(list(range(len(TEXTS))), TEXTS, tokenizers)
+    for i, text in enumerate(TEXTS):
+        alone.add([i], [text], tokenizers)
+    assert together.rows == alone.rows
+    for name in ("pairs", "times"):
+        assert [v.tolist() for v in getattr(together, name)] == [v.tolist() for v in getattr(alone, name)]
