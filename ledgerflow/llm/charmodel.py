@@ -7,6 +7,8 @@ is what allows the finished model to be broadcast.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 import numpy as np
 
 from ledgerflow.llm.textarrays import Texts
@@ -82,14 +84,39 @@ class KneserNey:
             self.levels.insert(0, (grams.astype(np.uint32), np.log(below).astype(np.float32),
                                    contexts.astype(np.uint32), np.log(weights).astype(np.float32)))
 
+    @cached_property
+    def _last_symbols(self) -> tuple[np.ndarray, np.ndarray]:
+        """For each context of the longest n-grams: a bit for each symbol that follows it, and the place of the first one."""
+        grams = self.levels[0][0]
+        contexts = grams >> np.uint32(BITS)
+        edges = np.searchsorted(contexts, np.arange((1 << BITS * (ORDER - 1)) + 1, dtype=np.uint32))
+        follow = np.zeros(len(edges) - 1, np.uint64)
+        filled = np.flatnonzero(np.diff(edges))
+        if len(filled):
+            follow[filled] = np.bitwise_or.reduceat(np.uint64(1) << (grams & np.uint32((1 << BITS) - 1)).astype(np.uint64), edges[filled])
+        return follow, edges[:-1].astype(np.uint32)
+
+    def _find(self, packed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the longest n-grams stand in their list, and which of them are there."""
+        follow, first = self._last_symbols
+        contexts = packed >> np.uint32(BITS)
+        bit = np.uint64(1) << (packed & np.uint32((1 << BITS) - 1)).astype(np.uint64)
+        symbols = follow[contexts]
+        return first[contexts] + np.bitwise_count(symbols & (bit - np.uint64(1))), (symbols & bit) != 0
+
     def log_probabilities(self, packed: np.ndarray) -> np.ndarray:
         """Natural log of the probability of each n-gram's last symbol after the ones before it."""
         found = np.zeros(len(packed), np.float32)
         left = np.arange(len(packed))
         for n, (grams, logs, contexts, weights) in zip(range(ORDER, 0, -1), self.levels):
             keys = packed[left] & np.uint32((1 << BITS * n) - 1)
-            at = np.minimum(np.searchsorted(grams, keys), len(grams) - 1)
-            known = grams[at] == keys
+            if n == ORDER:
+                at, known = self._find(keys)
+                if known.all():
+                    return logs[at]
+            else:
+                at = np.minimum(np.searchsorted(grams, keys), len(grams) - 1)
+                known = grams[at] == keys
             found[left[known]] += logs[at[known]]
             left, keys = left[~known], keys[~known] >> np.uint32(BITS)
             if not len(left):

@@ -99,14 +99,15 @@ def measure(texts: Texts) -> dict[str, np.ndarray]:
     filled = np.concatenate(([0], np.cumsum(~blank)))
     has_word = filled[line_ends] > filled[line_starts]
     text = np.repeat(np.arange(len(texts)), np.diff(first_line))[has_word]
-    lines = mix(hash_text_spans(texts, line_starts[has_word], line_ends[has_word]) ^ mix(text.astype(np.uint64) + np.uint64(1)))
+    hashes = hash_text_spans(texts, np.concatenate((starts, line_starts[has_word])), np.concatenate((ends, line_ends[has_word])))
+    words, lines = hashes[: len(starts)], mix(hashes[len(starts) :] ^ mix(text.astype(np.uint64) + np.uint64(1)))
     _, kept = np.unique(lines, return_index=True)
     return {
         "n_words": np.diff(firsts),
         "word_chars": texts.count(heads & ~blank),
         "n_symbols": texts.count(_MARKS[texts.data]),
         "n_dup_lines": np.bincount(text, minlength=len(texts)) - np.bincount(text[kept], minlength=len(texts)),
-        "n_repeat_words": _repeated_words(texts, hash_text_spans(texts, starts, ends), firsts),
+        "n_repeat_words": _repeated_words(texts, words, firsts),
     }
 
 

@@ -121,8 +121,10 @@ def hash_spans(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     """A 64-bit hash of each sequence ``values[start:end]``; equal sequences get equal hashes."""
     room = max(CHUNK_BYTES, 1 << int(len(values)).bit_length())
     step, back = _powers(room)
-    running = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * step[: len(values)], dtype=np.uint64, out=running[1:])
+    running = np.empty(len(values) + 1, np.uint64)
+    running[0] = 0
+    np.multiply(values, step[: len(values)], out=running[1:])
+    np.cumsum(running, out=running)
     found = (running[ends] - running[starts]) * back[np.minimum(starts, room - 1)]
     return mix(found + (ends - starts).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))
 

@@ -28,11 +28,11 @@ def tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Words between blanks, and single characters of scripts that have none: starts, ends, and the first of each text."""
     data, size = texts.data, len(texts.data)
     kinds, new = NOT_BLANK[data].astype(np.uint8), np.ones(size, bool)
-    two = data.astype(np.uint16) << 8
-    two[:-1] |= data[1:]
+    long = np.flatnonzero(data >= 0xE0)
+    two = data[long].astype(np.uint16) << 8 | data[long + 1]
     # Thai and Lao, Burmese, Khmer, then kana and Chinese characters, then those of four bytes.
     scripts = ((0xE0B8, 0xE0BB), (0xE180, 0xE182), (0xE19E, 0xE19F), (0xE380, 0xE9BF), (0xF090, 0xF4BF))
-    heads = np.flatnonzero(np.logical_or.reduce([(two >= low) & (two <= high) for low, high in scripts]))
+    heads = long[np.logical_or.reduce([(two >= low) & (two <= high) for low, high in scripts])]
     for k in range(3):
         kinds[heads + k] = _UNSPACED
     kinds[heads[data[heads] >= 0xF0] + 3] = _UNSPACED

@@ -40,6 +40,15 @@ def test_probabilities_after_a_context_sum_to_one():
         assert np.exp(model.log_probabilities(every).astype(float)).sum() == pytest.approx(1, abs=1e-3)
 
 
+def test_longest_ngrams_are_found_by_their_context():
+    rng = np.random.default_rng(5)
+    known = np.unique(np.concatenate((rng.integers(0, 1 << 24, 5000), np.arange(640, 704), [0, (1 << 24) - 1])))
+    wanted = np.concatenate((known, rng.integers(0, 1 << 24, 5000))).astype(np.uint32)
+    at, found = KneserNey(known, np.ones(len(known), np.int64))._find(wanted)
+    assert found.tolist() == np.isin(wanted, known).tolist()
+    assert known[at[found]].tolist() == wanted[found].tolist()
+
+
 def test_word_perplexity_matches_plain_counts(spark):
     # Made-up texts; the last is written without blanks.
     split = {1: "the cat sat on the mat .", 2: "The cat sat on a hat .", 3: "mat the on sat cat the .", 4: "a hat", 5: "今 日 は 今 日"}
