resume_processing_after_stop: work out each batch's travel anchors once

Symptom: every micro-batch of the travel check aggregated its purchases and legs three times to save one anchor per account.
Evidence: saving reads the new anchors for their buckets, for the accounts they replace and for the rows to write, and each read ran the whole aggregation again. Over four restarts the plans held 149 exchanges, 129 scans of cached data and 32 sort aggregations.
Fix: checkpoint the anchors (one row per account of the batch) before they are saved, as the travel scan already does with its purchases.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1768 -> 1566 s, shuffle 3.82 -> 3.61 GB, spill 0.00 -> 0.00 GB, read 54.09 -> 36.11 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 5821 -> 4724 s, shuffle 25.46 -> 23.40 GB, spill 0.00 -> 0.00 GB, read 331.45 -> 217.42 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 352 -> 352 MB; with hot keys, at 1 GB of input CPU 1737 -> 1478 s, shuffle 3.80 -> 3.61 GB, spill 0.00 -> 0.00 GB, read 53.28 -> 36.11 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -32,5 +32,6 @@ def legs_of_batch(card: DataFrame, anchors: str, batch_id: int) -> DataFrame:
     first = purchases.groupBy("account").agg(F.min_by(F.struct(*PURCHASE), "seq").alias("anchor"))
     moved = legs.withColumn("t_us", F.unix_micros("time")).select("account", F.struct(*PURCHASE).alias("anchor"))
     last = first.unionByName(moved).groupBy("account").agg(F.max_by("anchor", "anchor.seq").alias("anchor"))
-    state.save(last.select("account", "anchor.*"), batch_id)
+    # Saving reads the anchors several times, so they are worked out once before.
+    state.save(last.select("account", "anchor.*").checkpoint(), batch_id)
     return legs

@@ -1,5 +1,6 @@
 """Jobs that stream feeds into tables: any source and target, state between batches, stops and repeated batches."""
 
+import datetime as dt
 import os
 import tempfile
 import threading
@@ -16,6 +17,7 @@ from ledgerflow.sinks import tables
 from ledgerflow.sources.topics import RAW_FEEDS, kafka_rows_as_topic, read_topic, topic_path
 from ledgerflow.streaming import jobs
 from ledgerflow.streaming.account_state import AccountState
+from ledgerflow.streaming.travel_state import legs_of_batch
 
 
 def rows(df):
@@ -58,6 +60,31 @@ def test_state_keeps_accounts_and_touches_only_their_buckets(spark):
     assert {r.account: r.n for r in state.before(frame(list(known.items())), 9).collect()} == known | {"a7": 99}
 
 
+def test_anchors_are_worked_out_once_before_they_are_saved(spark, monkeypatch, capsys):
+    # Made-up purchases: a stays at one place, b moves, messages 4 and 5 come twice, c has no place.
+    purchase = "seq long, account string, time timestamp, lat double, lon double, title string, description string, subcategory string, malformed boolean"
+    at = lambda seq, account, minute, lat: (seq, account, dt.datetime(2024, 1, 1, 0, minute), lat, 1.0, f"t{seq}", None, "card_present", False)
+    batches = [[at(1, "a", 1, 1.0), at(2, "a", 2, 1.0), at(3, "b", 3, 1.0), *[at(4, "b", 4, 2.0)] * 2, at(9, "c", 5, None)],
+               [*[at(5, "b", 6, 3.0)] * 2, at(6, "d", 7, 1.0)], [], [at(7, "a", 8, 2.0), at(8, "b", 9, 2.0)]]
+    saved, save, root = [], AccountState.save, fresh()
+
+    def watched(state, changed, batch_id):
+        capsys.readouterr()
+        changed.explain()
+        saved.append((capsys.readouterr().out, {r.account: r.seq for r in changed.collect()}))
+        save(state, changed, batch_id)
+
+    monkeypatch.setattr(AccountState, "save", watched)
+    found = []
+    for batch_id, rows_in in enumerate(batches):
+        legs = legs_of_batch(spark.createDataFrame(rows_in, purchase), root, batch_id)
+        found.append(sorted((r.account, r.anchor_seq, r.seq) for r in legs.collect()))
+        legs.unpersist()
+    assert found == [[("b", 3, 4)], [("b", 4, 5)], [], [("a", 1, 7), ("b", 5, 8)]]
+    assert [anchors for _, anchors in saved] == [{"a": 1, "b": 4}, {"b": 5, "d": 6}, {}, {"a": 7, "b": 8}]
+    assert not any("Aggregate" in plan or "Exchange" in plan for plan, _ in saved)
+
+
 @pytest.mark.parametrize("pieces", [1, 3, 20])
 def test_unusual_purchases_do_not_depend_on_batches(spark, sf0001, pieces):
     work, card = fresh(), feeds.card_feed(spark, sf0001)
