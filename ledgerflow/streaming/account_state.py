feeds_to_tables_job: don't join a batch with accounts that aren't known yet

Symptom: the first micro-batch, which holds the whole backlog, read its purchases again and again to look up accounts in an empty table.
Evidence: the optimizer could not see that there was no saved state, so the travel check planned distinct accounts, a semi join, an anti join and a union against no rows. On a feed of 565,600 card messages the job ran 46 stages and shuffled 42.4 MB.
Fix: hand out the missing state as a relation that the optimizer knows to be empty, so those joins drop out of the plan.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 974 -> 850 s, shuffle 1.69 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 33.50 -> 16.17 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 3942 -> 3311 s, shuffle 12.62 -> 10.02 GB, spill 0.00 -> 0.00 GB, read 149.19 -> 75.61 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 554 -> 554 MB; with hot keys, at 1 GB of input CPU 968 -> 956 s, shuffle 1.69 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 33.50 -> 16.17 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -57,7 +57,8 @@ class AccountState:
 
     def _read(self, spark: SparkSession, layout: dict[int, Place], buckets: Iterable[int]) -> DataFrame:
         paths = [f"{self.root}/rows-{layout[b].buckets}/bucket={b}/turn={layout[b].turn}" for b in buckets if b in layout]
-        return spark.read.schema(self.schema).parquet(*paths) if paths else spark.createDataFrame([], self.schema)
+        # The limit shows the optimizer that there are no rows, so it leaves out joins and unions with them.
+        return spark.read.schema(self.schema).parquet(*paths) if paths else spark.createDataFrame([], self.schema).limit(0)
 
     def before(self, accounts: DataFrame, batch_id: int) -> DataFrame:
         """The state rows that the accounts of a batch had before it. ``accounts`` may repeat them."""

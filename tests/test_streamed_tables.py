@@ -60,6 +60,19 @@ def test_state_keeps_accounts_and_touches_only_their_buckets(spark):
     assert {r.account: r.n for r in state.before(frame(list(known.items())), 9).collect()} == known | {"a7": 99}
 
 
+def test_first_batch_is_not_joined_with_state(spark, capsys):
+    state = AccountState(fresh(), "account string, n long")
+    arrived = spark.createDataFrame([("a", 1), ("a", 2), (None, 3)], "account string, n long")
+    purchases = state.before(arrived, 0).unionByName(arrived)
+    assert rows(purchases) == rows(arrived)
+    capsys.readouterr()
+    purchases.explain()
+    plan = capsys.readouterr().out
+    assert not any(step in plan for step in ("Join", "Exchange", "Union"))
+    state.save(arrived.where("n > 1"), 0)
+    assert rows(state.before(arrived, 1)) == {("a", 2): 1}
+
+
 def test_anchors_are_worked_out_once_before_they_are_saved(spark, monkeypatch, capsys):
     # Made-up purchases: a stays at one place, b moves, messages 4 and 5 come twice, c has no place.
     purchase = "seq long, account string, time timestamp, lat double, lon double, title string, description string, subcategory string, malformed boolean"
