impossible_travel_job: build error rows only for rejected messages

Symptom: finding the rejected card messages took about as long as the scan for travel legs, though hardly any message is rejected. It runs twice a batch, once to number the errors and once to write them.
Evidence: every message got an array of its possible errors, which an interpreted filter then emptied. Over 565,600 card messages the two stages took 10.1 CPU seconds (Spark's event log).
Fix: keep only messages with an error before the array is built. The optimizer turns that check into plain compiled conditions.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 804 -> 687 s, shuffle 1.69 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 62.55 -> 15.79 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 2928 -> 2762 s, shuffle 11.55 -> 9.47 GB, spill 0.00 -> 0.00 GB, read 139.07 -> 70.56 GB, longest task 13 -> 21 s, peak JVM execution memory of a task 554 -> 554 MB; with hot keys, at 1 GB of input CPU 694 -> 677 s, shuffle 1.69 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 62.64 -> 15.79 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -10,6 +10,9 @@ on purpose (cancelled entries, balance lines, month headers) are neither.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,7 +41,9 @@ def _error(step: Column | str, description: Column, timestamp: Column) -> Column
 def _explode_errors(decoded: DataFrame, errors: list[Column]) -> DataFrame:
     """One row per non-null error struct, keeping the message's seq and payload."""
     candidates = F.filter(F.array(*errors), lambda e: e.isNotNull())
-    return (decoded.select("seq", "payload", F.explode(candidates).alias("e"))
+    # Most messages have no error; this check is compiled, while the array's filter is interpreted for each row.
+    rejected = decoded.where(reduce(or_, [e.isNotNull() for e in errors]))
+    return (rejected.select("seq", "payload", F.explode(candidates).alias("e"))
             .select("seq", "e.timestamp", "e.step", "e.description", F.col("payload").alias("metadata")))
 
 
